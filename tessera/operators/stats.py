@@ -107,25 +107,25 @@ def correlation_pairs(df: DataFrame, cols: Sequence[str], pairs: Sequence[tuple[
     """Pairwise-complete Pearson r for the listed column pairs, in one pass.
 
     Each pair uses only rows where both columns are non-NULL.  r is NULL when
-    fewer than two such rows exist or a column is constant there.  Result
-    columns: ``left_column``, ``right_column``, ``r``.
+    fewer than two such rows exist or a column is constant there.  Every row
+    emits one ``(pair, x, y)`` entry per pair inside the scan stage and the
+    co-moments are partially aggregated per pair before the shuffle, so only
+    one small row per pair and task crosses the network.  Result columns:
+    ``left_column``, ``right_column``, ``r``.
     """
-    src = df.select(*[F.col(c).cast("double").alias(c) for c in cols])
-    aggs = []
-    for i, (a, b) in enumerate(pairs):
-        aggs += [F.regr_count(F.col(a), F.col(b)).alias(f"n{i}"),
-                 F.regr_sxy(F.col(a), F.col(b)).alias(f"xy{i}"),
-                 F.regr_sxx(F.col(a), F.col(b)).alias(f"xx{i}"),
-                 F.regr_syy(F.col(a), F.col(b)).alias(f"yy{i}")]
-    one = src.agg(*aggs)
-    entries = []
-    for i, (a, b) in enumerate(pairs):
-        denom = F.col(f"xx{i}") * F.col(f"yy{i}")
-        r = F.when((F.col(f"n{i}") >= 2) & (denom > 0),
-                   F.col(f"xy{i}") / F.sqrt(denom))
-        entries.append(F.struct(F.lit(a).alias("left_column"), F.lit(b).alias("right_column"),
-                                r.alias("r")))
-    return one.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
+    entries = F.array(*[F.struct(F.lit(i).alias("p"), F.col(a).cast("double").alias("x"),
+                                 F.col(b).cast("double").alias("y"))
+                        for i, (a, b) in enumerate(pairs)])
+    cells = df.select(F.explode(entries).alias("e")).select("e.*")
+    moments = cells.groupBy("p").agg(
+        F.regr_count("y", "x").alias("n"), F.regr_sxy("y", "x").alias("sxy"),
+        F.regr_sxx("y", "x").alias("sxx"), F.regr_syy("y", "x").alias("syy"))
+    names = F.array(*[F.struct(F.lit(a).alias("left_column"), F.lit(b).alias("right_column"))
+                      for a, b in pairs])
+    denom = F.col("sxx") * F.col("syy")
+    r = F.when((F.col("n") >= 2) & (denom > 0), F.col("sxy") / F.sqrt(denom))
+    labelled = moments.select(F.element_at(names, F.col("p") + 1).alias("k"), r.alias("r"))
+    return labelled.select("k.left_column", "k.right_column", "r")
 
 
 def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:

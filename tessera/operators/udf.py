@@ -11,15 +11,27 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+import os
+
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+def _ensure_importable(spark: SparkSession) -> None:
+    """Let local Python workers import this package (clusters ship it with --py-files)."""
+    root = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+    env = spark.sparkContext.environment
+    paths = [p for p in env.get("PYTHONPATH", "").split(os.pathsep) if p]
+    if root not in paths:
+        env["PYTHONPATH"] = os.pathsep.join([root, *paths])
+
+
 def apply_rows(df: DataFrame, fn: Callable[..., pd.Series], inputs: Sequence[str],
                output: str, return_type: T.DataType | str) -> DataFrame:
     """Add ``output = fn(*input_series)`` computed batch-wise through Arrow."""
+    _ensure_importable(df.sparkSession)
     udf = F.pandas_udf(fn, returnType=return_type)
     return df.withColumn(output, udf(*[F.col(c) for c in inputs]))
 
@@ -37,6 +49,7 @@ def apply_groups(df: DataFrame, keys: Sequence[str],
     partial result per part and ``combine`` merges the partials of each group.
     ``fn``'s output must then carry the key columns.
     """
+    _ensure_importable(df.sparkSession)
     keys = list(keys)
     if combine is None:
         return df.groupBy(*keys).applyInPandas(fn, schema=schema)
