@@ -4,6 +4,8 @@ Global order never goes through an unpartitioned window: rows are range
 partitioned on the full sort key (so one hot value is split over several
 tasks by the tie-breakers), numbered inside each partition, and shifted by a
 small table of per-partition offsets whose size is the number of partitions.
+The range assignment is pinned by a reliable checkpoint, so the counting
+branch and the numbering branch agree even when a task is recomputed.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.session import shuffle_partitions
+from tessera.session import pinned, shuffle_partitions
 
 
 def _sort_cols(order: Sequence[str | Column]) -> list[Column]:
@@ -29,10 +31,10 @@ def ordered_position(df: DataFrame, order: Sequence[str | Column], name: str = "
     """
     n = num_partitions or shuffle_partitions(df.sparkSession)
     cols = _sort_cols(order)
-    ranged = (df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
-              .withColumn("_pid", F.spark_partition_id())
-              .withColumn("_row", F.monotonically_increasing_id()
-                          - F.shiftleft(F.col("_pid").cast("long"), 33)))
+    ranged = pinned(df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
+                    .withColumn("_pid", F.spark_partition_id())
+                    .withColumn("_row", F.monotonically_increasing_id()
+                                - F.shiftleft(F.col("_pid").cast("long"), 33)))
     counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_pid",
@@ -55,7 +57,7 @@ def cumulative_weight(df: DataFrame, group_cols: Sequence[str], order_cols: Sequ
     n = num_partitions or shuffle_partitions(df.sparkSession)
     groups = list(group_cols)
     keys = groups + list(order_cols)
-    ranged = df.repartitionByRange(n, *keys).withColumn("_pid", F.spark_partition_id())
+    ranged = pinned(df.repartitionByRange(n, *keys).withColumn("_pid", F.spark_partition_id()))
     local_w = Window.partitionBy("_pid", *groups).orderBy(*order_cols).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     local = ranged.withColumn("_local", F.sum(weight_col).over(local_w))

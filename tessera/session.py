@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -47,6 +47,19 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
+def pinned(df: DataFrame) -> DataFrame:
+    """``df`` written once to the shared checkpoint folder and read back.
+
+    Used where two branches of one plan must see the same partition
+    assignment: a range partitioner samples its bounds from rows whose
+    order after a shuffle is not fixed, so recomputing it (in a second
+    branch, or after a lost executor) may cut the ranges elsewhere.  A
+    reliable checkpoint fixes the assignment and survives executor loss.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """Number of shuffle partitions configured for the session."""
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
