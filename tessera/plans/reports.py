@@ -172,8 +172,18 @@ def activity_dates(rental: DataFrame, payment: DataFrame) -> DataFrame:
                        F.coalesce("has_payment", F.lit(False)).alias("has_payment"))
 
 
-def daily_distinct_customers_approx(rental: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog estimate of distinct renters per rental day (relative error ``rsd``)."""
+def daily_distinct_customers_approx(rental: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct renters per rental day.
+
+    Uses the mergeable DataSketches HLL aggregate: a day's sketch starts as
+    an exact list of hashed ids and only turns into a register array (at
+    most ``2**lg_config_k`` entries, relative error about
+    ``1.04 / sqrt(2**lg_config_k)``, 0.8% at 14) when the day grows, so
+    small days stay exact and a partial sketch per task is merged after the
+    shuffle instead of moving ids.
+    """
     cur = current_rentals(rental, ["rental_id", "rental_date", "customer_id", "last_update"])
-    return cur.groupBy(F.to_date("rental_date").alias("rental_day")).agg(
-        F.approx_count_distinct("customer_id", rsd).cast("double").alias("customers_estimate"))
+    return cur.where(F.col("rental_date").isNotNull()).groupBy(
+        F.to_date("rental_date").alias("rental_day")).agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_config_k))
+        .cast("double").alias("customers_estimate"))
