@@ -9,11 +9,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.joins import attach_row, join_null_safe
 from tessera.operators.ranking import cumulative_weight
+from tessera.operators.udf import ensure_importable
 
 
 def exact_median(df: DataFrame, value_col: str, group_cols: Sequence[str] = (),
@@ -102,43 +105,83 @@ def threshold_shares(df: DataFrame, col: str, value, below: str = "below_pct",
         n.alias(count_name))
 
 
+_MOMENT_SCHEMA = ("p int, n double, sx double, sy double, sxx double, syy double, "
+                  "sxy double")
+
+
+def _pair_moments(pairs_idx: list[tuple[int, int]], names: list[str]):
+    """Per-partition pairwise-complete sums for each pair, from Arrow batches."""
+    a_idx = np.array([a for a, _ in pairs_idx])
+    b_idx = np.array([b for _, b in pairs_idx])
+
+    def run(batches):
+        k = len(names)
+        acc = {key: np.zeros((k, k)) for key in ("n", "sx", "sxx", "sxy")}
+        for pdf in batches:
+            x = pdf[names].to_numpy(dtype="float64", na_value=np.nan)
+            m = (~np.isnan(x)).astype("float64")
+            x0 = np.where(m > 0, x, 0.0)
+            acc["n"] += m.T @ m
+            acc["sx"] += x0.T @ m
+            acc["sxx"] += (x0 * x0).T @ m
+            acc["sxy"] += x0.T @ x0
+        yield pd.DataFrame({
+            "p": np.arange(len(pairs_idx), dtype="int32"),
+            "n": acc["n"][a_idx, b_idx], "sx": acc["sx"][a_idx, b_idx],
+            "sy": acc["sx"][b_idx, a_idx], "sxx": acc["sxx"][a_idx, b_idx],
+            "syy": acc["sxx"][b_idx, a_idx], "sxy": acc["sxy"][a_idx, b_idx]})
+    return run
+
+
 def correlation_pairs(df: DataFrame, cols: Sequence[str], pairs: Sequence[tuple[str, str]]
                       ) -> DataFrame:
-    """Pairwise-complete Pearson r for the listed column pairs, in one pass.
-
-    Each pair uses only rows where both columns are non-NULL.  r is NULL when
-    fewer than two such rows exist or a column is constant there.  Every row
-    emits one ``(pair, x, y)`` entry per pair inside the scan stage and the
-    co-moments are partially aggregated per pair before the shuffle, so only
-    one small row per pair and task crosses the network.  Result columns:
-    ``left_column``, ``right_column``, ``r``.
+    """Pairwise-complete Pearson r for the listed column pairs.
+
+    Each pair uses only rows where both columns are non-NULL; r is NULL when
+    fewer than two such rows exist or a column is constant there.  The
+    co-moments of all pairs are masked matrix products, so each task computes
+    them with numpy over its Arrow batches and emits one row of partial sums
+    per pair; a sum per pair combines the tasks.  Values are first centred
+    on the column means (a one-row aggregate), which keeps the plain sums
+    free of cancellation.  Result columns: ``left_column``, ``right_column``, ``r``.
     """
-    entries = F.array(*[F.struct(F.lit(i).alias("p"), F.col(a).cast("double").alias("x"),
-                                 F.col(b).cast("double").alias("y"))
-                        for i, (a, b) in enumerate(pairs)])
-    cells = df.select(F.explode(entries).alias("e")).select("e.*")
-    moments = cells.groupBy("p").agg(
-        F.regr_count("y", "x").alias("n"), F.regr_sxy("y", "x").alias("sxy"),
-        F.regr_sxx("y", "x").alias("sxx"), F.regr_syy("y", "x").alias("syy"))
-    names = F.array(*[F.struct(F.lit(a).alias("left_column"), F.lit(b).alias("right_column"))
-                      for a, b in pairs])
-    denom = F.col("sxx") * F.col("syy")
-    r = F.when((F.col("n") >= 2) & (denom > 0), F.col("sxy") / F.sqrt(denom))
-    labelled = moments.select(F.element_at(names, F.col("p") + 1).alias("k"), r.alias("r"))
+    names = list(dict.fromkeys([c for pair in pairs for c in pair]))
+    pos = {c: i for i, c in enumerate(names)}
+    pairs_idx = [(pos[a], pos[b]) for a, b in pairs]
+    means = df.agg(*[F.avg(F.col(c).cast("double")).alias(f"_m{i}") for i, c in enumerate(names)])
+    centred = attach_row(df.select(*names), means).select(
+        *[(F.col(c).cast("double") - F.col(f"_m{i}")).alias(c) for i, c in enumerate(names)])
+    ensure_importable(df.sparkSession)
+    partial = centred.mapInPandas(_pair_moments(pairs_idx, names), _MOMENT_SCHEMA)
+    sums = partial.groupBy("p").agg(*[F.sum(c).alias(c) for c in
+                                      ("n", "sx", "sy", "sxx", "syy", "sxy")])
+    n = F.col("n")
+    cxy = F.col("sxy") - F.col("sx") * F.col("sy") / n
+    cxx = F.col("sxx") - F.col("sx") * F.col("sx") / n
+    cyy = F.col("syy") - F.col("sy") * F.col("sy") / n
+    r = F.when((n >= 2) & (cxx > 0) & (cyy > 0), cxy / F.sqrt(cxx * cyy))
+    labels = F.array(*[F.struct(F.lit(a).alias("left_column"), F.lit(b).alias("right_column"))
+                       for a, b in pairs])
+    labelled = sums.select(F.element_at(labels, F.col("p") + 1).alias("k"),
+                           F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)).alias("r"))
     return labelled.select("k.left_column", "k.right_column", "r")
 
 
 def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """The full symmetric matrix as ``(left_column, right_column, r)`` rows.
 
-    Only one triangle (and the diagonal) is aggregated; the other is mirrored.
+    Only one triangle (and the diagonal) is computed; the other is mirrored
+    from the aggregated rows.
     """
     cols = list(cols)
     tri = [(cols[i], cols[j]) for i in range(len(cols)) for j in range(i, len(cols))]
     half = correlation_pairs(df, cols, tri)
-    mirror = half.where(F.col("left_column") != F.col("right_column")).select(
-        F.col("right_column").alias("left_column"), F.col("left_column").alias("right_column"), "r")
-    return half.unionByName(mirror)
+    both = F.array(
+        F.struct(F.col("left_column"), F.col("right_column"), F.col("r")),
+        F.struct(F.col("right_column").alias("left_column"),
+                 F.col("left_column").alias("right_column"), F.col("r")))
+    once = F.when(F.col("left_column") == F.col("right_column"), F.slice(both, 1, 1))
+    return half.select(F.inline(once.otherwise(both)))
 
 
 def correlation_with(df: DataFrame, target: str, cols: Sequence[str]) -> DataFrame:

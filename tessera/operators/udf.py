@@ -2,16 +2,15 @@
 
 ``apply_rows`` runs a pandas function over column batches (a Pandas UDF);
 ``apply_groups`` runs a pandas function per group (``applyInPandas``).  For
-groups that may be very large, ``apply_groups`` can split each group into
-salted parts and combine the partial results with a second function, so no
-single task has to hold a whole hot group.
+groups that may be very large, ``apply_groups`` can split each hot group
+into salted parts and combine the partial results with a second function,
+so no single task has to hold a whole hot group.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-
 import os
+from collections.abc import Callable, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def _ensure_importable(spark: SparkSession) -> None:
+def ensure_importable(spark: SparkSession) -> None:
     """Let local Python workers import this package (clusters ship it with --py-files)."""
     root = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
     env = spark.sparkContext.environment
@@ -31,7 +30,7 @@ def _ensure_importable(spark: SparkSession) -> None:
 def apply_rows(df: DataFrame, fn: Callable[..., pd.Series], inputs: Sequence[str],
                output: str, return_type: T.DataType | str) -> DataFrame:
     """Add ``output = fn(*input_series)`` computed batch-wise through Arrow."""
-    _ensure_importable(df.sparkSession)
+    ensure_importable(df.sparkSession)
     udf = F.pandas_udf(fn, returnType=return_type)
     return df.withColumn(output, udf(*[F.col(c) for c in inputs]))
 
@@ -40,21 +39,30 @@ def apply_groups(df: DataFrame, keys: Sequence[str],
                  fn: Callable[[pd.DataFrame], pd.DataFrame], schema: T.StructType | str,
                  combine: Callable[[pd.DataFrame], pd.DataFrame] | None = None,
                  combine_schema: T.StructType | str | None = None,
-                 salt_buckets: int = 16, salt_col: str | None = None) -> DataFrame:
+                 salt_buckets: int = 16, hot_share: float = 1 / 64) -> DataFrame:
     """Map each group of rows with ``fn`` (pandas DataFrame in, DataFrame out).
 
     Without ``combine`` each group goes whole to one task, so it must fit in
-    memory.  With ``combine``, rows are first split by ``salt_col`` (or a hash
-    of all columns) into ``salt_buckets`` parts per group; ``fn`` produces a
-    partial result per part and ``combine`` merges the partials of each group.
-    ``fn``'s output must then carry the key columns.
+    memory.  With ``combine``, a group holding more than ``hot_share`` of all
+    rows is split by a row hash into ``salt_buckets`` parts; ``fn`` produces a
+    partial result per part (or per whole cold group) and ``combine`` merges
+    the partials of each group.  ``fn``'s output must then carry the key
+    columns.  At most ``1 / hot_share`` groups can be hot, which bounds the
+    broadcast list of hot keys.
     """
-    _ensure_importable(df.sparkSession)
+    ensure_importable(df.sparkSession)
     keys = list(keys)
     if combine is None:
         return df.groupBy(*keys).applyInPandas(fn, schema=schema)
-    salt = F.col(salt_col) if salt_col else F.xxhash64(*[F.col(c) for c in df.columns])
-    salted = df.withColumn("_salt", F.pmod(salt, F.lit(salt_buckets)))
+    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    total = df.agg(F.count(F.lit(1)).alias("_total"))
+    hot = (sizes.crossJoin(F.broadcast(total)).where(F.col("_n") > F.col("_total") * hot_share)
+           .select(*[F.col(k).alias(f"_hot_{k}") for k in keys], F.lit(True).alias("_hot")))
+    cond = [df[k].eqNullSafe(F.col(f"_hot_{k}")) for k in keys]
+    tagged = df.join(F.broadcast(hot), cond, "left")
+    row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
+    salted = tagged.select(*df.columns, F.when(F.col("_hot"), F.pmod(row_hash, F.lit(salt_buckets)))
+                           .otherwise(F.lit(0)).alias("_salt"))
     inner = salted.groupBy(*keys, "_salt").applyInPandas(
         lambda pdf: fn(pdf.drop(columns=["_salt"])), schema=schema)
     return inner.groupBy(*keys).applyInPandas(combine, schema=combine_schema or schema)

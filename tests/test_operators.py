@@ -119,3 +119,27 @@ def test_great_circle_distance_matches_python_formula(spark):
         a, b, c, d = map(math.radians, (a, b, c, d))
         arg = math.sin(a) * math.sin(c) + math.cos(a) * math.cos(c) * math.cos(d - b)
         assert math.isclose(km, 6371 * math.acos(max(-1.0, min(1.0, arg))), abs_tol=1e-9)
+
+
+def test_apply_groups_splits_a_hot_group_and_combines_exactly(spark):
+    import pandas as pd
+
+    from tessera.operators.udf import apply_groups
+
+    rows = [("hot" if i % 5 else f"g{i % 7}", float(i)) for i in range(2000)] + [(None, 1.5)]
+    df = spark.createDataFrame(rows, "k string, v double")
+
+    def partial(pdf):
+        return pd.DataFrame({"k": [pdf["k"].iloc[0]], "n": [len(pdf)], "s": [pdf["v"].sum()]})
+
+    def merge(pdf):
+        return pd.DataFrame({"k": [pdf["k"].iloc[0]], "n": [pdf["n"].sum()], "s": [pdf["s"].sum()]})
+
+    out = apply_groups(df, ["k"], partial, "k string, n long, s double", combine=merge,
+                       salt_buckets=8)
+    got = {r.k: (r.n, r.s) for r in out.collect()}
+    want = {}
+    for k, v in rows:
+        n, s = want.get(k, (0, 0.0))
+        want[k] = (n + 1, s + v)
+    assert got == want
