@@ -42,6 +42,9 @@ def join_name(first: Column, last: Column, sep: str = " ") -> Column:
 
 
 def characters(col: Column) -> Column:
-    """Array of the Unicode code points of ``col`` as one-character strings."""
-    return F.transform(F.sequence(F.lit(1), F.char_length(col)),
-                       lambda i: F.substring(col, i, 1))
+    """Array of the Unicode code points of ``col`` as one-character strings.
+
+    One linear regex pass: ``.`` with DOTALL matches exactly one code point
+    (a surrogate pair stays whole; line breaks are kept).
+    """
+    return F.regexp_extract_all(col, F.lit("(?s)."), 0)
