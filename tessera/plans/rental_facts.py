@@ -39,10 +39,11 @@ def unique_payments(payment: DataFrame) -> DataFrame:
 def film_categories(film_category: DataFrame, category: DataFrame) -> DataFrame:
     """Distinct ``(film_id, category_id, name)`` links; repeated link rows count once.
 
-    The genre table is a fixed, small list, so it is broadcast.
+    The genre table is small, but no bound on it is assumed: adaptive
+    execution broadcasts it when its measured size allows.
     """
     links = film_category.select("film_id", "category_id").distinct()
-    names = F.broadcast(category.select("category_id", "name"))
+    names = category.select("category_id", "name")
     return links.join(names, "category_id").select("film_id", "category_id", "name")
 
 
