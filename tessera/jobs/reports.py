@@ -48,3 +48,14 @@ def monthly_distinct_customers(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def daily_distinct_customers_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     return plan.daily_distinct_customers_approx(TableSet(spark, base_dir).rental)
+
+
+def monthly_distinct_customers_approx(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly distinct renters from per-day HLL sketches (no id re-read per month)."""
+    sketches = plan.daily_customer_sketches(TableSet(spark, base_dir).rental)
+    return plan.monthly_distinct_customers_approx(sketches)
+
+
+def late_rental_rows(spark: SparkSession, base_dir: str, late_days: int = 5) -> DataFrame:
+    """Late-arriving rental feed rows per event month."""
+    return plan.late_rental_rows(TableSet(spark, base_dir).rental, late_days)

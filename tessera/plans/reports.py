@@ -187,3 +187,47 @@ def daily_distinct_customers_approx(rental: DataFrame, lg_config_k: int = 14) ->
         F.to_date("rental_date").alias("rental_day")).agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_config_k))
         .cast("double").alias("customers_estimate"))
+
+
+def daily_customer_sketches(rental: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """One mergeable HLL sketch of renter ids per rental day (binary column ``sketch``).
+
+    Stored sketches let any coarser period be counted later by merging the
+    days' sketches, without reading the rental feed again.
+    """
+    cur = current_rentals(rental, ["rental_id", "rental_date", "customer_id", "last_update"])
+    return cur.where(F.col("rental_date").isNotNull()).groupBy(
+        F.to_date("rental_date").alias("rental_day")).agg(
+        F.hll_sketch_agg("customer_id", lg_config_k).alias("sketch"))
+
+
+def monthly_distinct_customers_approx(daily_sketches: DataFrame) -> DataFrame:
+    """Distinct renters per 'yyyy-MM' month, merged from the days' sketches.
+
+    The union of sketches counts a customer who rented on several days of the
+    month once, unlike summed daily counts.
+    """
+    return daily_sketches.groupBy(month_label(F.col("rental_day")).alias("month")).agg(
+        F.hll_sketch_estimate(F.hll_union_agg("sketch", True)).cast("double")
+        .alias("renters_estimate"))
+
+
+def late_rental_rows(rental: DataFrame, late_days: int = 5) -> DataFrame:
+    """How late the rental feed's rows arrive, per 'yyyy-MM' month of their event.
+
+    A row's event is its return when it carries a return date, else the rental
+    start; its lag is the whole days from the event to ``last_update``.  A row
+    is late when the lag is at least ``late_days``.  Exact repeated rows count
+    once.  ``max_lag_days`` tells how far back a daily report of that month
+    must be recomputed to take in every late row.
+    """
+    rows = rental.select("rental_id", "rental_date", "return_date", "last_update").distinct()
+    event = F.coalesce(F.col("return_date"), F.col("rental_date"))
+    lag = F.floor(F.timestamp_diff("SECOND", event, F.col("last_update")) / 86400).cast("long")
+    tagged = rows.select(month_label(event).alias("event_month"), lag.alias("_lag"))
+    return tagged.groupBy("event_month").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("_lag") >= late_days).alias("late_rows"),
+        F.round(F.count_if(F.col("_lag") >= late_days) * 100.0 / F.count(F.lit(1)), 2)
+        .alias("late_pct"),
+        F.max("_lag").alias("max_lag_days"))

@@ -83,3 +83,19 @@ def test_group_function_matches_grouped_sql(spark, folder):
         assert math.isclose(r.mean_price, mean, rel_tol=1e-9)
         if std is not None and not math.isnan(r.std_price):
             assert math.isclose(r.std_price, std, rel_tol=1e-6)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_monthly_renters_from_daily_sketches_within_five_percent(spark, folder):
+    from conftest import data_root
+    base = f"{data_root()}/{folder}"
+    got = {r.month: r.renters_estimate
+           for r in reports.monthly_distinct_customers_approx(spark, base).collect()}
+    _, exact = duckdb_rows(base, """
+        WITH cur AS (SELECT * FROM rental QUALIFY row_number() OVER (
+                       PARTITION BY rental_id ORDER BY last_update DESC) = 1)
+        SELECT strftime(rental_date, '%Y-%m'), count(DISTINCT customer_id) FROM cur
+        WHERE rental_date IS NOT NULL GROUP BY 1""")
+    assert set(got) == {m for m, _ in exact}
+    for month, n in exact:
+        assert abs(got[month] - n) <= 0.05 * n
