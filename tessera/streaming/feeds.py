@@ -35,19 +35,23 @@ def _run(query_builder, checkpoint_location: str, available_now: bool, timeout_s
 
 def rental_state_stream(spark: SparkSession, source: str, state_path: str,
                         checkpoint_location: str, available_now: bool = True,
-                        buckets: int = 64, timeout_s: float | None = None,
+                        ids_per_bucket: int = 1_000_000, timeout_s: float | None = None,
                         file_glob: str | None = None, max_files_per_trigger: int | None = None):
     """Upsert the rental change feed into a current-state table keyed by rental_id.
 
     Each micro-batch is merged with :func:`upsert_latest`; the stream's
     checkpoint records which files are done.  With ``available_now`` the job
-    processes what has arrived and stops; otherwise it keeps running.
+    processes what has arrived and stops; otherwise it keeps running.  The
+    state is bucketed by ranges of ``ids_per_bucket`` rental ids: new rentals
+    and returns concern recent ids, so a batch rewrites the few newest
+    buckets plus those its late rows touch.
     """
     stream = read_stream(spark, source, "rental", file_glob,
                          max_files_per_trigger).select(*RENTAL_COLUMNS)
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        upsert_latest(batch, state_path, ["rental_id"], "last_update", buckets)
+        upsert_latest(batch, state_path, ["rental_id"], "last_update",
+                      bucket_of=lambda: F.floor(F.col("rental_id") / ids_per_bucket))
 
     return _run(stream.writeStream.foreachBatch(apply), checkpoint_location, available_now,
                 timeout_s)
@@ -70,8 +74,7 @@ def open_rentals_by_store(current: DataFrame, inventory: DataFrame) -> DataFrame
 
 def payment_revenue_stream(spark: SparkSession, source: str, state_path: str,
                            checkpoint_location: str, available_now: bool = True,
-                           buckets: int = 64, timeout_s: float | None = None,
-                           file_glob: str | None = None,
+                           timeout_s: float | None = None, file_glob: str | None = None,
                            max_files_per_trigger: int | None = None):
     """Stream payments into per (payment day, customer) totals.
 
@@ -80,6 +83,8 @@ def payment_revenue_stream(spark: SparkSession, source: str, state_path: str,
     any age still counts in its own day).  The running totals per (day,
     customer) come out in update mode and are upserted, the newest batch
     winning, into a table from which the daily figures are one aggregate.
+    That table is bucketed by payment month, so a batch rewrites the months
+    it brings payments for.
     """
     stream = read_stream(spark, source, "payment", file_glob, max_files_per_trigger)
     unique = stream.dropDuplicates(["payment_id"])
@@ -88,7 +93,8 @@ def payment_revenue_stream(spark: SparkSession, source: str, state_path: str,
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
         upsert_latest(batch.withColumn("_epoch", F.lit(epoch_id)), state_path,
-                      ["payment_date", "customer_id"], "_epoch", buckets)
+                      ["payment_date", "customer_id"], "_epoch",
+                      bucket_of=lambda: F.year("payment_date") * 100 + F.month("payment_date"))
 
     return _run(totals.writeStream.outputMode("update").foreachBatch(apply),
                 checkpoint_location, available_now, timeout_s)

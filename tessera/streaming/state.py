@@ -1,18 +1,23 @@
 """A latest-version table kept up to date batch by batch (upsert by key).
 
-The table is Parquet, partitioned by a hash bucket of the key.  Applying a
-batch rewrites only the buckets the batch touches: it reads their current
-rows, keeps the greatest version per key among old and new rows, cuts the
-lineage with a reliable checkpoint, and overwrites exactly those partitions.
+The table is Parquet, partitioned by a bucket of the key.  Applying a batch
+rewrites only the buckets the batch touches: it reads their current rows,
+keeps the greatest version per key among old and new rows, cuts the lineage
+with a reliable checkpoint, and overwrites exactly those partitions.
 Keeping the greatest version is commutative and idempotent, so batch order,
 batch splits and repeated batches all give the same table.
+
+The bucket is a hash of the key by default.  For feeds whose changes
+concern recent keys (increasing ids, recent days), a range bucket such as
+``id div width`` keeps a batch to a few recent buckets, so the rewrite per
+batch tracks the batch rather than the whole table.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.dedup import latest_by_key
@@ -28,25 +33,36 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def with_bucket(df: DataFrame, keys: Sequence[str], buckets: int) -> DataFrame:
+def with_bucket(df: DataFrame, keys: Sequence[str], buckets: int,
+                bucket_of: Callable[[], Column] | None = None) -> DataFrame:
+    """Add the bucket column: ``bucket_of()`` if given, else a hash of the keys."""
+    if bucket_of is not None:
+        return df.withColumn(BUCKET, bucket_of().cast("long"))
     return df.withColumn(BUCKET, F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)))
 
 
 def upsert_latest(batch: DataFrame, state_path: str, keys: Sequence[str], order_col: str,
-                  buckets: int = 64) -> None:
-    """Merge ``batch`` into the latest-version table at ``state_path``."""
+                  buckets: int = 64, bucket_of: Callable[[], Column] | None = None) -> None:
+    """Merge ``batch`` into the latest-version table at ``state_path``.
+
+    ``bucket_of`` must be a function of the key columns only, so every
+    version of a key lands in the same bucket.
+    """
     spark = batch.sparkSession
     checkpoint_dir(spark)
     keys = list(keys)
     cols = [c for c in batch.columns if c != BUCKET]
-    fresh = with_bucket(latest_by_key(batch.select(*cols), keys, order_col, cols), keys, buckets)
+    fresh = with_bucket(latest_by_key(batch.select(*cols), keys, order_col, cols), keys, buckets,
+                        bucket_of)
     if _exists(spark, state_path):
         touched = fresh.select(BUCKET).distinct()
-        # At most ``buckets`` rows: a proven bound for the broadcast.
-        old = spark.read.parquet(state_path).join(F.broadcast(touched), BUCKET, "left_semi")
+        # The touched buckets are partition values: the semi join prunes the
+        # state scan to those partitions, and its right side is one row per
+        # touched bucket (left to adaptive execution to broadcast).
+        old = spark.read.parquet(state_path).join(touched, BUCKET, "left_semi")
         merged = latest_by_key(old.select(*cols).unionByName(fresh.select(*cols)), keys,
                                order_col, cols)
-        fresh = with_bucket(merged, keys, buckets)
+        fresh = with_bucket(merged, keys, buckets, bucket_of)
     snapshot = fresh.select(*cols, BUCKET).checkpoint(eager=True)
     (snapshot.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(BUCKET).parquet(state_path))

@@ -79,17 +79,34 @@ def test_upsert_is_order_free_and_replay_safe(spark):
     assert _rows(read_state(spark, state).select(*schema.names)) == _expected(FEED)
 
 
+def test_upsert_with_range_buckets_rewrites_only_touched_ranges(spark):
+    from pyspark.sql import functions as F
+
+    state = tempfile.mkdtemp(prefix="state-", dir="/tmp") + "/t"
+    schema = SCHEMAS["rental"]
+
+    def by_range():
+        return F.floor(F.col("rental_id") / 2)
+
+    for batch in [FEED[0], FEED[1], FEED[2], FEED[0]]:
+        upsert_latest(spark.createDataFrame(batch, schema), state, ["rental_id"], "last_update",
+                      bucket_of=by_range)
+    assert _rows(read_state(spark, state).select(*schema.names)) == _expected(FEED)
+    buckets = {r._bucket for r in spark.read.parquet(state).select("_bucket").distinct().collect()}
+    assert buckets == {0, 1, 2}
+
+
 def test_rental_stream_resumes_without_loss_or_repeats(spark):
     work = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
     source = f"{work}/feed"
     _drop_files(source, "rental", FEED[:2], RENTAL_ARROW)
     feeds.rental_state_stream(spark, source, f"{work}/state", f"{work}/progress",
-                              max_files_per_trigger=1, buckets=4)
+                              max_files_per_trigger=1, ids_per_bucket=2)
     assert _rows(feeds.current_rental_table(spark, f"{work}/state")) == _expected(FEED[:2])
 
     _drop_files(source, "rental", FEED[2:], RENTAL_ARROW, start=2)
     feeds.rental_state_stream(spark, source, f"{work}/state", f"{work}/progress",
-                              max_files_per_trigger=1, buckets=4)
+                              max_files_per_trigger=1, ids_per_bucket=2)
     current = feeds.current_rental_table(spark, f"{work}/state")
     assert _rows(current) == _expected(FEED)
 
@@ -105,7 +122,7 @@ def test_payment_stream_counts_each_payment_once(spark):
     source = f"{work}/feed"
     _drop_files(source, "payment", PAYMENTS, PAYMENT_ARROW)
     feeds.payment_revenue_stream(spark, source, f"{work}/state", f"{work}/progress",
-                                 max_files_per_trigger=1, buckets=4)
+                                 max_files_per_trigger=1)
     got = {r.payment_date: (r.payments, r.revenue, r.payers)
            for r in feeds.daily_revenue_table(spark, f"{work}/state").collect()}
     assert got == {dt.date(2024, 1, 1): (3, Decimal("4.98"), 2),
