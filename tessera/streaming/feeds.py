@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.plans.rental_facts import RENTAL_COLUMNS
 from tessera.sources.schemas import SCHEMAS
-from tessera.streaming.state import read_state, upsert_latest
+from tessera.streaming.state import BUCKET, read_state, upsert_latest
 
 
 def read_stream(spark: SparkSession, path: str, table: str, file_glob: str | None = None,
@@ -72,38 +72,53 @@ def open_rentals_by_store(current: DataFrame, inventory: DataFrame) -> DataFrame
         F.sum("_returned").cast("long").alias("returned_rentals"))
 
 
+def _payment_month() -> Column:
+    return F.year("payment_date") * 100 + F.month("payment_date")
+
+
 def payment_revenue_stream(spark: SparkSession, source: str, state_path: str,
                            checkpoint_location: str, available_now: bool = True,
                            timeout_s: float | None = None, file_glob: str | None = None,
                            max_files_per_trigger: int | None = None):
-    """Stream payments into per (payment day, customer) totals.
-
-    Repeated rows of one payment_id are dropped by streaming deduplication
-    (its state holds seen ids, with no watermark, because a late payment of
-    any age still counts in its own day).  The running totals per (day,
-    customer) come out in update mode and are upserted, the newest batch
-    winning, into a table from which the daily figures are one aggregate.
-    That table is bucketed by payment month, so a batch rewrites the months
-    it brings payments for.
+    """Stream payments into a per-day revenue table kept under ``state_path``.
+
+    Each micro-batch upserts its payments by payment_id into a payment table
+    bucketed by payment month (repeated rows of one payment_id are identical
+    copies, so they share a month and collapse to one row), then recomputes
+    the daily totals of just the months it touched and overwrites those
+    partitions of the daily table.  Both steps are idempotent, so a batch
+    replayed after a failure changes nothing; late payments of any age land
+    in their own month and day.  No streaming state store is needed: the
+    stream's checkpoint only records which files are done.
     """
     stream = read_stream(spark, source, "payment", file_glob, max_files_per_trigger)
-    unique = stream.dropDuplicates(["payment_id"])
-    totals = unique.groupBy(F.to_date("payment_date").alias("payment_date"), "customer_id").agg(
-        F.count(F.lit(1)).alias("payments"), F.sum("amount").alias("revenue"))
+    payments_path, daily_path = f"{state_path}/payments", f"{state_path}/daily"
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        upsert_latest(batch.withColumn("_epoch", F.lit(epoch_id)), state_path,
-                      ["payment_date", "customer_id"], "_epoch",
-                      bucket_of=lambda: F.year("payment_date") * 100 + F.month("payment_date"))
+        touched = upsert_latest(batch, payments_path, ["payment_id"], "payment_date",
+                                bucket_of=_payment_month)
+        refresh_daily_revenue(spark, payments_path, daily_path, touched)
+
+    return _run(stream.writeStream.foreachBatch(apply), checkpoint_location, available_now,
+                timeout_s)
+
 
-    return _run(totals.writeStream.outputMode("update").foreachBatch(apply),
-                checkpoint_location, available_now, timeout_s)
+def refresh_daily_revenue(spark: SparkSession, payments_path: str, daily_path: str,
+                          touched: DataFrame) -> None:
+    """Recompute the daily totals of the touched month buckets and overwrite them."""
+    pays = read_state(spark, payments_path, keep_bucket=True).join(touched, BUCKET, "left_semi")
+    daily = pays.groupBy(BUCKET, F.to_date("payment_date").alias("payment_date")).agg(
+        F.count(F.lit(1)).alias("payments"),
+        F.sum("amount").cast("decimal(18,2)").alias("revenue"),
+        F.count_distinct("customer_id").alias("payers"))
+    # One row per day: a month bucket is at most 31 rows, written by one task.
+    (daily.repartition(BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(BUCKET).parquet(daily_path))
 
 
 def daily_revenue_table(spark: SparkSession, state_path: str) -> DataFrame:
-    """Daily payments, revenue and distinct payers from the streamed totals."""
-    totals = read_state(spark, state_path)
-    return totals.groupBy("payment_date").agg(
-        F.sum("payments").cast("long").alias("payments"),
-        F.sum("revenue").cast("decimal(18,2)").alias("revenue"),
-        F.count(F.lit(1)).alias("payers"))
+    """Daily payments, revenue and distinct payers, as kept by the payment stream."""
+    return read_state(spark, f"{state_path}/daily").select(
+        "payment_date", F.col("payments").cast("long").alias("payments"),
+        F.col("revenue").cast("decimal(18,2)").alias("revenue"),
+        F.col("payers").cast("long").alias("payers"))

@@ -42,11 +42,14 @@ def with_bucket(df: DataFrame, keys: Sequence[str], buckets: int,
 
 
 def upsert_latest(batch: DataFrame, state_path: str, keys: Sequence[str], order_col: str,
-                  buckets: int = 64, bucket_of: Callable[[], Column] | None = None) -> None:
+                  buckets: int = 64, bucket_of: Callable[[], Column] | None = None
+                  ) -> DataFrame:
     """Merge ``batch`` into the latest-version table at ``state_path``.
 
-    ``bucket_of`` must be a function of the key columns only, so every
-    version of a key lands in the same bucket.
+    ``bucket_of`` must give every version of a key the same bucket (a
+    function of the key columns, or of columns that never change for a key).
+    Returns the buckets the batch rewrote, one row each, read from the
+    checkpointed snapshot so they stay fixed after the write.
     """
     spark = batch.sparkSession
     checkpoint_dir(spark)
@@ -63,10 +66,17 @@ def upsert_latest(batch: DataFrame, state_path: str, keys: Sequence[str], order_
         merged = latest_by_key(old.select(*cols).unionByName(fresh.select(*cols)), keys,
                                order_col, cols)
         fresh = with_bucket(merged, keys, buckets, bucket_of)
-    snapshot = fresh.select(*cols, BUCKET).checkpoint(eager=True)
+    # Range partitioning on (bucket, key) lets each task write one or two
+    # buckets (a large bucket spans several tasks), so a batch writes about
+    # one file per task instead of one per task and bucket.
+    snapshot = fresh.select(*cols, BUCKET).repartitionByRange(
+        F.col(BUCKET), *[F.col(k) for k in keys]).checkpoint(eager=True)
     (snapshot.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(BUCKET).parquet(state_path))
+    return snapshot.select(BUCKET).distinct()
 
 
-def read_state(spark: SparkSession, state_path: str) -> DataFrame:
-    return spark.read.parquet(state_path).drop(BUCKET)
+def read_state(spark: SparkSession, state_path: str, keep_bucket: bool = False) -> DataFrame:
+    """The table at ``state_path``; the bucket column is dropped unless asked for."""
+    df = spark.read.parquet(state_path)
+    return df if keep_bucket else df.drop(BUCKET)

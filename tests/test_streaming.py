@@ -117,13 +117,19 @@ def test_rental_stream_resumes_without_loss_or_repeats(spark):
     assert by_store == {1: (0, 1), 2: (2, 0)}
 
 
-def test_payment_stream_counts_each_payment_once(spark):
+def test_payment_stream_counts_each_payment_once_across_restarts(spark):
     work = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
     source = f"{work}/feed"
-    _drop_files(source, "payment", PAYMENTS, PAYMENT_ARROW)
-    feeds.payment_revenue_stream(spark, source, f"{work}/state", f"{work}/progress",
-                                 max_files_per_trigger=1)
-    got = {r.payment_date: (r.payments, r.revenue, r.payers)
-           for r in feeds.daily_revenue_table(spark, f"{work}/state").collect()}
-    assert got == {dt.date(2024, 1, 1): (3, Decimal("4.98"), 2),
-                   dt.date(2024, 1, 2): (1, Decimal("4.99"), 1)}
+
+    def run():
+        feeds.payment_revenue_stream(spark, source, f"{work}/state", f"{work}/progress",
+                                     max_files_per_trigger=1)
+        return {r.payment_date: (r.payments, r.revenue, r.payers)
+                for r in feeds.daily_revenue_table(spark, f"{work}/state").collect()}
+
+    _drop_files(source, "payment", PAYMENTS[:2], PAYMENT_ARROW)
+    assert run() == {dt.date(2024, 1, 1): (2, Decimal("3.98"), 2),
+                     dt.date(2024, 1, 2): (1, Decimal("4.99"), 1)}
+    _drop_files(source, "payment", PAYMENTS[2:], PAYMENT_ARROW, start=2)
+    assert run() == {dt.date(2024, 1, 1): (3, Decimal("4.98"), 2),
+                     dt.date(2024, 1, 2): (1, Decimal("4.99"), 1)}
