@@ -12,17 +12,17 @@ def latest_by_key(df: DataFrame, key: str | Sequence[str], order_col: str,
                   columns: Sequence[str] | None = None) -> DataFrame:
     """One row per key: the row with the greatest ``order_col``.
 
-    Implemented as ``max(struct(order_col, ...))`` per key, so the shuffle on
-    the key is preceded by a map-side partial aggregate.  Rows that tie on
-    ``(key, order_col)`` must be identical copies; the struct order then only
-    picks among equal rows.  ``columns`` limits the carried columns, which the
-    Parquet scan then prunes.
+    Each carried column is ``max_by(column, order_col)`` per key, so the
+    shuffle on the key is preceded by a map-side partial aggregate, and a
+    column that later steps do not use is dropped from the aggregate and from
+    the Parquet scan.  Rows that tie on ``(key, order_col)`` must be
+    identical copies, so the columns of one result row come from one version.
+    ``columns`` limits the carried columns.
     """
     keys = [key] if isinstance(key, str) else list(key)
     cols = [c for c in (columns or df.columns) if c not in keys and c != order_col]
-    packed = F.max(F.struct(F.col(order_col), *[F.col(c) for c in cols])).alias("_latest")
-    merged = df.groupBy(*keys).agg(packed)
-    return merged.select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in [order_col, *cols]])
+    latest = [F.max_by(F.col(c), F.col(order_col)).alias(c) for c in cols]
+    return df.groupBy(*keys).agg(F.max(order_col).alias(order_col), *latest)
 
 
 def distinct_rows(df: DataFrame) -> DataFrame:
