@@ -1,6 +1,6 @@
 """Property-sale analytics: price statistics, distances, bins, modes and correlation.
 
-"Sales" are the house rows with exact repeats kept once; a house sold twice
+"Sales" are the house rows with repeats kept once (one row per id and date); a house sold twice
 (same id, other date) is two sales.  Anchors (the cheapest or dearest sale)
 are one-row global aggregates attached by broadcast, so distances are one
 projection over the table instead of a lookup per row.
@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from tessera.functions.dates import month_label, parse_compact_day
 from tessera.functions.geo import great_circle_km
-from tessera.operators.dedup import distinct_rows, first_by_key
+from tessera.operators.dedup import first_by_key, one_per_key
 from tessera.operators.joins import attach_row
 from tessera.operators.profile import impute_mode, missing_counts, profile_table
 from tessera.operators.ranking import argmax_per_group, ordered_position, split_halves
@@ -37,7 +37,13 @@ QUANTILES = [0.1, 0.2, 0.25, 0.3, 0.4, 0.5, 0.6, 0.7, 0.75, 0.8, 0.9]
 
 
 def sales(houses: DataFrame) -> DataFrame:
-    return distinct_rows(houses)
+    """House sales: one row per (id, date).
+
+    House rows equal in id and sale date are exact copies, so this is the
+    table with repeats once.  Deduplicating on the two keys (rather than on
+    every column) lets a query that uses a few columns read only those.
+    """
+    return one_per_key(houses, ["id", "date"])
 
 
 def anchor(sales_df: DataFrame, dearest: bool) -> DataFrame:
