@@ -30,10 +30,12 @@ def rental_tables_load(spark: SparkSession, base_dir: str, database: str = DATAB
         written = spark.table(f"{database}.{name}")
         key = written.columns[0]
         read_n = raw.agg(F.count(F.lit(1)).alias("rows_read"))
-        written_n = written.agg(F.count(F.lit(1)).alias("rows_written"))
-        repeated = (written.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-                    .agg(F.count_if(F.col("_n") > 1).alias("repeated_keys")))
-        reports.append(read_n.crossJoin(written_n).crossJoin(repeated)
+        per_key = written.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+        written_stats = per_key.agg(
+            F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("rows_written"),
+            F.count_if(F.col("_n") > 1).alias("repeated_keys"))
+        # Both sides are one-row aggregates.
+        reports.append(read_n.crossJoin(written_stats)
                        .select(F.lit(name).alias("table_name"), "rows_read", "rows_written",
                                "repeated_keys"))
     return reduce(DataFrame.unionByName, reports)

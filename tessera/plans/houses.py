@@ -179,7 +179,9 @@ def cluster_vs_overall(sales_df: DataFrame, radius_km: float = 10.0) -> DataFram
 
 def price_by_distance_half(sales_df: DataFrame) -> DataFrame:
     """Mean price and sales of the farther and nearer half from the cheapest sale."""
-    d = with_anchor_distance(sales_df, dearest=False).where(F.col("distance_km").isNotNull())
+    # Only these columns go into the pinned ordering step.
+    d = (with_anchor_distance(sales_df, dearest=False).where(F.col("distance_km").isNotNull())
+         .select("id", "date", "price", "distance_km"))
     halves = split_halves(d, [F.desc("distance_km"), F.asc("id"), F.asc("date")],
                           "farther", "nearer")
     return halves.groupBy("half").agg(F.avg("price").alias("mean_price"),
