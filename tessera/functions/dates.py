@@ -25,4 +25,5 @@ def duration_micros(start: Column, end: Column) -> Column:
 
 
 def duration_seconds(start: Column, end: Column) -> Column:
+    """Seconds from ``start`` to ``end`` as a double; NULL when either is NULL."""
     return duration_micros(start, end) / F.lit(1_000_000.0)

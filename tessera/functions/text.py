@@ -19,10 +19,12 @@ def whole_word(col: Column, word: str) -> Column:
 
 
 def contains_ignore_case(col: Column, text: str) -> Column:
+    """True where ``col`` contains ``text``, ignoring case."""
     return F.lower(col).contains(text.lower())
 
 
 def trim_whitespace(col: Column) -> Column:
+    """``col`` with leading and trailing whitespace removed."""
     return F.regexp_replace(col, r"^\s+|\s+$", "")
 
 

@@ -37,16 +37,19 @@ def report_yearly(spark: SparkSession, base_dir: str, focus_country: str = "Indi
 
 
 def activity_dates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Calendar dates with any rental start or payment, flagged by source."""
     t = TableSet(spark, base_dir)
     return plan.activity_dates(t.rental, t.payment)
 
 
 def monthly_distinct_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exact distinct renters and payers per calendar month."""
     t = TableSet(spark, base_dir)
     return plan.monthly_distinct_customers(t.rental, t.payment)
 
 
 def daily_distinct_customers_approx(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated distinct renters per rental day from mergeable HLL sketches."""
     return plan.daily_distinct_customers_approx(TableSet(spark, base_dir).rental)
 
 

@@ -66,6 +66,7 @@ def typed_accounts(subscribers: DataFrame) -> DataFrame:
 
 
 def total_charges_repair(subscribers: DataFrame) -> DataFrame:
+    """Parsed and repaired total charges with a flag for the formula repair."""
     acc = accounts(subscribers)
     total, used = repaired_total(F.col("TotalCharges"), F.col("tenure"), F.col("MonthlyCharges"))
     return acc.select("customerID", "TotalCharges", total.alias("total_charges"),
@@ -73,6 +74,7 @@ def total_charges_repair(subscribers: DataFrame) -> DataFrame:
 
 
 def subscriber_key_uniqueness(subscribers: DataFrame) -> DataFrame:
+    """Customer ids with more than one row, and their row counts."""
     return key_uniqueness(subscribers, "customerID")
 
 
@@ -114,6 +116,7 @@ def churn_modal_profile(acc: DataFrame, cols: Sequence[str] = SERVICE_COLUMNS) -
 
 
 def churn_service_counts(acc: DataFrame, cols: Sequence[str] = SERVICE_COLUMNS) -> DataFrame:
+    """Accounts per (service column, value, churn outcome)."""
     melted = unpivot(acc.select(F.col("Churn").alias("churn"), *cols), ["churn"], list(cols),
                      "column_name", "value", value_type="string")
     return melted.groupBy("churn", "column_name", "value").agg(
@@ -121,6 +124,7 @@ def churn_service_counts(acc: DataFrame, cols: Sequence[str] = SERVICE_COLUMNS)
 
 
 def churn_overlap(acc: DataFrame) -> DataFrame:
+    """Churned fibre accounts and how many of them also have each second attribute."""
     fiber = (F.col("Churn") == "Yes") & (F.col("InternetService") == "Fiber optic")
     return acc.agg(
         F.count_if(fiber).alias("churned_fiber"),
@@ -144,17 +148,20 @@ def churn_numeric_summary(acc: DataFrame) -> DataFrame:
 
 
 def typed_accounts_from(acc: DataFrame) -> DataFrame:
+    """Accounts with the text TotalCharges replaced by the repaired numeric total."""
     total, _ = repaired_total(F.col("TotalCharges"), F.col("tenure"), F.col("MonthlyCharges"))
     return acc.withColumn("TotalCharges", total)
 
 
 def monthly_charge_by_internet_service(acc: DataFrame) -> DataFrame:
+    """Mean monthly charge per internet service type."""
     return acc.groupBy("InternetService").agg(
         F.avg("MonthlyCharges").alias("mean_monthly_charges"),
         F.count(F.lit(1)).alias("accounts"))
 
 
 def churn_service_bundles(acc: DataFrame) -> DataFrame:
+    """Churned month-to-month fibre accounts per mix of the four support services."""
     churned = acc.where((F.col("Churn") == "Yes") & (F.col("InternetService") == "Fiber optic")
                         & (F.col("Contract") == "Month-to-month"))
     return churned.groupBy(*SUPPORT_COLUMNS).agg(F.count(F.lit(1)).alias("number_who_churned"))

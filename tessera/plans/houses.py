@@ -60,6 +60,7 @@ def anchor(sales_df: DataFrame, dearest: bool) -> DataFrame:
 
 def with_anchor_distance(sales_df: DataFrame, dearest: bool, name: str = "distance_km"
                          ) -> DataFrame:
+    """Add the distance in km from the cheapest or dearest located sale."""
     joined = attach_row(sales_df, anchor(sales_df, dearest))
     return joined.withColumn(name, great_circle_km(F.col("_a_lat"), F.col("_a_long"),
                                                    F.col("lat"), F.col("long"))
@@ -195,6 +196,7 @@ def bathroom_mix(sales_df: DataFrame) -> DataFrame:
 
 
 def houses_above_average_price(sales_df: DataFrame) -> DataFrame:
+    """Sales priced above the mean price of all sales."""
     mean = sales_df.agg(F.avg("price").alias("_mean"))
     return attach_row(sales_df, mean).where(F.col("price") > F.col("_mean")).select(
         "id", "date", "price")
@@ -212,10 +214,12 @@ def houses_at_extreme_price(sales_df: DataFrame) -> DataFrame:
 
 
 def bedroom_threshold_shares(sales_df: DataFrame, value: int = 3) -> DataFrame:
+    """Percent of sales below and above a bedroom count."""
     return threshold_shares(sales_df, "bedrooms", value, count_name="sales")
 
 
 def zipcode_value_shares(sales_df: DataFrame) -> DataFrame:
+    """Sales and percent share per zipcode."""
     counts = value_counts(sales_df, ["zipcode"], "sales", drop_nulls=False)
     return with_share(counts, "sales", "share_pct").orderBy(F.desc("sales"), F.asc("zipcode"))
 
@@ -237,16 +241,19 @@ def monthly_house_sales(sales_df: DataFrame) -> DataFrame:
 
 def price_quantiles_approx(sales_df: DataFrame, quantiles: Sequence[float] = QUANTILES,
                            accuracy: int = 10_000) -> DataFrame:
+    """Approximate price quantiles with rank error at most n / accuracy."""
     return approx_quantiles(sales_df, "price", quantiles, "price_estimate", accuracy)
 
 
 def houses_drop_missing(sales_df: DataFrame) -> DataFrame:
+    """Sales before and after dropping rows with missing values."""
     out = missing_counts(sales_df, "with_bathrooms", ["bathrooms"])
     return out.select(F.col("rows").alias("sales"), F.col("complete_rows").alias("complete_sales"),
                       "with_bathrooms")
 
 
 def houses_profile(houses: DataFrame) -> DataFrame:
+    """Row count, and type and non-null count of every column."""
     return profile_table(houses)
 
 
@@ -259,10 +266,12 @@ def houses_missing_repair(sales_df: DataFrame) -> DataFrame:
 
 
 def house_correlation_matrix(sales_df: DataFrame) -> DataFrame:
+    """Pearson matrix over the numeric house columns."""
     return correlation_matrix(sales_df, NUMERIC_COLUMNS)
 
 
 def price_correlation_with_target(sales_df: DataFrame, target: str = "price") -> DataFrame:
+    """Pearson r of price with each other numeric column."""
     return correlation_with(sales_df, target, NUMERIC_COLUMNS)
 
 
@@ -280,6 +289,7 @@ def geographic_extent(sales_df: DataFrame, at_latitude: float = 47.0) -> DataFra
 
 
 def houses_within_radius(sales_df: DataFrame, radius_km: float = 10.0) -> DataFrame:
+    """Sales strictly within ``radius_km`` of the dearest sale."""
     d = with_anchor_distance(sales_df, dearest=True)
     return d.where(F.col("distance_km") < radius_km).select("id", "date", "price",
                                                            "distance_km")
@@ -315,11 +325,13 @@ def distance_between_ids(houses: DataFrame, pairs: DataFrame | None = None) -> D
 def price_modes(sales_df: DataFrame,
                 cols: Sequence[str] = ("price", "bedrooms", "bathrooms", "floors", "grade")
                 ) -> DataFrame:
+    """Tied modes of price, bedrooms, bathrooms, floors and grade."""
     return modes(sales_df, list(cols))
 
 
 def grade_group_modes(sales_df: DataFrame,
                       cols: Sequence[str] = ("bedrooms", "bathrooms", "floors")) -> DataFrame:
+    """Tied modes of bedrooms, bathrooms and floors per grade."""
     return modes(sales_df, list(cols), ["grade"])
 
 

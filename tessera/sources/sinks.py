@@ -7,6 +7,7 @@ from pyspark.sql import types as T
 
 
 def ensure_database(spark: SparkSession, database: str) -> None:
+    """Create ``database`` in the catalog if it does not exist."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
 
 

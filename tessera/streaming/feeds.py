@@ -58,6 +58,7 @@ def rental_state_stream(spark: SparkSession, source: str, state_path: str,
 
 
 def current_rental_table(spark: SparkSession, state_path: str) -> DataFrame:
+    """The current rental table kept by the rental stream."""
     return read_state(spark, state_path).select(*RENTAL_COLUMNS)
 
 
