@@ -29,10 +29,12 @@ def build_session(app_name: str = "tessera", master: str | None = None,
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by ``spark.checkpoint.dir``.
+    """The shared checkpoint folder: ``spark.checkpoint.dir`` when set.
 
     Reliable checkpoints and streaming progress live here, so on a cluster it
-    must be a shared file system (HDFS, object store).  Raises when unset.
+    must be a shared file system (HDFS, object store).  When the setting is
+    absent, a ``_checkpoints`` folder under ``spark.sql.warehouse.dir`` (the
+    catalog's own shared location) is used instead.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -41,8 +43,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
         "spark.checkpoint.dir", None)
     if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        configured = f"{warehouse.rstrip('/')}/_checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
