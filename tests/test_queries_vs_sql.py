@@ -42,3 +42,6 @@ def test_job_matches_reference_sql(spark, name, folder):
     ref_cols, ref_rows = duckdb_rows(base, REFERENCE_SQL[name])
     problems = compare_rows(df.columns, rows, ref_cols, ref_rows)
     assert not problems, "\n".join(problems)
+    if folder == "odd":
+        # Two empty results would agree; the odd tables give every query rows.
+        assert rows, f"{name} returned no rows"
