@@ -159,11 +159,14 @@ def correlation_pairs(df: DataFrame, cols: Sequence[str], pairs: Sequence[tuple[
     cxy = F.col("sxy") - F.col("sx") * F.col("sy") / n
     cxx = F.col("sxx") - F.col("sx") * F.col("sx") / n
     cyy = F.col("syy") - F.col("sy") * F.col("sy") / n
-    r = F.when((n >= 2) & (cxx > 0) & (cyy > 0), cxy / F.sqrt(cxx * cyy))
+    # Clamp inside the when: greatest() skips NULLs, so clamping a NULL r
+    # would turn it into -1.
+    r = F.when((n >= 2) & (cxx > 0) & (cyy > 0),
+               F.least(F.greatest(cxy / F.sqrt(cxx * cyy), F.lit(-1.0)), F.lit(1.0)))
     labels = F.array(*[F.struct(F.lit(a).alias("left_column"), F.lit(b).alias("right_column"))
                        for a, b in pairs])
     labelled = sums.select(F.element_at(labels, F.col("p") + 1).alias("k"),
-                           F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)).alias("r"))
+                           r.alias("r"))
     return labelled.select("k.left_column", "k.right_column", "r")
 
 
