@@ -30,3 +30,22 @@ def attach_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     so broadcasting it is bounded whatever the data size.
     """
     return df.crossJoin(F.broadcast(one_row))
+
+
+def exclude_not_in(df: DataFrame, col: str, other: DataFrame, other_col: str) -> DataFrame:
+    """Rows of ``df`` whose ``col`` is NOT IN ``other.other_col``, with SQL's NULL rules.
+
+    Against an empty ``other`` every row is kept, NULLs included.  Otherwise a
+    NULL ``col`` is dropped, and one NULL among the excluded values empties
+    the result (``x NOT IN (.., NULL)`` is never true).  The exclusion is an
+    anti join on distinct values; the counts that decide the NULL cases are
+    a one-row aggregate attached by broadcast.
+    """
+    values = other.select(F.col(other_col).alias("_v"))
+    counts = values.agg(F.count(F.lit(1)).alias("_n"),
+                        F.count_if(F.col("_v").isNull()).alias("_nulls"))
+    unmatched = df.where(F.col(col).isNotNull()).join(
+        values.where(F.col("_v").isNotNull()).distinct(), F.col(col) == F.col("_v"), "left_anti")
+    candidates = unmatched.unionByName(df.where(F.col(col).isNull()))
+    keep = (F.col("_n") == 0) | ((F.col("_nulls") == 0) & F.col(col).isNotNull())
+    return attach_row(candidates, counts).where(keep).drop("_n", "_nulls")

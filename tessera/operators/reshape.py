@@ -8,6 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def select_by_position(df: DataFrame, positions: Sequence[int]) -> DataFrame:
+    """Columns of ``df`` picked by 0-based position, in the order given."""
+    return df.select(*[df.columns[i] for i in positions])
+
+
 def unpivot(df: DataFrame, ids: Sequence[str], values: Sequence[str],
             variable: str = "column_name", value: str = "value",
             value_type: str | None = None) -> DataFrame:

@@ -143,3 +143,23 @@ def test_apply_groups_splits_a_hot_group_and_combines_exactly(spark):
         n, s = want.get(k, (0, 0.0))
         want[k] = (n + 1, s + v)
     assert got == want
+
+
+def test_exclude_not_in_follows_sql_null_rules(spark):
+    from tessera.operators.joins import exclude_not_in
+
+    left = spark.createDataFrame([(1,), (2,), (3,), (None,)], "k int")
+    right = spark.createDataFrame([(2,), (2,)], "v int")
+    assert sorted(r.k for r in exclude_not_in(left, "k", right, "v").collect()) == [1, 3]
+    with_null = spark.createDataFrame([(2,), (None,)], "v int")
+    assert exclude_not_in(left, "k", with_null, "v").count() == 0
+    empty = spark.createDataFrame([], "v int")
+    kept = [r.k for r in exclude_not_in(left, "k", empty, "v").collect()]
+    assert sorted(k for k in kept if k is not None) == [1, 2, 3] and kept.count(None) == 1
+
+
+def test_select_by_position(spark):
+    from tessera.operators.reshape import select_by_position
+
+    df = spark.createDataFrame([(1, "a", 2.0)], "x int, y string, z double")
+    assert select_by_position(df, [2, 0]).columns == ["z", "x"]
