@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tessera.plans import churn as churn_plan
 from tessera.plans import houses as plan
 from tessera.sources.readers import read_table
 from tessera.sources.sinks import ensure_database, save_table
@@ -164,11 +165,27 @@ def grade_group_modes(spark: SparkSession, base_dir: str) -> DataFrame:
     return plan.grade_group_modes(_sales(spark, base_dir))
 
 
-def apply_rows_user_function(spark: SparkSession, base_dir: str) -> DataFrame:
-    """House sales with a column derived by a user pandas function (price per sq ft)."""
+def apply_rows_user_function(spark: SparkSession, base_dir: str, table: str = "houses"
+                             ) -> DataFrame:
+    """Rows with a column derived by a user pandas function.
+
+    ``table="houses"``: price per square foot of each sale;
+    ``table="subscribers"``: repaired total charge per tenure month of each account.
+    """
+    if table == "subscribers":
+        return churn_plan.apply_rows_to_accounts(churn_plan.typed_accounts(
+            read_table(spark, base_dir, "subscribers")))
     return plan.apply_rows_user_function(_sales(spark, base_dir))
 
 
-def apply_groups_user_function(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per-zipcode price summary computed by user group functions, hot zipcodes split."""
+def apply_groups_user_function(spark: SparkSession, base_dir: str, table: str = "houses"
+                               ) -> DataFrame:
+    """Per-group summaries computed by user group functions, hot groups split.
+
+    ``table="houses"``: price count, mean and deviation per zipcode;
+    ``table="subscribers"``: monthly charge count, mean and deviation per contract.
+    """
+    if table == "subscribers":
+        return churn_plan.apply_groups_to_accounts(churn_plan.accounts(
+            read_table(spark, base_dir, "subscribers")))
     return plan.apply_groups_user_function(_sales(spark, base_dir))

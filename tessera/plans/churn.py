@@ -7,16 +7,20 @@ greatest tenure, then the greatest TotalCharges text.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tessera.functions.text import parse_decimal_text
 from tessera.operators.joins import attach_row
 from tessera.operators.profile import key_uniqueness
 from tessera.operators.reshape import unpivot
 from tessera.operators.stats import exact_median, modes, with_share
+from tessera.operators.udf import apply_groups, apply_rows
 
 # The twelve service columns profiled per churn outcome.
 SERVICE_COLUMNS = ["PhoneService", "MultipleLines", "InternetService", "OnlineSecurity",
@@ -165,3 +169,47 @@ def churn_service_bundles(acc: DataFrame) -> DataFrame:
     churned = acc.where((F.col("Churn") == "Yes") & (F.col("InternetService") == "Fiber optic")
                         & (F.col("Contract") == "Month-to-month"))
     return churned.groupBy(*SUPPORT_COLUMNS).agg(F.count(F.lit(1)).alias("number_who_churned"))
+
+
+def charge_per_tenure_month(total: pd.Series, tenure: pd.Series) -> pd.Series:
+    """Example user row function: repaired total charge per month of tenure."""
+    return total / tenure.where(tenure > 0)
+
+
+def apply_rows_to_accounts(typed_acc: DataFrame,
+                           fn: Callable[..., pd.Series] = charge_per_tenure_month,
+                           inputs: Sequence[str] = ("TotalCharges", "tenure"),
+                           output: str = "derived") -> DataFrame:
+    """Derive ``output`` from ``inputs`` of each account with a user pandas function."""
+    out = apply_rows(typed_acc, fn, list(inputs), output, T.DoubleType())
+    return out.select("customerID", *inputs, output)
+
+
+CONTRACT_PARTIAL_SCHEMA = "Contract string, n bigint, s double, ss double"
+CONTRACT_SUMMARY_SCHEMA = ("Contract string, accounts bigint, mean_monthly double, "
+                           "std_monthly double")
+
+
+def contract_charge_partial(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Example user group function: count, sum and sum of squares of monthly charge."""
+    m = pdf["MonthlyCharges"].astype(float)
+    return pd.DataFrame({"Contract": [pdf["Contract"].iloc[0]], "n": [len(m)], "s": [m.sum()],
+                         "ss": [(m * m).sum()]})
+
+
+def contract_charge_combine(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Merge partial sums into accounts, mean and sample standard deviation."""
+    n, s, ss = pdf["n"].sum(), pdf["s"].sum(), pdf["ss"].sum()
+    mean = s / n
+    var = (ss - n * mean * mean) / (n - 1) if n > 1 else float("nan")
+    return pd.DataFrame({"Contract": [pdf["Contract"].iloc[0]], "accounts": [n],
+                         "mean_monthly": [mean], "std_monthly": [math.sqrt(max(var, 0.0))
+                                                                 if n > 1 else float("nan")]})
+
+
+def apply_groups_to_accounts(acc: DataFrame, salt_buckets: int = 16) -> DataFrame:
+    """Per-contract monthly charge summary through user group functions, hot contracts split."""
+    return apply_groups(acc.select("Contract", "MonthlyCharges", "customerID"), ["Contract"],
+                        contract_charge_partial, CONTRACT_PARTIAL_SCHEMA,
+                        combine=contract_charge_combine, combine_schema=CONTRACT_SUMMARY_SCHEMA,
+                        salt_buckets=salt_buckets)

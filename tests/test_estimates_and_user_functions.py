@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from compare import duckdb_rows
@@ -99,3 +100,28 @@ def test_monthly_renters_from_daily_sketches_within_five_percent(spark, folder):
     assert set(got) == {m for m, _ in exact}
     for month, n in exact:
         assert abs(got[month] - n) <= 0.05 * n
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_subscriber_user_functions_match_pandas(spark, folder):
+    from conftest import data_root
+    from tessera.plans import churn as churn_plan
+    from tessera.sources.readers import read_table
+
+    base = f"{data_root()}/{folder}"
+    rows = houses.apply_rows_user_function(spark, base, table="subscribers").toPandas()
+    expected = churn_plan.charge_per_tenure_month(rows["TotalCharges"].astype(float),
+                                                  rows["tenure"].astype(float))
+    assert np.isclose(rows["derived"].astype(float), expected.astype(float),
+                      equal_nan=True).all()
+
+    accounts = churn_plan.accounts(read_table(spark, base, "subscribers")).toPandas()
+    got = {r.Contract: r for r in
+           houses.apply_groups_user_function(spark, base, table="subscribers").collect()}
+    want = accounts.groupby("Contract", dropna=False)["MonthlyCharges"].agg(["count", "mean", "std"])
+    assert len(got) == len(want) and len(rows) == len(accounts)
+    for contract, (n, mean, std) in want.iterrows():
+        r = got[None if pd.isna(contract) else contract]
+        assert r.accounts == n and math.isclose(r.mean_monthly, mean, rel_tol=1e-9)
+        if n > 1:
+            assert math.isclose(r.std_monthly, std, rel_tol=1e-6)
