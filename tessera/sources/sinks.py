@@ -1,4 +1,10 @@
-"""Catalog sinks: reporting databases, typed tables, overwrite and append writes."""
+"""Catalog sinks: reporting databases, typed tables, overwrite and append writes.
+
+Tables are registered as external Parquet tables at the database's own
+location (``<database location>/<table>``).  A later run, in this or
+another session, then overwrites or adopts the same folder instead of
+failing because a managed table's folder already exists.
+"""
 
 from __future__ import annotations
 
@@ -11,12 +17,22 @@ def ensure_database(spark: SparkSession, database: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
 
 
+def table_location(spark: SparkSession, table: str) -> str:
+    """The folder of ``table`` (``db.name`` or ``name``) under its database's location."""
+    database, name = table.split(".", 1) if "." in table else (
+        spark.catalog.currentDatabase(), table)
+    root = spark.catalog.getDatabase(database).locationUri
+    return f"{root.rstrip('/')}/{name}"
+
+
 def create_table_if_absent(spark: SparkSession, table: str, schema: T.StructType,
                            partition_by: list[str] | None = None) -> None:
-    """Create a Parquet catalog table with the declared columns if it is missing."""
+    """Register a Parquet table with the declared columns if the catalog lacks it."""
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     parts = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({cols}) USING parquet{parts}")
+    location = table_location(spark, table)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({cols}) USING parquet{parts} "
+              f"LOCATION '{location}'")
 
 
 def write_table(df: DataFrame, table: str, mode: str = "overwrite") -> None:
@@ -33,8 +49,9 @@ def write_table(df: DataFrame, table: str, mode: str = "overwrite") -> None:
 
 def save_table(df: DataFrame, table: str, mode: str = "overwrite",
                partition_by: list[str] | None = None) -> None:
-    """Create or replace a Parquet catalog table from ``df``."""
-    writer = df.write.mode(mode).format("parquet")
+    """Create or replace a Parquet catalog table from ``df`` at the table's folder."""
+    writer = df.write.mode(mode).format("parquet").option(
+        "path", table_location(df.sparkSession, table))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.saveAsTable(table)

@@ -40,3 +40,22 @@ def test_table_overwrite_is_repeatable_and_append_adds(spark):
     assert spark.table("sink_test.category_copy").count() == 2
     view = register_view(rows, "category_view")
     assert spark.sql("SELECT count(*) FROM category_view").first()[0] == view.count()
+
+
+def test_tables_survive_a_catalog_that_forgot_them(spark):
+    """A new session sees the folders but no catalog entries; writes must still work."""
+    ensure_database(spark, "sink_rerun")
+    schema = SCHEMAS["category"]
+    rows = inline_table(spark, {"category_id": [1], "name": ["Horror"], "last_update": [None]},
+                        schema)
+    save_table(rows, "sink_rerun.saved")
+    create_table_if_absent(spark, "sink_rerun.created", schema)
+    write_table(rows, "sink_rerun.created")
+    spark.sql("DROP TABLE sink_rerun.saved")
+    spark.sql("DROP TABLE sink_rerun.created")
+    save_table(rows, "sink_rerun.saved")
+    create_table_if_absent(spark, "sink_rerun.created", schema)
+    assert spark.table("sink_rerun.created").count() == 1
+    write_table(rows, "sink_rerun.created")
+    assert spark.table("sink_rerun.saved").count() == 1
+    assert spark.table("sink_rerun.created").count() == 1
