@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,8 +15,24 @@ from tessera.sources.sinks import ensure_database, save_table
 DATABASE = "rental_raw"
 
 
+def _load_one(spark: SparkSession, base_dir: str, database: str, name: str) -> DataFrame:
+    """Write one export with exact repeats once; return its one-row load report."""
+    raw = read_table(spark, base_dir, name)
+    save_table(raw.distinct(), f"{database}.{name}")
+    written = spark.table(f"{database}.{name}")
+    key = written.columns[0]
+    read_n = raw.agg(F.count(F.lit(1)).alias("rows_read"))
+    per_key = written.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    written_stats = per_key.agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("rows_written"),
+        F.count_if(F.col("_n") > 1).alias("repeated_keys"))
+    # Both sides are one-row aggregates.
+    return (read_n.crossJoin(written_stats)
+            .select(F.lit(name).alias("table_name"), "rows_read", "rows_written", "repeated_keys"))
+
+
 def rental_tables_load(spark: SparkSession, base_dir: str, database: str = DATABASE,
-                       tables: list[str] | None = None) -> DataFrame:
+                       tables: list[str] | None = None, parallel_writes: int = 4) -> DataFrame:
     """Write each export, exact repeated rows once, to ``<database>.<table>``.
 
     Returns one row per table: rows read, rows written, and how many values
@@ -23,19 +40,9 @@ def rental_tables_load(spark: SparkSession, base_dir: str, database: str = DATAB
     (the rental feed keeps all its versions, so its ids repeat).
     """
     ensure_database(spark, database)
-    reports = []
-    for name in tables or RENTAL_TABLES:
-        raw = read_table(spark, base_dir, name)
-        save_table(raw.distinct(), f"{database}.{name}")
-        written = spark.table(f"{database}.{name}")
-        key = written.columns[0]
-        read_n = raw.agg(F.count(F.lit(1)).alias("rows_read"))
-        per_key = written.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-        written_stats = per_key.agg(
-            F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("rows_written"),
-            F.count_if(F.col("_n") > 1).alias("repeated_keys"))
-        # Both sides are one-row aggregates.
-        reports.append(read_n.crossJoin(written_stats)
-                       .select(F.lit(name).alias("table_name"), "rows_read", "rows_written",
-                               "repeated_keys"))
+    names = list(tables or RENTAL_TABLES)
+    # The tables are independent; writing a few at once keeps the cluster busy
+    # while one small table's job would leave most cores idle.
+    with ThreadPoolExecutor(max_workers=min(parallel_writes, len(names))) as pool:
+        reports = list(pool.map(lambda name: _load_one(spark, base_dir, database, name), names))
     return reduce(DataFrame.unionByName, reports)
