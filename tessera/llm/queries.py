@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import exact_dedup, packing, tokens
+from tessera.llm import exact_dedup, language_id, license_scan, main_text, near_dedup, packing, quality_outliers, tokens
 from tessera.session import checkpoint_dir
 
 
@@ -47,3 +47,49 @@ def exact_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     index = new_digest_index(spark)
     exact_dedup.append_new(digests, index)
     return exact_dedup.resolve(digests, index)
+
+
+def held_out() -> Column:
+    """Whether a document is kept from learning: a quarter of them, by a checksum of doc_id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+
+
+def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The language of every document, learned from the labelled ones that are not held out."""
+    docs = read(spark, base_dir, "documents")
+    model = language_id.fit(docs, ~held_out())
+    labels = language_id.identify(docs, model)
+    return labels.select("doc_id", held_out().alias("held_out"), "lang_pred", "score", F.size("spans").cast("long").alias("n_spans"))
+
+
+def license_notices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """License phrases and notices in every document."""
+    places, notices = F.col("base"), F.col("found")
+    base = F.array_distinct(places["label"])
+    return license_scan.scan_licenses(read(spark, base_dir, "documents")).select(
+        "doc_id",
+        "n_words",
+        F.size(places).cast("long").alias("n_base"),
+        F.array_min(places["first_word"]).alias("first_word"),
+        F.array_max(places["first_word"]).alias("last_word"),
+        F.array_join(F.array_sort(base), ",").alias("base_labels"),
+        F.array_join(F.array_sort(F.array_union(base, notices["label"])), ",").alias("labels"),
+        F.when(F.size(places) > 0, 1.0).otherwise(F.coalesce(F.array_max(notices["confidence"]), F.lit(0.0))).alias("score"),
+    )
+
+
+def page_articles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return main_text.extract_main_text(read(spark, base_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def quality_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Text statistics of every document and whether it is usual for its language and source."""
+    return quality_outliers.judge(read(spark, base_dir, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "distance"
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of documents that share at least 80 % of their pairs of neighbouring words."""
+    return near_dedup.near_duplicates(read(spark, base_dir, "documents"), words=2)
