@@ -143,7 +143,7 @@ def best_labels(scores: np.ndarray, penalty: float) -> np.ndarray:
     main = int(scores.sum(0).argmax())
     # no path gains more by leaving the main language than the best run of words favours others
     gain = np.cumsum((scores - scores[:, [main]]).max(1, initial=-np.inf, where=np.arange(scores.shape[1]) != main)) if scores.shape[1] > 1 else np.zeros(1)
-    if (gain - np.minimum.accumulate(np.minimum(np.concatenate([[0.0], gain[:-1]]), np.inf))).max() <= penalty:
+    if (gain - np.minimum.accumulate(np.append(0.0, gain[:-1]))).max() <= penalty:
         return np.full(len(scores), main)
     value, back = [0.0] * scores.shape[1], np.empty(scores.shape, np.int16)
     states = range(scores.shape[1])
@@ -160,13 +160,14 @@ def best_labels(scores: np.ndarray, penalty: float) -> np.ndarray:
     return path
 
 
-def identify(docs: DataFrame, model: LanguageModel, penalty: float = 15.0) -> DataFrame:
+def identify(docs: DataFrame, model: LanguageModel, penalty: float = 15.0, carry: bool = False) -> DataFrame:
     """Label every whole text and its spans.
 
     Returns one row per input row: doc_id, lang_pred (the language with most
     letters; ``und`` for a text that is null or has no letter, or if nothing
     was learned), score (its share of the letters), spans (language, first
-    word, number of words). Only the text is read for a prediction.
+    word, number of words); with ``carry``, the input's columns come first and
+    must not have these names. Only the text is read for a prediction.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     spans = pa.list_(pa.struct([("lang", pa.string()), ("first_word", pa.int64()), ("n_words", pa.int64())]))
@@ -197,8 +198,13 @@ def identify(docs: DataFrame, model: LanguageModel, penalty: float = 15.0) -> Da
                 ]
                 out.append((model.languages[int(share.argmax())], float(share.max() / share.sum()), parts))
             lang, score, parts = zip(*out)
-            yield pa.RecordBatch.from_arrays([keys, pa.array(lang), pa.array(score), pa.array(parts, spans)], ["doc_id", "lang_pred", "score", "spans"])
-
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        label, "doc_id long, lang_pred string, score double, spans array<struct<lang: string, first_word: long, n_words: long>>"
+            yield pa.RecordBatch.from_arrays([keys, pa.array(lang), pa.array(score), pa.array(parts, spans)], ["row", "lang_pred", "score", "spans"])
+
+    kept = docs.columns if carry else ["doc_id"]
+    row = F.struct(*[docs[c] for c in kept])
+    labels = docs.select(row.alias("row"), F.col("text").cast("string")).mapInArrow(
+        label,
+        f"row {docs.select(row.alias('row')).schema['row'].dataType.simpleString()}, lang_pred string, score double, "
+        "spans array<struct<lang: string, first_word: long, n_words: long>>",
     )
+    return labels.select("row.*", "lang_pred", "score", "spans")

@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import exact_dedup, language_id, license_scan, main_text, near_dedup, packing, quality_outliers, tokens
+from tessera.llm import exact_dedup, language_id, license_scan, main_text, near_dedup, packing, quality_outliers, repeated_passages, tokens
 from tessera.session import checkpoint_dir
 
 
@@ -93,3 +93,9 @@ def quality_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of documents that share at least 80 % of their pairs of neighbouring words."""
     return near_dedup.near_duplicates(read(spark, base_dir, "documents"), words=2)
+
+
+def repeated_passage_removal(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document without the passages of 100 bytes or more that occurred earlier."""
+    cut = repeated_passages.remove_repeats(read(spark, base_dir, "documents").select("doc_id", "text"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
