@@ -19,8 +19,10 @@ def call_levels(calls: DataFrame) -> DataFrame:
 
     Calls are taken off in rounds, each a pair of anti joins over what is
     left. Calls that need each other in a circle never come off; their level
-    is null. Needs that name no call of the conversation do not count.
+    is null. Needs that name no call of the conversation do not count. Rows
+    without conversation or identifier are left out.
     """
+    calls = calls.where("conv_id is not null and call_id is not null")
     keys = calls.select(*KEY).distinct()
     needs = calls.select(*KEY, F.explode("needs").alias("need")).distinct()
     needs = needs.join(keys.withColumnRenamed("call_id", "need"), ["conv_id", "need"], "left_semi").checkpoint()
@@ -80,7 +82,8 @@ def format_messages(turns: DataFrame, calls: DataFrame, results: DataFrame, tool
     repeated identifiers the first counts. A call without identifier is named
     after its turn. A call without a result, with arguments that break the
     tool's schema or in a circle of needs stays, with its errors. Results of
-    no call are left out. A null text is empty.
+    no call are left out, and rows without conversation are linked to
+    nothing. A null text is empty.
     """
     named = calls.withColumn("call_id", F.coalesce("call_id", F.concat(F.lit("turn-"), F.col("turn"))))
     fields = ["turn", "name", "arguments", "needs"]
@@ -93,7 +96,7 @@ def format_messages(turns: DataFrame, calls: DataFrame, results: DataFrame, tool
         .withColumn("errors", F.concat(
             argument_errors(),
             F.when(F.col("answer").isNull(), F.array(F.lit("no result"))).otherwise(F.array().cast("array<string>")),
-            F.when(F.col("level").isNull(), F.array(F.lit("circular needs"))).otherwise(F.array().cast("array<string>")),
+            F.when(F.col("level").isNull() & F.col("conv_id").isNotNull(), F.array(F.lit("circular needs"))).otherwise(F.array().cast("array<string>")),
         ))
     )
     # a parsed object keeps its keys sorted at every depth, and unnamed nulls are left out
