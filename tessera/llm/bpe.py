@@ -216,7 +216,7 @@ class MergeList:
 class Encoder:
     """Encodes texts word by word; keeps the ids of at most ``keep`` words."""
 
-    def __init__(self, merges: MergeList, keep: int = 400_000):
+    def __init__(self, merges: MergeList, keep: int = 1_000_000):
         self.merges, self.keep = merges, keep
         self.known: dict[str, bytes] = {}
 
@@ -240,14 +240,14 @@ class Encoder:
         known = self.known
         if len(known) > self.keep:
             known.clear()
-        new = list(set().union(*block) - known.keys())
+        found = [list(map(known.get, words)) for words in block]
+        new = {w for words, ids in zip(block, found) if None in ids for w, i in zip(words, ids) if i is None}
         special = [w for w in new if w[0] == "\0" and w[1:] in self.merges.special]
-        for w in special:
-            known[w] = self.merges.special[w[1:]].to_bytes(4, "little")
-        new = [w for w in new if w not in known] if special else new
-        known.update(zip(new, self.merges.encode_words(new)))
-        for words in block:
-            yield b"".join([known[w] for w in words])
+        known.update((w, self.merges.special[w[1:]].to_bytes(4, "little")) for w in special)
+        words = list(new.difference(special))
+        known.update(zip(words, self.merges.encode_words(words)))
+        for words, ids in zip(block, found):
+            yield b"".join([known[w] if i is None else i for w, i in zip(words, ids)] if None in ids else ids)
 
 
 class Decoder:
