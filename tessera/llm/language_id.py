@@ -180,7 +180,7 @@ def identify(docs: DataFrame, model: LanguageModel, penalty: float = 15.0, carry
             words = [letters(t) for t in texts]
             if len(known) > 400_000:
                 known, table = {}, table[:0]
-            new = list(set().union(*words) - known.keys())
+            new = list(set().union(*words) - known.keys()) if model.languages else []
             if new:
                 known.update(zip(new, range(len(table), len(table) + len(new))))
                 table = np.vstack([table, model.word_scores(new)])
