@@ -9,8 +9,8 @@ COMPACT_PATTERN = "yyyyMMdd'T'HHmmss"
 
 
 def parse_compact_day(col: Column) -> Column:
-    """The calendar day of text like '20140512T000000'; NULL when it does not parse."""
-    ok = col.rlike(r"^[0-9]{8}T[0-9]{6}$")
+    """The calendar day of text like '20140512T000000'; NULL when it does not parse or names a time."""
+    ok = col.rlike(r"^[0-9]{8}T000000$")
     return F.when(ok, F.to_date(F.try_to_timestamp(col, F.lit(COMPACT_PATTERN))))
 
 
@@ -19,11 +19,6 @@ def month_label(day: Column) -> Column:
     return F.date_format(day, "yyyy-MM")
 
 
-def duration_micros(start: Column, end: Column) -> Column:
-    """Wall-clock microseconds from ``start`` to ``end`` (timestamps without zone)."""
-    return F.timestamp_diff("MICROSECOND", start, end)
-
-
 def duration_seconds(start: Column, end: Column) -> Column:
-    """Seconds from ``start`` to ``end`` as a double; NULL when either is NULL."""
-    return duration_micros(start, end) / F.lit(1_000_000.0)
+    """Wall-clock seconds from ``start`` to ``end`` as an exact decimal, whose sums cannot overflow."""
+    return (end - start).cast("decimal(20,6)")

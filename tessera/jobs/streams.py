@@ -1,7 +1,8 @@
 """Streaming jobs run to completion over the exports in one folder.
 
 Each run keeps its stream progress and state tables in a fresh folder under
-the session's shared checkpoint folder (``spark.checkpoint.dir``).
+the session's shared checkpoint folder (``spark.checkpoint.dir``). Pass the same
+``work_dir`` again to go on where an earlier run stopped.
 """
 
 from __future__ import annotations
@@ -19,12 +20,16 @@ def _workdir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/streams/{name}-{uuid.uuid4().hex}"
 
 
+def _export(base_dir: str, table: str) -> str:
+    """A pattern that matches only the table's export, be it one file or a folder of part files."""
+    return f"{base_dir.rstrip('/')}/{table}.parque[t]"
+
+
 def rental_current_state(spark: SparkSession, base_dir: str, work_dir: str | None = None
                          ) -> DataFrame:
     """Stream the rental feed into the current rental table and return that table."""
     work = work_dir or _workdir(spark, "rental_current_state")
-    feeds.rental_state_stream(spark, base_dir, f"{work}/state",
-                              f"{work}/progress", file_glob="rental.parquet")
+    feeds.rental_state_stream(spark, _export(base_dir, "rental"), f"{work}/state", f"{work}/progress")
     return feeds.current_rental_table(spark, f"{work}/state")
 
 
@@ -32,8 +37,7 @@ def rental_stream_open_by_store(spark: SparkSession, base_dir: str, work_dir: st
                                 ) -> DataFrame:
     """Stream the rental feed into per-rental state, then count open and returned per store."""
     work = work_dir or _workdir(spark, "rental_stream_open_by_store")
-    feeds.rental_state_stream(spark, base_dir, f"{work}/state",
-                              f"{work}/progress", file_glob="rental.parquet")
+    feeds.rental_state_stream(spark, _export(base_dir, "rental"), f"{work}/state", f"{work}/progress")
     current = feeds.current_rental_table(spark, f"{work}/state")
     return feeds.open_rentals_by_store(current, read_table(spark, base_dir, "inventory"))
 
@@ -42,6 +46,5 @@ def payment_stream_daily_revenue(spark: SparkSession, base_dir: str,
                                  work_dir: str | None = None) -> DataFrame:
     """Stream payments into per-day totals and return the daily revenue table."""
     work = work_dir or _workdir(spark, "payment_stream_daily_revenue")
-    feeds.payment_revenue_stream(spark, base_dir, f"{work}/state",
-                                 f"{work}/progress", file_glob="payment.parquet")
+    feeds.payment_revenue_stream(spark, _export(base_dir, "payment"), f"{work}/state", f"{work}/progress")
     return feeds.daily_revenue_table(spark, f"{work}/state")

@@ -100,13 +100,13 @@ def threshold_shares(df: DataFrame, col: str, value, below: str = "below_pct",
     kept = df.where(F.col(col).isNotNull())
     n = F.count(F.lit(1))
     return kept.agg(
-        (F.count_if(F.col(col) < value) * 100.0 / n).alias(below),
-        (F.count_if(F.col(col) > value) * 100.0 / n).alias(above),
+        F.try_divide(F.count_if(F.col(col) < value) * 100.0, n).alias(below),
+        F.try_divide(F.count_if(F.col(col) > value) * 100.0, n).alias(above),
         n.alias(count_name))
 
 
 _MOMENT_SCHEMA = ("p int, n double, sx double, sy double, sxx double, syy double, "
-                  "sxy double")
+                  "sxy double, lx double, hx double, ly double, hy double")
 
 
 def _pair_moments(pairs_idx: list[tuple[int, int]], names: list[str]):
@@ -117,6 +117,7 @@ def _pair_moments(pairs_idx: list[tuple[int, int]], names: list[str]):
     def run(batches):
         k = len(names)
         acc = {key: np.zeros((k, k)) for key in ("n", "sx", "sxx", "sxy")}
+        low, high = np.full((k, k), np.inf), np.full((k, k), -np.inf)
         for pdf in batches:
             x = pdf[names].to_numpy(dtype="float64", na_value=np.nan)
             m = (~np.isnan(x)).astype("float64")
@@ -125,11 +126,17 @@ def _pair_moments(pairs_idx: list[tuple[int, int]], names: list[str]):
             acc["sx"] += x0.T @ m
             acc["sxx"] += (x0 * x0).T @ m
             acc["sxy"] += x0.T @ x0
+            for b in range(k):  # extremes of every column over the rows that have column b
+                rows = x[m[:, b] > 0]
+                low[:, b] = np.fmin(low[:, b], np.fmin.reduce(rows, axis=0, initial=np.inf))
+                high[:, b] = np.fmax(high[:, b], np.fmax.reduce(rows, axis=0, initial=-np.inf))
         yield pd.DataFrame({
             "p": np.arange(len(pairs_idx), dtype="int32"),
             "n": acc["n"][a_idx, b_idx], "sx": acc["sx"][a_idx, b_idx],
             "sy": acc["sx"][b_idx, a_idx], "sxx": acc["sxx"][a_idx, b_idx],
-            "syy": acc["sxx"][b_idx, a_idx], "sxy": acc["sxy"][a_idx, b_idx]})
+            "syy": acc["sxx"][b_idx, a_idx], "sxy": acc["sxy"][a_idx, b_idx],
+            "lx": low[a_idx, b_idx], "hx": high[a_idx, b_idx],
+            "ly": low[b_idx, a_idx], "hy": high[b_idx, a_idx]})
     return run
 
 
@@ -154,14 +161,17 @@ def correlation_pairs(df: DataFrame, cols: Sequence[str], pairs: Sequence[tuple[
     ensure_importable(df.sparkSession)
     partial = centred.mapInPandas(_pair_moments(pairs_idx, names), _MOMENT_SCHEMA)
     sums = partial.groupBy("p").agg(*[F.sum(c).alias(c) for c in
-                                      ("n", "sx", "sy", "sxx", "syy", "sxy")])
+                                      ("n", "sx", "sy", "sxx", "syy", "sxy")],
+                                    *[F.min(c).alias(c) for c in ("lx", "ly")],
+                                    *[F.max(c).alias(c) for c in ("hx", "hy")])
     n = F.col("n")
     cxy = F.col("sxy") - F.col("sx") * F.col("sy") / n
     cxx = F.col("sxx") - F.col("sx") * F.col("sx") / n
     cyy = F.col("syy") - F.col("sy") * F.col("sy") / n
     # Clamp inside the when: greatest() skips NULLs, so clamping a NULL r
     # would turn it into -1.
-    r = F.when((n >= 2) & (cxx > 0) & (cyy > 0),
+    varies = (F.col("lx") < F.col("hx")) & (F.col("ly") < F.col("hy"))
+    r = F.when((n >= 2) & varies & (cxx > 0) & (cyy > 0),
                F.least(F.greatest(cxy / F.sqrt(cxx * cyy), F.lit(-1.0)), F.lit(1.0)))
     labels = F.array(*[F.struct(F.lit(a).alias("left_column"), F.lit(b).alias("right_column"))
                        for a, b in pairs])

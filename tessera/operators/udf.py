@@ -1,10 +1,9 @@
 """Extension points for user functions, on the Arrow-batched paths.
 
 ``apply_rows`` runs a pandas function over column batches (a Pandas UDF);
-``apply_groups`` runs a pandas function per group (``applyInPandas``).  For
-groups that may be very large, ``apply_groups`` can split each hot group
-into salted parts and combine the partial results with a second function,
-so no single task has to hold a whole hot group.
+``apply_groups`` runs a pandas function per group (``applyInPandas``), or, given
+a second function that merges partial results, on bounded chunks of each group,
+so no task has to hold a whole group.
 """
 
 from __future__ import annotations
@@ -39,30 +38,26 @@ def apply_groups(df: DataFrame, keys: Sequence[str],
                  fn: Callable[[pd.DataFrame], pd.DataFrame], schema: T.StructType | str,
                  combine: Callable[[pd.DataFrame], pd.DataFrame] | None = None,
                  combine_schema: T.StructType | str | None = None,
-                 salt_buckets: int = 16, hot_share: float = 1 / 64) -> DataFrame:
+                 chunk_rows: int = 10_000) -> DataFrame:
     """Map each group of rows with ``fn`` (pandas DataFrame in, DataFrame out).
 
     Without ``combine`` each group goes whole to one task, so it must fit in
-    memory.  With ``combine``, a group holding more than ``hot_share`` of all
-    rows is split by a row hash into ``salt_buckets`` parts; ``fn`` produces a
-    partial result per part (or per whole cold group) and ``combine`` merges
-    the partials of each group.  ``fn``'s output must then carry the key
-    columns.  At most ``1 / hot_share`` groups can be hot, which bounds the
-    broadcast list of hot keys.
+    memory.  With ``combine``, ``fn`` never sees a whole group: it gets the
+    group's rows within each chunk of at most ``chunk_rows`` rows, where they
+    lie, and ``combine`` merges these partial results per group.  ``fn``'s
+    output must then carry the key columns.
     """
     ensure_importable(df.sparkSession)
     keys = list(keys)
     if combine is None:
         return df.groupBy(*keys).applyInPandas(fn, schema=schema)
-    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    total = df.agg(F.count(F.lit(1)).alias("_total"))
-    hot = (sizes.crossJoin(F.broadcast(total)).where(F.col("_n") > F.col("_total") * hot_share)
-           .select(*[F.col(k).alias(f"_hot_{k}") for k in keys], F.lit(True).alias("_hot")))
-    cond = [df[k].eqNullSafe(F.col(f"_hot_{k}")) for k in keys]
-    tagged = df.join(F.broadcast(hot), cond, "left")
-    row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
-    salted = tagged.select(*df.columns, F.when(F.col("_hot"), F.pmod(row_hash, F.lit(salt_buckets)))
-                           .otherwise(F.lit(0)).alias("_salt"))
-    inner = salted.groupBy(*keys, "_salt").applyInPandas(
-        lambda pdf: fn(pdf.drop(columns=["_salt"])), schema=schema)
-    return inner.groupBy(*keys).applyInPandas(combine, schema=combine_schema or schema)
+
+    def partial(batches):
+        for batch in batches:
+            for start in range(0, len(batch), chunk_rows):
+                chunk = batch.iloc[start:start + chunk_rows]
+                for _, rows in chunk.groupby(keys, dropna=False, sort=False):
+                    yield fn(rows.reset_index(drop=True))
+
+    return df.mapInPandas(partial, schema=schema).groupBy(*keys).applyInPandas(
+        combine, schema=combine_schema or schema)

@@ -46,15 +46,13 @@ SUPPORT_COLUMNS = ["OnlineSecurity", "OnlineBackup", "DeviceProtection", "TechSu
 def accounts(subscribers: DataFrame) -> DataFrame:
     """One row per customerID: greatest tenure, then greatest TotalCharges text.
 
-    A partial ``max`` over a struct led by the two tie-breakers (the rest of
-    the row decides remaining ties, so the choice is deterministic).
+    Every column is its own ``max_by`` over the same order, so the scan reads
+    only the columns that a query goes on to use.
     """
-    cols = subscribers.columns
-    rest = [c for c in cols if c not in ("customerID", "tenure", "TotalCharges")]
-    packed = F.max(F.struct("tenure", "TotalCharges", *rest)).alias("_a")
-    out = subscribers.groupBy("customerID").agg(packed)
-    return out.select("customerID", *[F.col(f"_a.{c}").alias(c) for c in cols
-                                      if c != "customerID"]).select(*cols)
+    order = F.struct("tenure", "TotalCharges")
+    return subscribers.groupBy("customerID").agg(
+        *[F.max_by(c, order).alias(c) for c in subscribers.columns if c != "customerID"]
+    ).select(*subscribers.columns)
 
 
 def repaired_total(total_text, tenure, monthly):
@@ -207,9 +205,9 @@ def contract_charge_combine(pdf: pd.DataFrame) -> pd.DataFrame:
                                                                  if n > 1 else float("nan")]})
 
 
-def apply_groups_to_accounts(acc: DataFrame, salt_buckets: int = 16) -> DataFrame:
-    """Per-contract monthly charge summary through user group functions, hot contracts split."""
+def apply_groups_to_accounts(acc: DataFrame, chunk_rows: int = 10_000) -> DataFrame:
+    """Per-contract monthly charge summary through user group functions over bounded chunks."""
     return apply_groups(acc.select("Contract", "MonthlyCharges", "customerID"), ["Contract"],
                         contract_charge_partial, CONTRACT_PARTIAL_SCHEMA,
                         combine=contract_charge_combine, combine_schema=CONTRACT_SUMMARY_SCHEMA,
-                        salt_buckets=salt_buckets)
+                        chunk_rows=chunk_rows)

@@ -369,8 +369,8 @@ def zip_price_combine(pdf: pd.DataFrame) -> pd.DataFrame:
                          "std_price": [max(var, 0.0) ** 0.5 if n > 1 else None]})
 
 
-def apply_groups_user_function(sales_df: DataFrame, salt_buckets: int = 16) -> DataFrame:
-    """Per-zipcode price summary through user group functions, salted for hot zipcodes."""
+def apply_groups_user_function(sales_df: DataFrame, chunk_rows: int = 10_000) -> DataFrame:
+    """Per-zipcode price summary through user group functions, merged from bounded chunks."""
     return apply_groups(sales_df.select("zipcode", "price", "id", "date"), ["zipcode"],
                         zip_price_partial, ZIP_PARTIAL_SCHEMA, combine=zip_price_combine,
-                        combine_schema=ZIP_SUMMARY_SCHEMA, salt_buckets=salt_buckets)
+                        combine_schema=ZIP_SUMMARY_SCHEMA, chunk_rows=chunk_rows)

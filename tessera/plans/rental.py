@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.functions.dates import duration_micros
+from tessera.functions.dates import duration_seconds
 from tessera.functions.numeric import int_div, rounded_ratio
 from tessera.functions.text import contains_ignore_case, join_name, whole_word
 from tessera.operators.joins import attach_row
@@ -90,9 +90,9 @@ def film_description_char_frequency(film: DataFrame) -> DataFrame:
 def customer_rental_duration(current: DataFrame) -> DataFrame:
     """Mean seconds from rental to return per customer, over returned rentals."""
     returned = current.where(F.col("return_date").isNotNull())
-    micros = duration_micros(F.col("rental_date"), F.col("return_date"))
+    seconds = duration_seconds(F.col("rental_date"), F.col("return_date"))
     return returned.groupBy("customer_id").agg(
-        (F.avg(micros) / 1_000_000.0).alias("avg_duration_seconds"),
+        (F.sum(seconds).cast("double") / F.count(seconds)).alias("avg_duration_seconds"),
         F.count(F.lit(1)).alias("returned_rentals"))
 
 
@@ -207,7 +207,7 @@ def customers_by_film_criteria(current: DataFrame, inventory: DataFrame, film: D
     films = (film.where(F.col("replacement_cost") > F.lit(min_cost)).select("film_id")
              .join(links.where(F.col("name").isin(list(categories))), "film_id", "left_semi"))
     copies = inventory.join(films, "film_id", "left_semi").select("inventory_id")
-    customers = current.join(copies, "inventory_id", "left_semi").select("customer_id")
+    customers = current.join(copies, "inventory_id", "left_semi").select("customer_id").distinct()
     return _renters_of(renter, customers)
 
 
@@ -218,7 +218,7 @@ def customers_without_category(renter: DataFrame, current: DataFrame, inventory:
     films = (film.select("film_id")
              .join(links.where(F.col("name") == category), "film_id", "left_semi"))
     copies = inventory.join(films, "film_id", "left_semi").select("inventory_id")
-    customers = current.join(copies, "inventory_id", "left_semi").select("customer_id")
+    customers = current.join(copies, "inventory_id", "left_semi").select("customer_id").distinct()
     return renter.join(customers, "customer_id", "left_anti").select(
         "customer_id", "first_name", "last_name")
 
@@ -230,7 +230,7 @@ def customers_of_actor(actor: DataFrame, film_actor: DataFrame, current: DataFra
     films = (film_actor.where(F.col("actor_id") == actor_id)
              .join(actor.select("actor_id"), "actor_id", "left_semi").select("film_id"))
     copies = inventory.join(films, "film_id", "left_semi").select("inventory_id")
-    customers = current.join(copies, "inventory_id", "left_semi").select("customer_id")
+    customers = current.join(copies, "inventory_id", "left_semi").select("customer_id").distinct()
     return _renters_of(renter, customers)
 
 
@@ -438,7 +438,7 @@ def _copy_rental_payment_rows(current: DataFrame, payments: DataFrame) -> DataFr
     """Per current rental: its duration and the number of rows it gives with its payments."""
     per_rental = payments_per_rental(payments)
     return (current.select("rental_id", "inventory_id",
-                           duration_micros(F.col("rental_date"), F.col("return_date"))
+                           duration_seconds(F.col("rental_date"), F.col("return_date"))
                            .alias("_dur"))
             .join(per_rental, "rental_id", "left"))
 
@@ -461,7 +461,7 @@ def store_duration_revenue(inventory: DataFrame, current: DataFrame, payments: D
                  .groupBy("store_id").agg(F.sum("_dsum").alias("_dsum"), F.sum("_dn").alias("_dn"),
                                           F.sum("_paid").alias("_paid")))
     return per_store.select(
-        "store_id", (F.col("_dsum").cast("double") / F.col("_dn") / 1_000_000.0)
+        "store_id", (F.col("_dsum").cast("double") / F.col("_dn"))
         .alias("avg_duration_seconds"), F.col("_paid").cast(MONEY).alias("total_revenue"))
 
 
@@ -471,7 +471,7 @@ def store_seasonal_activity(inventory: DataFrame, current: DataFrame, payments:
     seasonal = payments.where(F.month("payment_date").isin(list(months)))
     per_rental = payments_per_rental(seasonal)
     rows = (current.select("rental_id", "inventory_id",
-                           duration_micros(F.col("rental_date"), F.col("return_date"))
+                           duration_seconds(F.col("rental_date"), F.col("return_date"))
                            .alias("_dur"))
             .join(per_rental, "rental_id")
             .join(inventory.select("inventory_id", "store_id"), "inventory_id"))
@@ -481,7 +481,7 @@ def store_seasonal_activity(inventory: DataFrame, current: DataFrame, payments:
         F.sum(F.when(F.col("_dur").isNotNull(), w)).alias("_dn"),
         F.sum("paid").alias("_paid"))
     return per_store.select(
-        "store_id", (F.col("_dsum").cast("double") / F.col("_dn") / 1_000_000.0)
+        "store_id", (F.col("_dsum").cast("double") / F.col("_dn"))
         .alias("avg_duration_seconds"), F.col("_paid").cast(MONEY).alias("total_revenue"))
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.functions.dates import month_label
+from tessera.functions.dates import duration_seconds, month_label
 from tessera.functions.numeric import cents, percent_change, rounded_ratio
 from tessera.plans.rental_facts import current_rentals, unique_payments
 from tessera.sources.sinks import create_table_if_absent, ensure_database, write_table
@@ -223,7 +223,7 @@ def late_rental_rows(rental: DataFrame, late_days: int = 5) -> DataFrame:
     """
     rows = rental.select("rental_id", "rental_date", "return_date", "last_update").distinct()
     event = F.coalesce(F.col("return_date"), F.col("rental_date"))
-    lag = F.floor(F.timestamp_diff("SECOND", event, F.col("last_update")) / 86400).cast("long")
+    lag = F.floor(duration_seconds(event, F.col("last_update")) / 86400).cast("long")
     tagged = rows.select(month_label(event).alias("event_month"), lag.alias("_lag"))
     return tagged.groupBy("event_month").agg(
         F.count(F.lit(1)).alias("rows"),

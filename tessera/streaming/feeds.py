@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tessera.plans.rental_facts import RENTAL_COLUMNS
 from tessera.sources.schemas import SCHEMAS
-from tessera.streaming.state import BUCKET, read_state, upsert_latest
+from tessera.streaming.state import BUCKET, read_state, upsert_latest, write_version
 
 
 def read_stream(spark: SparkSession, path: str, table: str, file_glob: str | None = None,
@@ -24,18 +24,18 @@ def read_stream(spark: SparkSession, path: str, table: str, file_glob: str | Non
     return reader.parquet(path)
 
 
-def _run(query_builder, checkpoint_location: str, available_now: bool, timeout_s: float | None):
+def _run(query_builder, checkpoint_location: str, available_now: bool):
     writer = query_builder.option("checkpointLocation", checkpoint_location)
     writer = writer.trigger(availableNow=True) if available_now else writer
     q = writer.start()
     if available_now:
-        q.awaitTermination(timeout_s) if timeout_s else q.awaitTermination()
+        q.awaitTermination()
     return q
 
 
 def rental_state_stream(spark: SparkSession, source: str, state_path: str,
                         checkpoint_location: str, available_now: bool = True,
-                        ids_per_bucket: int = 1_000_000, timeout_s: float | None = None,
+                        ids_per_bucket: int = 1_000_000,
                         file_glob: str | None = None, max_files_per_trigger: int | None = None):
     """Upsert the rental change feed into a current-state table keyed by rental_id.
 
@@ -53,8 +53,7 @@ def rental_state_stream(spark: SparkSession, source: str, state_path: str,
         upsert_latest(batch, state_path, ["rental_id"], "last_update",
                       bucket_of=lambda: F.floor(F.col("rental_id") / ids_per_bucket))
 
-    return _run(stream.writeStream.foreachBatch(apply), checkpoint_location, available_now,
-                timeout_s)
+    return _run(stream.writeStream.foreachBatch(apply), checkpoint_location, available_now)
 
 
 def current_rental_table(spark: SparkSession, state_path: str) -> DataFrame:
@@ -79,15 +78,15 @@ def _payment_month() -> Column:
 
 def payment_revenue_stream(spark: SparkSession, source: str, state_path: str,
                            checkpoint_location: str, available_now: bool = True,
-                           timeout_s: float | None = None, file_glob: str | None = None,
+                           file_glob: str | None = None,
                            max_files_per_trigger: int | None = None):
     """Stream payments into a per-day revenue table kept under ``state_path``.
 
     Each micro-batch upserts its payments by payment_id into a payment table
     bucketed by payment month (repeated rows of one payment_id are identical
     copies, so they share a month and collapse to one row), then recomputes
-    the daily totals of just the months it touched and overwrites those
-    partitions of the daily table.  Both steps are idempotent, so a batch
+    the daily totals of just the months it touched and publishes those
+    months of the daily table.  Both steps are idempotent, so a batch
     replayed after a failure changes nothing; late payments of any age land
     in their own month and day.  No streaming state store is needed: the
     stream's checkpoint only records which files are done.
@@ -100,21 +99,19 @@ def payment_revenue_stream(spark: SparkSession, source: str, state_path: str,
                                 bucket_of=_payment_month)
         refresh_daily_revenue(spark, payments_path, daily_path, touched)
 
-    return _run(stream.writeStream.foreachBatch(apply), checkpoint_location, available_now,
-                timeout_s)
+    return _run(stream.writeStream.foreachBatch(apply), checkpoint_location, available_now)
 
 
 def refresh_daily_revenue(spark: SparkSession, payments_path: str, daily_path: str,
                           touched: DataFrame) -> None:
-    """Recompute the daily totals of the touched month buckets and overwrite them."""
+    """Recompute the daily totals of the touched month buckets and publish them."""
     pays = read_state(spark, payments_path, keep_bucket=True).join(touched, BUCKET, "left_semi")
     daily = pays.groupBy(BUCKET, F.to_date("payment_date").alias("payment_date")).agg(
         F.count(F.lit(1)).alias("payments"),
         F.sum("amount").cast("decimal(18,2)").alias("revenue"),
         F.count_distinct("customer_id").alias("payers"))
     # One row per day: a month bucket is at most 31 rows, written by one task.
-    (daily.repartition(BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(daily_path))
+    write_version(daily.repartition(BUCKET), daily_path)
 
 
 def daily_revenue_table(spark: SparkSession, state_path: str) -> DataFrame:

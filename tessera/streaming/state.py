@@ -1,11 +1,13 @@
 """A latest-version table kept up to date batch by batch (upsert by key).
 
-The table is Parquet, partitioned by a bucket of the key.  Applying a batch
-rewrites only the buckets the batch touches: it reads their current rows,
-keeps the greatest version per key among old and new rows, cuts the lineage
-with a reliable checkpoint, and overwrites exactly those partitions.
-Keeping the greatest version is commutative and idempotent, so batch order,
-batch splits and repeated batches all give the same table.
+The table is Parquet, cut into buckets by key.  Applying a batch reads the
+current rows of the buckets it touches, keeps the greatest version per key
+among old and new rows, and writes those buckets to a new version folder.
+The folder counts only once Spark has marked it complete, and readers take
+each bucket from its newest complete version.  So a write that is stopped at
+any point changes nothing, and the replayed batch starts over.  Keeping the
+greatest version is commutative and idempotent, so batch order, batch splits
+and repeated batches all give the same table.
 
 The bucket is a hash of the key by default.  For feeds whose changes
 concern recent keys (increasing ids, recent days), a range bucket such as
@@ -21,16 +23,31 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.dedup import latest_by_key
-from tessera.session import checkpoint_dir
 
 BUCKET = "_bucket"
+VERSION = "_version"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+def _versions(spark: SparkSession, path: str) -> dict[int, bool]:
+    """The version numbers under ``path`` and whether each was written completely."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(folder):
+        return {}
+    found = {}
+    for status in fs.listStatus(folder):
+        name, _, number = status.getPath().getName().partition("=")
+        if name == VERSION:
+            done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+            found[int(number)] = fs.exists(done)
+    return found
+
+
+def write_version(df: DataFrame, path: str) -> str:
+    """Write whole buckets (rows with a bucket column) as the newest version; returns its folder."""
+    folder = f"{path}/{VERSION}={max(_versions(df.sparkSession, path), default=0) + 1}"
+    df.write.partitionBy(BUCKET).parquet(folder)
+    return folder
 
 
 def with_bucket(df: DataFrame, keys: Sequence[str], buckets: int,
@@ -48,35 +65,35 @@ def upsert_latest(batch: DataFrame, state_path: str, keys: Sequence[str], order_
 
     ``bucket_of`` must give every version of a key the same bucket (a
     function of the key columns, or of columns that never change for a key).
-    Returns the buckets the batch rewrote, one row each, read from the
-    checkpointed snapshot so they stay fixed after the write.
+    Returns the buckets the batch rewrote, one row each.
     """
     spark = batch.sparkSession
-    checkpoint_dir(spark)
     keys = list(keys)
     cols = [c for c in batch.columns if c != BUCKET]
     fresh = with_bucket(latest_by_key(batch.select(*cols), keys, order_col, cols), keys, buckets,
                         bucket_of)
-    if _exists(spark, state_path):
+    if batch.isEmpty():
+        return fresh.select(BUCKET)
+    if any(_versions(spark, state_path).values()):
+        # The touched buckets are partition values, so the scan of the old
+        # rows is pruned to those folders.
         touched = fresh.select(BUCKET).distinct()
-        # The touched buckets are partition values: the semi join prunes the
-        # state scan to those partitions, and its right side is one row per
-        # touched bucket (left to adaptive execution to broadcast).
-        old = spark.read.parquet(state_path).join(touched, BUCKET, "left_semi")
+        old = read_state(spark, state_path, keep_bucket=True).join(touched, BUCKET, "left_semi")
         merged = latest_by_key(old.select(*cols).unionByName(fresh.select(*cols)), keys,
                                order_col, cols)
         fresh = with_bucket(merged, keys, buckets, bucket_of)
     # Range partitioning on (bucket, key) lets each task write one or two
     # buckets (a large bucket spans several tasks), so a batch writes about
     # one file per task instead of one per task and bucket.
-    snapshot = fresh.select(*cols, BUCKET).repartitionByRange(
-        F.col(BUCKET), *[F.col(k) for k in keys]).checkpoint(eager=True)
-    (snapshot.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(state_path))
-    return snapshot.select(BUCKET).distinct()
+    folder = write_version(fresh.select(*cols, BUCKET).repartitionByRange(
+        F.col(BUCKET), *[F.col(k) for k in keys]), state_path)
+    return spark.read.parquet(folder).select(F.col(BUCKET).cast("long")).distinct()
 
 
 def read_state(spark: SparkSession, state_path: str, keep_bucket: bool = False) -> DataFrame:
     """The table at ``state_path``; the bucket column is dropped unless asked for."""
-    df = spark.read.parquet(state_path)
-    return df if keep_bucket else df.drop(BUCKET)
+    folders = [f"{state_path}/{VERSION}={n}" for n, done in sorted(_versions(spark, state_path).items()) if done]
+    rows = spark.read.option("basePath", state_path).parquet(*folders)
+    newest = rows.groupBy(BUCKET).agg(F.max(VERSION).alias(VERSION))
+    current = rows.join(newest, [BUCKET, VERSION], "left_semi").drop(VERSION)
+    return current if keep_bucket else current.drop(BUCKET)

@@ -121,28 +121,66 @@ def test_great_circle_distance_matches_python_formula(spark):
         assert math.isclose(km, 6371 * math.acos(max(-1.0, min(1.0, arg))), abs_tol=1e-9)
 
 
-def test_apply_groups_splits_a_hot_group_and_combines_exactly(spark):
+def test_apply_groups_gives_equal_results_for_any_chunk_size(spark):
     import pandas as pd
 
     from tessera.operators.udf import apply_groups
 
-    rows = [("hot" if i % 5 else f"g{i % 7}", float(i)) for i in range(2000)] + [(None, 1.5)]
+    rows = [("hot" if i % 10 else f"g{i % 7}", float(i)) for i in range(2000)] + [(None, 1.5)]
     df = spark.createDataFrame(rows, "k string, v double")
-
-    def partial(pdf):
-        return pd.DataFrame({"k": [pdf["k"].iloc[0]], "n": [len(pdf)], "s": [pdf["v"].sum()]})
+    seen = spark.sparkContext.accumulator(0)
 
     def merge(pdf):
         return pd.DataFrame({"k": [pdf["k"].iloc[0]], "n": [pdf["n"].sum()], "s": [pdf["s"].sum()]})
 
-    out = apply_groups(df, ["k"], partial, "k string, n long, s double", combine=merge,
-                       salt_buckets=8)
-    got = {r.k: (r.n, r.s) for r in out.collect()}
     want = {}
     for k, v in rows:
-        n, s = want.get(k, (0, 0.0))
-        want[k] = (n + 1, s + v)
-    assert got == want
+        n, total = want.get(k, (0, 0.0))
+        want[k] = (n + 1, total + v)
+    for chunk_rows in (7, 100, 10_000):
+        def partial(pdf, most=chunk_rows):
+            if len(pdf) > most:
+                seen.add(1)
+            return pd.DataFrame({"k": [pdf["k"].iloc[0]], "n": [len(pdf)], "s": [pdf["v"].sum()]})
+
+        out = apply_groups(df, ["k"], partial, "k string, n long, s double", combine=merge, chunk_rows=chunk_rows)
+        assert {r.k: (r.n, r.s) for r in out.collect()} == want
+    assert seen.value == 0
+
+
+def test_duration_is_wall_clock_time_in_any_session_zone_and_its_sum_cannot_overflow(spark):
+    from pyspark.sql import functions as F
+
+    from tessera.functions.dates import duration_seconds
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        span = spark.sql("SELECT TIMESTAMP_NTZ'2022-03-13 02:30:00' a, TIMESTAMP_NTZ'2022-03-13 05:00:00' b")
+        assert float(span.select(duration_seconds(F.col("a"), F.col("b"))).first()[0]) == 9000.0
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    long = spark.sql("SELECT TIMESTAMP_NTZ'0001-01-01 00:00:00' a, TIMESTAMP_NTZ'9999-01-01 00:00:00' b FROM range(100)")
+    total = long.agg(F.sum(duration_seconds(F.col("a"), F.col("b")))).first()[0]
+    assert total * 1_000_000 > 2**63
+
+
+def test_compact_day_accepts_midnight_only(spark):
+    from pyspark.sql import functions as F
+
+    from tessera.functions.dates import parse_compact_day
+
+    rows = spark.createDataFrame([("20220101T000000",), ("20220101T123456",), ("20221301T000000",), (None,)], "d string")
+    assert [str(r[0]) for r in rows.select(parse_compact_day(F.col("d"))).collect()] == ["2022-01-01", "None", "None", "None"]
+
+
+def test_correlation_is_null_for_a_column_constant_over_the_complete_pairs(spark):
+    from tessera.operators.stats import correlation_pairs, threshold_shares
+
+    rows = [(0.1, 1.0), (0.1, 2.0), (0.1, 4.0), (7.3, None)]
+    df = spark.createDataFrame(rows, "a double, b double")
+    assert correlation_pairs(df, ["a", "b"], [("a", "b")]).collect()[0].r is None
+    assert threshold_shares(df.where("false"), "a", 3).collect()[0].asDict() == {"below_pct": None, "above_pct": None, "rows": 0}
 
 
 def test_exclude_not_in_follows_sql_null_rules(spark):

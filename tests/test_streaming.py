@@ -133,3 +133,24 @@ def test_payment_stream_counts_each_payment_once_across_restarts(spark):
     _drop_files(source, "payment", PAYMENTS[2:], PAYMENT_ARROW, start=2)
     assert run() == {dt.date(2024, 1, 1): (3, Decimal("4.98"), 2),
                      dt.date(2024, 1, 2): (1, Decimal("4.99"), 1)}
+
+
+def test_a_write_that_was_stopped_changes_nothing(spark):
+    """Leaves a version folder without its completion mark, as a killed job would, first and later."""
+    state = tempfile.mkdtemp(prefix="state-", dir="/tmp") + "/t"
+    schema = SCHEMAS["rental"]
+    os.makedirs(f"{state}/_version=1/_bucket=0")
+    for number, batch in enumerate(FEED):
+        upsert_latest(spark.createDataFrame(batch, schema), state, ["rental_id"], "last_update", buckets=4)
+        os.makedirs(f"{state}/_version={2 * number + 3}/_bucket=0")
+    assert _rows(read_state(spark, state).select(*schema.names)) == _expected(FEED)
+
+
+def test_stream_reads_a_folder_export_and_resumes_with_new_part_files(spark):
+    from tessera.jobs import streams
+
+    base = tempfile.mkdtemp(prefix="export-", dir="/tmp")
+    _drop_files(f"{base}/rental.parquet", "part", FEED[:1], RENTAL_ARROW)
+    assert _rows(streams.rental_current_state(spark, base, f"{base}/work")) == _expected(FEED[:1])
+    _drop_files(f"{base}/rental.parquet", "part", FEED[1:], RENTAL_ARROW, start=1)
+    assert _rows(streams.rental_current_state(spark, base, f"{base}/work")) == _expected(FEED)
