@@ -189,3 +189,13 @@ def apply_groups_user_function(spark: SparkSession, base_dir: str, table: str =
         return churn_plan.apply_groups_to_accounts(churn_plan.accounts(
             read_table(spark, base_dir, "subscribers")))
     return plan.apply_groups_user_function(_sales(spark, base_dir))
+
+
+def price_beyond_distance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean price and sales more than 34 km from the cheapest house, against those within."""
+    return plan.price_beyond_distance(_sales(spark, base_dir))
+
+
+def houses_blank_and_refill(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sales with implausible room counts blanked and every gap filled with the usual value."""
+    return plan.houses_blank_and_refill(_sales(spark, base_dir))

@@ -5,8 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.plans import rental as plan
-from tessera.plans.rental_facts import current_rentals, film_categories, unique_payments
+from tessera.plans.rental_facts import (RENTAL_COLUMNS, current_rentals, film_categories,
+                                        unique_payments)
 from tessera.sources.readers import TableSet
+from tessera.sources.sinks import create_table_if_absent, ensure_database, save_table, write_table
+
+DATABASE = "rental_reports"
 
 
 def _t(spark: SparkSession, base_dir: str) -> TableSet:
@@ -47,6 +51,12 @@ def renter_name_search(spark: SparkSession, base_dir: str, prefix: str = "M") ->
     return plan.renter_name_search(_t(spark, base_dir).renter, prefix)
 
 
+def renter_name_letter_search(spark: SparkSession, base_dir: str, prefix: str = "M",
+                              letter: str = "a") -> DataFrame:
+    """Customers by last-name prefix whose first name has a letter in second position."""
+    return plan.renter_name_letter_search(_t(spark, base_dir).renter, prefix, letter)
+
+
 def rental_key_uniqueness(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rental ids seen on more than one feed row, telling exact repeats from versions."""
     return plan.rental_key_uniqueness(_t(spark, base_dir).rental)
@@ -264,3 +274,29 @@ def payments_without_rental(spark: SparkSession, base_dir: str) -> DataFrame:
     """Payments whose rental id is null or matches no rental."""
     t = _t(spark, base_dir)
     return plan.payments_without_rental(unique_payments(t.payment), t.rental)
+
+
+def current_rental_snapshot(spark: SparkSession, base_dir: str, database: str = DATABASE
+                            ) -> DataFrame:
+    """Merge the rental feed once into a stored table of current rentals and return that table.
+
+    The functions in :mod:`tessera.plans` that take ``current`` accept the
+    stored table, so many analyses can share one merge of the feed.
+    """
+    ensure_database(spark, database)
+    current = current_rentals(_t(spark, base_dir).rental).select(*RENTAL_COLUMNS)
+    save_table(current, f"{database}.current_rentals")
+    return spark.table(f"{database}.current_rentals")
+
+
+def store_monthly_report(spark: SparkSession, base_dir: str, database: str = DATABASE
+                         ) -> DataFrame:
+    """Write the monthly report per store, overwriting an earlier run, and return it."""
+    t = _t(spark, base_dir)
+    report = plan.store_monthly_report(t.store, t.inventory, current_rentals(t.rental), t.film,
+                                       unique_payments(t.payment))
+    table = f"{database}.store_monthly_report"
+    ensure_database(spark, database)
+    create_table_if_absent(spark, table, report.schema)
+    write_table(report, table)
+    return spark.table(table)

@@ -19,7 +19,7 @@ from tessera.functions.dates import month_label, parse_compact_day
 from tessera.functions.geo import great_circle_km
 from tessera.operators.dedup import first_by_key, one_per_key
 from tessera.operators.joins import attach_row
-from tessera.operators.profile import impute_mode, missing_counts, profile_table
+from tessera.operators.profile import impute_mode, missing_counts, null_where, profile_table
 from tessera.operators.ranking import argmax_per_group, ordered_position, split_halves
 from tessera.operators.reshape import unpivot
 from tessera.operators.stats import (approx_quantiles, correlation_matrix, correlation_with,
@@ -374,3 +374,19 @@ def apply_groups_user_function(sales_df: DataFrame, chunk_rows: int = 10_000) ->
     return apply_groups(sales_df.select("zipcode", "price", "id", "date"), ["zipcode"],
                         zip_price_partial, ZIP_PARTIAL_SCHEMA, combine=zip_price_combine,
                         combine_schema=ZIP_SUMMARY_SCHEMA, chunk_rows=chunk_rows)
+
+
+def price_beyond_distance(sales_df: DataFrame, km: float = 34) -> DataFrame:
+    """Mean price and sales strictly farther than ``km`` from the cheapest sale, and within."""
+    far = with_anchor_distance(sales_df, dearest=False)
+    return far.groupBy((F.col("distance_km") > km).cast("int").alias(f"over_{km:g}_km")).agg(
+        F.avg("price").alias("mean_price"), F.count(F.lit(1)).alias("sales"))
+
+
+def houses_blank_and_refill(sales_df: DataFrame, most_bedrooms: int = 4, most_bathrooms: float = 2
+                            ) -> DataFrame:
+    """Blank room counts above a limit, then fill all gaps with the smallest mode of the rest."""
+    kept = sales_df.select("id", "date", "price", "bedrooms", "bathrooms", "sqft_living", "sqft_lot")
+    blanked = null_where(kept, "bedrooms", F.col("bedrooms") > most_bedrooms)
+    blanked = null_where(blanked, "bathrooms", F.col("bathrooms") > most_bathrooms)
+    return impute_mode(blanked, ["bedrooms", "bathrooms"])

@@ -75,6 +75,15 @@ def renter_name_search(renter: DataFrame, prefix: str = "M") -> DataFrame:
                     F.upper("last_name").alias("last_name_upper")))
 
 
+def renter_name_letter_search(renter: DataFrame, prefix: str = "M", letter: str = "a",
+                              position: int = 2) -> DataFrame:
+    """Customers by last-name prefix and by the letter (in any case) at a first-name position."""
+    at = F.substring("first_name", position, 1)
+    return (renter.where(F.col("last_name").startswith(prefix)
+                         & at.isin(letter.lower(), letter.upper()))
+            .select("customer_id", "first_name", "last_name"))
+
+
 def rental_key_uniqueness(rental: DataFrame) -> DataFrame:
     """Rental ids on more than one feed row, telling pure repeats from versions."""
     return key_uniqueness(rental, "rental_id")
@@ -517,3 +526,34 @@ def payments_without_rental(payments: DataFrame, rental: DataFrame) -> DataFrame
     known = rental.select("rental_id").distinct()
     return payments.join(known, "rental_id", "left_anti").select(
         "payment_id", "customer_id", "rental_id")
+
+
+def store_monthly_report(store: DataFrame, inventory: DataFrame, current: DataFrame,
+                         film: DataFrame, payments: DataFrame) -> DataFrame:
+    """Rentals, customers, revenue and open copies per store and month, named by city and manager.
+
+    Rentals count in the month they began, payments in the month they were
+    made, both for the store of the rented copy.  Customers are reduced to one
+    row per store, month and customer before they are counted.
+    """
+    located = current.join(inventory.select("inventory_id", "film_id", "store_id"), "inventory_id")
+    open_ = F.col("return_date").isNull()
+    per_customer = (
+        located.join(film.select("film_id", "rental_rate", "replacement_cost"), "film_id", "left")
+        .groupBy("store_id", F.date_format("rental_date", "yyyy-MM").alias("month"), "customer_id")
+        .agg(F.count(F.lit(1)).alias("rentals"), F.sum("rental_rate").alias("list_revenue"),
+             F.count_if(open_).alias("open_rentals"),
+             F.sum(F.when(open_, F.col("replacement_cost"))).alias("open_cost")))
+    rented = per_customer.groupBy("store_id", "month").agg(
+        F.count("customer_id").alias("customers_served"),
+        *[F.sum(c).alias(c) for c in ("rentals", "list_revenue", "open_rentals", "open_cost")])
+    paid = (payments.join(located.select("rental_id", "store_id"), "rental_id")
+            .groupBy("store_id", F.date_format("payment_date", "yyyy-MM").alias("month"))
+            .agg(F.count(F.lit(1)).alias("payments"), F.sum("amount").alias("payment_revenue")))
+    both = rented.join(paid, ["store_id", "month"], "full").join(
+        store.select("store_id", "city", "manager"), "store_id", "left")
+    kinds = {"rentals": T.LongType(), "customers_served": T.LongType(), "list_revenue": MONEY,
+             "open_rentals": T.LongType(), "open_cost": MONEY, "payments": T.LongType(),
+             "payment_revenue": MONEY}
+    return both.where(F.col("month").isNotNull()).select("store_id", "city", "manager", "month", *[
+        F.coalesce(F.col(c), F.lit(0)).cast(kind).alias(c) for c, kind in kinds.items()])

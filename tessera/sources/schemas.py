@@ -30,6 +30,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "film_actor": _struct(("actor_id", _L), ("film_id", _L), ("last_update", _TS)),
     "inventory": _struct(("inventory_id", _L), ("film_id", _L), ("store_id", _L),
                          ("last_update", _TS)),
+    "store": _struct(("store_id", _L), ("city", _S), ("manager", _S), ("last_update", _TS)),
     "renter": _struct(
         ("customer_id", _L), ("store_id", _L), ("first_name", _S), ("last_name", _S),
         ("email", _S), ("address_id", _L), ("activebool", T.BooleanType()),

@@ -10,7 +10,8 @@ from pathlib import Path
 import duckdb
 
 TABLES = ["actor", "address", "category", "customer", "film", "film_actor", "film_category",
-          "houses", "inventory", "payment", "rental", "renter", "subscribers"]
+          "houses", "inventory", "payment", "rental", "renter", "store",
+          "subscribers"]
 
 
 def duckdb_rows(base_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
