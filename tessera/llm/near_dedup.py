@@ -137,6 +137,24 @@ def confirmed(edges: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return edges.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(run, "a long, b long")
 
 
+def apart(edges: DataFrame, groups: DataFrame) -> DataFrame:
+    """The edges whose ends are not in one group yet."""
+    side = [groups.select(F.col("node").alias(x), F.col("component").alias(f"of_{x}")) for x in "ab"]
+    joined = edges.join(side[0], "a", "left").join(side[1], "b", "left")
+    return joined.where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b")
+
+
+def through_hubs(edges: DataFrame, links: DataFrame) -> DataFrame:
+    """Edges with either end, or both, replaced by the neighbour of it that has most links."""
+    both = links.union(links.select("b", "a"))
+    degree = both.groupBy("b").agg(F.count("*").alias("n"))
+    hubs = both.join(degree, "b").groupBy("a").agg(F.max(F.struct("n", "b"))["b"].alias("hub"))
+    side = [hubs.select(F.col("a").alias(x), F.col("hub").alias(f"hub_{x}")) for x in "ab"]
+    ends = F.array(*[F.struct(F.col(x).alias("a"), F.col(y).alias("b")) for x, y in (("hub_a", "b"), ("a", "hub_b"), ("hub_a", "hub_b"))])
+    moved = edges.join(side[0], "a", "left").join(side[1], "b", "left").select(F.explode(ends).alias("edge")).select("edge.*")
+    return moved.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose sets of ``words``-word shingles overlap by at least ``percent``.
 
@@ -150,8 +168,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     Documents with equal sets are one node, so a text that fills a third of
     the corpus is compared once. In each bucket of a table, every node is a
     candidate for the smallest and the largest one, not for all. First each
-    node's smallest candidate is confirmed, then only candidates between
-    groups that are still apart.
+    node is compared with its smallest candidate, then with the others that
+    are in another group still, and with the best-linked neighbour of each:
+    variants of one original may be too far from each other, but not from it.
+    This goes on until it links nothing more.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     signed = signatures(texts, words).checkpoint()
@@ -170,14 +190,17 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     ends = candidates.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     sets = packed_sets(texts, words).where("node is not null").join(ends, "node", "left_semi").distinct().checkpoint()
 
-    first = confirmed(candidates.groupBy("b").agg(F.min("a").alias("a")).select("a", "b"), sets, percent).checkpoint()
-    groups = connected_components(first)
-    side = [groups.select(F.col("node").alias(x), F.col("component").alias(f"of_{x}")) for x in "ab"]
-    apart = candidates.join(side[0], "a", "left").join(side[1], "b", "left").where(
-        F.coalesce("of_a", "a") != F.coalesce("of_b", "b")
-    )
-    links = first.union(confirmed(apart.select("a", "b"), sets, percent))
-    groups = connected_components(links)
+    compared = candidates.groupBy("b").agg(F.min("a").alias("a")).select("a", "b").checkpoint()
+    links = confirmed(compared, sets, percent).checkpoint()
+    while True:
+        groups = connected_components(links)
+        open_edges = apart(candidates, groups).checkpoint()
+        further = open_edges.union(apart(through_hubs(open_edges, links), groups)).distinct()
+        further = further.join(compared, ["a", "b"], "left_anti").checkpoint()
+        new = confirmed(further, sets, percent).checkpoint()
+        if new.isEmpty():
+            break
+        links, compared, candidates = links.union(new), compared.union(further), open_edges.union(further).distinct()
 
     roots = nodes.join(groups, "node", "left").select("digest", F.coalesce("component", "node").alias("root"))
     return signed.join(roots, "digest", "left").select(

@@ -121,6 +121,39 @@ def test_near_duplicates_are_linked_and_others_are_not(docs):
     assert near_dedup.near_duplicates(docs.where("false")).count() == 0
 
 
+def edited(text: str, seed: int, changes: int) -> str:
+    draw, own = random.Random(seed), text.split()
+    for at in draw.sample(range(len(own)), changes):
+        own[at] = f"x{draw.randrange(10**9)}"
+    return " ".join(own)
+
+
+def linked_groups(texts: dict[int, str]) -> dict[int, int]:
+    """The smallest id that links of 80 % shared word pairs lead to, by comparing all pairs."""
+    sets = {i: set(zip(t.split(), t.split()[1:])) for i, t in texts.items()}
+    group = {i: i for i in texts}
+    for a in sorted(sets):
+        for b in sorted(sets):
+            if a < b and group[a] != group[b] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                low, high = sorted((group[a], group[b]))
+                group = {i: low if g == high else g for i, g in group.items()}
+    return group
+
+
+def test_variants_are_linked_through_their_original(spark):
+    """Made-up variants that are near their original but not each other, and copies of copies."""
+    texts = {}
+    for family in range(3):
+        original = words(100 + family, 400)
+        texts |= {1000 * family + i: original if i == 40 else edited(original, i, 19) for i in range(80)}
+    draw = random.Random(3)
+    texts[5000] = words(200, 400)
+    for i in range(1, 120):
+        texts[5000 + i * 37 % 120] = edited(texts[5000 + draw.randrange(i) * 37 % 120], i, draw.randint(5, 21))
+    rows = near_dedup.near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), words=2).collect()
+    assert {r.doc_id: r.component_id for r in rows} == linked_groups(texts)
+
+
 def test_language_is_learned_from_labelled_texts_and_spans_are_found(spark):
     greek, latin = "αβγδεζ ηθικλ μνξ", words(1, 20)
     rows = [(i, greek, "el", "s", "x") for i in range(20)] + [(i, latin, "xx", "s", "x") for i in range(20, 40)]
