@@ -190,17 +190,19 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     ends = candidates.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     sets = packed_sets(texts, words).where("node is not null").join(ends, "node", "left_semi").distinct().checkpoint()
 
-    compared = candidates.groupBy("b").agg(F.min("a").alias("a")).select("a", "b").checkpoint()
+    nearest = F.min("a").alias("a")
+    last = compared = candidates.groupBy("b").agg(nearest).select("a", "b").checkpoint()
     links = confirmed(compared, sets, percent).checkpoint()
     while True:
         groups = connected_components(links)
-        open_edges = apart(candidates, groups).checkpoint()
-        further = open_edges.union(apart(through_hubs(open_edges, links), groups)).distinct()
+        # one failed comparison per node leads on, so a wave grows with the nodes and not with their pairs
+        missed = apart(last, groups).groupBy("b").agg(nearest).select("a", "b")
+        further = apart(candidates.union(through_hubs(missed, links)), groups).distinct()
         further = further.join(compared, ["a", "b"], "left_anti").checkpoint()
         new = confirmed(further, sets, percent).checkpoint()
         if new.isEmpty():
             break
-        links, compared, candidates = links.union(new), compared.union(further), open_edges.union(further).distinct()
+        links, compared, last = links.union(new), compared.union(further), further
 
     roots = nodes.join(groups, "node", "left").select("digest", F.coalesce("component", "node").alias("root"))
     return signed.join(roots, "digest", "left").select(
