@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -62,13 +63,18 @@ class Shingles:
             yield np.unique(mixed & np.uint64(2 ** (8 * SET_BYTES) - 1))
 
 
-def table_keys(shingles: np.ndarray) -> np.ndarray:
-    """One key per table: the hash of a tuple of either collection and of the table's number."""
+def least_hashes(shingles: np.ndarray) -> np.ndarray:
+    """The MinHash signature: the least value of each hash function."""
     factor, shift = hash_parameters()
     least = np.full(len(factor), 2**64 - 1, np.uint64)
     for block in range(0, len(shingles), 4096):
         x = shingles[block : block + 4096, None] * factor + shift
         least = np.minimum(least, (x ^ (x >> np.uint64(32))).min(0))
+    return least
+
+
+def table_keys(least: np.ndarray) -> np.ndarray:
+    """One key per table: the hash of a tuple of either collection and of the table's number."""
     tuples = least.reshape(2, TUPLES, HASHES)
     mixed = np.zeros((2, TUPLES), np.uint64)
     for k in range(HASHES):
@@ -80,23 +86,25 @@ def table_keys(shingles: np.ndarray) -> np.ndarray:
 
 
 def signatures(docs: DataFrame, words: int) -> DataFrame:
-    """doc_id, n_shingles, digest of the shingle set, and its table keys."""
+    """doc_id, n_shingles, digest of the shingle set, its table keys, and the last byte of each least hash."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingles = Shingles(words)
         for ids, texts in text_blocks(batches):
             sets = list(shingles.sets(texts))
+            least = [least_hashes(s) if len(s) else None for s in sets]
             yield pa.RecordBatch.from_arrays(
                 [
                     ids,
                     pa.array(map(len, sets), pa.int64()),
                     pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
-                    pa.array([table_keys(s) if len(s) else None for s in sets], pa.list_(pa.int64())),
+                    pa.array([None if m is None else table_keys(m) for m in least], pa.list_(pa.int64())),
+                    pa.array([None if m is None else m.astype(np.uint8).tobytes() for m in least], pa.binary()),
                 ],
-                ["doc_id", "n_shingles", "digest", "keys"],
+                ["doc_id", "n_shingles", "digest", "keys", "sketch"],
             )
 
-    return docs.mapInArrow(run, "doc_id long, n_shingles long, digest binary, keys array<long>")
+    return docs.mapInArrow(run, "doc_id long, n_shingles long, digest binary, keys array<long>, sketch binary")
 
 
 def packed_sets(docs: DataFrame, words: int) -> DataFrame:
@@ -137,22 +145,54 @@ def confirmed(edges: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return edges.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(run, "a long, b long")
 
 
-def apart(edges: DataFrame, groups: DataFrame) -> DataFrame:
-    """The edges whose ends are not in one group yet."""
+def bucket_members(keyed: DataFrame) -> DataFrame:
+    """key, node, sketch and centrality for every bucket of two nodes or more.
+
+    The centrality of a node is the size of all its buckets together: the text
+    that most others resemble shares most buckets with them.
+    """
+    size = F.count("*").over(Window.partitionBy("key"))
+    shared = keyed.select(F.col("doc_id").alias("node"), F.explode("keys").alias("key")).withColumn("size", size).where("size > 1").checkpoint()
+    central = shared.groupBy("node").agg(F.sum("size").alias("centrality"))
+    sketches = keyed.groupBy(F.col("doc_id").alias("node")).agg(F.max("sketch").alias("sketch"))
+    return shared.select("key", "node").join(central.join(sketches, "node"), "node").checkpoint()
+
+
+def with_leads(members: DataFrame) -> DataFrame:
+    """An edge from every member of a bucket to the most central one."""
+    leads = members.groupBy("key").agg(F.max(F.struct("centrality", "node"))["node"].alias("lead"))
+    return ordered_edges(members.join(leads, "key"), "lead")
+
+
+def with_neighbours(members: DataFrame, groups: DataFrame, wave: int) -> DataFrame:
+    """Edges between neighbours of different groups when each bucket is sorted by its sketches.
+
+    Sorting starts at another hash in each bucket and wave, so that similar
+    texts are neighbours in one of them.
+    """
+    start = F.pmod(F.col("key") + wave * 23, F.lit(2 * TUPLES * HASHES)).cast("int") + 1
+    turned = F.concat("sketch", "sketch").substr(start, F.lit(2 * TUPLES * HASHES))
+    grouped = members.join(groups, "node", "left").select("key", "node", turned.alias("turned"), F.coalesce("component", "node").alias("component"))
+    before = Window.partitionBy("key").orderBy("turned", "node")
+    pairs = grouped.select("node", "component", F.lag(F.struct("node", "component")).over(before).alias("before"))
+    return ordered_edges(pairs.where("component != before.component"), "before.node")
+
+
+def through_centres(edges: DataFrame, links: DataFrame, members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Edges between groups with either end replaced by the most central node it is linked to."""
+    both = links.union(links.select("b", "a"))
+    central = members.select(F.col("node").alias("b"), "centrality").distinct()
+    centres = both.join(central, "b").groupBy("a").agg(F.max(F.struct("centrality", "b"))["b"].alias("centre"))
+    ends = edges.union(edges.select("b", "a"))
+    moved = ordered_edges(ends.join(centres, "a").select(F.col("b").alias("node"), "centre"), "centre")
     side = [groups.select(F.col("node").alias(x), F.col("component").alias(f"of_{x}")) for x in "ab"]
-    joined = edges.join(side[0], "a", "left").join(side[1], "b", "left")
+    joined = moved.join(side[0], "a", "left").join(side[1], "b", "left")
     return joined.where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b")
 
 
-def through_hubs(edges: DataFrame, links: DataFrame) -> DataFrame:
-    """Edges with either end, or both, replaced by the neighbour of it that has most links."""
-    both = links.union(links.select("b", "a"))
-    degree = both.groupBy("b").agg(F.count("*").alias("n"))
-    hubs = both.join(degree, "b").groupBy("a").agg(F.max(F.struct("n", "b"))["b"].alias("hub"))
-    side = [hubs.select(F.col("a").alias(x), F.col("hub").alias(f"hub_{x}")) for x in "ab"]
-    ends = F.array(*[F.struct(F.col(x).alias("a"), F.col(y).alias("b")) for x, y in (("hub_a", "b"), ("a", "hub_b"), ("hub_a", "hub_b"))])
-    moved = edges.join(side[0], "a", "left").join(side[1], "b", "left").select(F.explode(ends).alias("edge")).select("edge.*")
-    return moved.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+def ordered_edges(pairs: DataFrame, other: str) -> DataFrame:
+    """Distinct edges (a, b) with a < b between ``node`` and ``other``."""
+    return pairs.select(F.least("node", other).alias("a"), F.greatest("node", other).alias("b")).where("a != b").distinct()
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -166,12 +206,16 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     group of an equal set and is not kept.
 
     Documents with equal sets are one node, so a text that fills a third of
-    the corpus is compared once. In each bucket of a table, every node is a
-    candidate for the smallest and the largest one, not for all. First each
-    node is compared with its smallest candidate, then with the others that
-    are in another group still, and with the best-linked neighbour of each:
-    variants of one original may be too far from each other, but not from it.
-    This goes on until it links nothing more.
+    the corpus is compared once. In each bucket of a table, every node is
+    compared with the most central one, not with all. Then each bucket is
+    sorted by its sketches and neighbours that are in different groups still
+    are compared, in waves with other orders, until one links nothing more.
+    Each wave also compares a node with the most central neighbour of those it
+    was compared with: variants of one original may be too far from each
+    other, but not from it.
+    The comparisons grow with the rows of the buckets, not with their pairs;
+    a node whose only link is one among very many that nearly reach
+    ``percent`` may stay alone.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     signed = signatures(texts, words).checkpoint()
@@ -179,28 +223,21 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         signed.where("n_shingles > 0 and doc_id is not null").groupBy("digest").agg(F.min("doc_id").alias("node"))
     )
     keyed = signed.join(nodes.select(F.col("node").alias("doc_id"), "digest"), ["doc_id", "digest"], "left_semi")
-    bucket = Window.partitionBy("key")
-    candidates = (
-        keyed.select(F.col("doc_id").alias("b"), F.explode("keys").alias("key"))
-        .select("b", F.min("b").over(bucket).alias("low"), F.max("b").over(bucket).alias("high"))
-        .where("low != high")
-        .select(F.explode(F.array(F.struct(F.col("low").alias("a"), "b"), F.struct(F.col("b").alias("a"), F.col("high").alias("b")))).alias("edge"))
-        .select("edge.*").where("a != b").distinct().checkpoint()
-    )
-    ends = candidates.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    members = bucket_members(keyed)
+    ends = members.select("node").distinct()
     sets = packed_sets(texts, words).where("node is not null").join(ends, "node", "left_semi").distinct().checkpoint()
 
-    compared = candidates.groupBy("b").agg(F.min("a").alias("a")).select("a", "b").checkpoint()
+    compared = with_leads(members).checkpoint()
     links = confirmed(compared, sets, percent).checkpoint()
-    while True:
-        groups = connected_components(links)
-        open_edges = apart(candidates, groups).checkpoint()
-        further = open_edges.union(apart(through_hubs(open_edges, links), groups)).distinct()
-        further = further.join(compared, ["a", "b"], "left_anti").checkpoint()
+    groups = connected_components(links)
+    for wave in count():
+        further = with_neighbours(members, groups, wave).union(through_centres(compared, links, members, groups))
+        further = further.distinct().join(compared, ["a", "b"], "left_anti").checkpoint()
         new = confirmed(further, sets, percent).checkpoint()
         if new.isEmpty():
             break
-        links, compared, candidates = links.union(new), compared.union(further), open_edges.union(further).distinct()
+        links, compared = links.union(new), compared.union(further)
+        groups = connected_components(links)
 
     roots = nodes.join(groups, "node", "left").select("digest", F.coalesce("component", "node").alias("root"))
     return signed.join(roots, "digest", "left").select(
