@@ -159,8 +159,8 @@ def bucket_members(keyed: DataFrame) -> DataFrame:
 
 
 def with_leads(members: DataFrame) -> DataFrame:
-    """An edge from every member of a bucket to the most central one."""
-    leads = members.groupBy("key").agg(F.max(F.struct("centrality", "node"))["node"].alias("lead"))
+    """An edge from every member of a bucket to the most central one, of equals to the smallest."""
+    leads = members.groupBy("key").agg(F.min(F.struct(-F.col("centrality"), "node"))["node"].alias("lead"))
     return ordered_edges(members.join(leads, "key"), "lead")
 
 
@@ -182,7 +182,7 @@ def through_centres(edges: DataFrame, links: DataFrame, members: DataFrame, grou
     """Edges between groups with either end replaced by the most central node it is linked to."""
     both = links.union(links.select("b", "a"))
     central = members.select(F.col("node").alias("b"), "centrality").distinct()
-    centres = both.join(central, "b").groupBy("a").agg(F.max(F.struct("centrality", "b"))["b"].alias("centre"))
+    centres = both.join(central, "b").groupBy("a").agg(F.min(F.struct(-F.col("centrality"), "b"))["b"].alias("centre"))
     ends = edges.union(edges.select("b", "a"))
     moved = ordered_edges(ends.join(centres, "a").select(F.col("b").alias("node"), "centre"), "centre")
     side = [groups.select(F.col("node").alias(x), F.col("component").alias(f"of_{x}")) for x in "ab"]
