@@ -10,12 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -86,25 +85,23 @@ def table_keys(least: np.ndarray) -> np.ndarray:
 
 
 def signatures(docs: DataFrame, words: int) -> DataFrame:
-    """doc_id, n_shingles, digest of the shingle set, its table keys, and the last byte of each least hash."""
+    """doc_id, n_shingles, digest of the shingle set and its table keys."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingles = Shingles(words)
         for ids, texts in text_blocks(batches):
             sets = list(shingles.sets(texts))
-            least = [least_hashes(s) if len(s) else None for s in sets]
             yield pa.RecordBatch.from_arrays(
                 [
                     ids,
                     pa.array(map(len, sets), pa.int64()),
                     pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
-                    pa.array([None if m is None else table_keys(m) for m in least], pa.list_(pa.int64())),
-                    pa.array([None if m is None else m.astype(np.uint8).tobytes() for m in least], pa.binary()),
+                    pa.array([table_keys(least_hashes(s)) if len(s) else None for s in sets], pa.list_(pa.int64())),
                 ],
-                ["doc_id", "n_shingles", "digest", "keys", "sketch"],
+                ["doc_id", "n_shingles", "digest", "keys"],
             )
 
-    return docs.mapInArrow(run, "doc_id long, n_shingles long, digest binary, keys array<long>, sketch binary")
+    return docs.mapInArrow(run, "doc_id long, n_shingles long, digest binary, keys array<long>")
 
 
 def packed_sets(docs: DataFrame, words: int) -> DataFrame:
@@ -146,7 +143,7 @@ def confirmed(edges: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def bucket_members(keyed: DataFrame) -> DataFrame:
-    """key, node, sketch and centrality for every bucket of two nodes or more.
+    """key, node and centrality for every bucket of two nodes or more.
 
     The centrality of a node is the size of all its buckets together: the text
     that most others resemble shares most buckets with them.
@@ -154,8 +151,7 @@ def bucket_members(keyed: DataFrame) -> DataFrame:
     size = F.count("*").over(Window.partitionBy("key"))
     shared = keyed.select(F.col("doc_id").alias("node"), F.explode("keys").alias("key")).withColumn("size", size).where("size > 1").checkpoint()
     central = shared.groupBy("node").agg(F.sum("size").alias("centrality"))
-    sketches = keyed.groupBy(F.col("doc_id").alias("node")).agg(F.max("sketch").alias("sketch"))
-    return shared.select("key", "node").join(central.join(sketches, "node"), "node").checkpoint()
+    return shared.select("key", "node").join(central, "node").checkpoint()
 
 
 def with_leads(members: DataFrame) -> DataFrame:
@@ -164,30 +160,60 @@ def with_leads(members: DataFrame) -> DataFrame:
     return ordered_edges(members.join(leads, "key"), "lead")
 
 
-def with_neighbours(members: DataFrame, groups: DataFrame, wave: int) -> DataFrame:
-    """Edges between neighbours of different groups when each bucket is sorted by its sketches.
+def open_nodes(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """node and component of all nodes of the groups that share a bucket with another group."""
+    grouped = members.join(groups, "node", "left").select("key", "node", F.coalesce("component", "node").alias("component"))
+    mixed = grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+    apart = grouped.join(mixed.select("key"), "key", "left_semi").select("component").distinct()
+    return grouped.select("node", "component").distinct().join(apart, "component", "left_semi").select("node", "component")
 
-    Sorting starts at another hash in each bucket and wave, so that similar
-    texts are neighbours in one of them.
+
+def between_groups(nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Every edge (a, b) between groups of ``nodes`` that may reach ``percent``, found by shingles that few nodes have.
+
+    All sets are sorted alike: first the shingles that only one group has, then
+    rare before common ones. If the first shingle that two sets share has
+    ``rest`` shingles from it to the end of either, they share no more than
+    that, which rules out most pairs by position and size. A row meets only
+    sets of the sizes it can still reach, and none of its own group if that is
+    the largest with this shingle.
     """
-    start = F.pmod(F.col("key") + wave * 23, F.lit(2 * TUPLES * HASHES)).cast("int") + 1
-    turned = F.concat("sketch", "sketch").substr(start, F.lit(2 * TUPLES * HASHES))
-    grouped = members.join(groups, "node", "left").select("key", "node", turned.alias("turned"), F.coalesce("component", "node").alias("component"))
-    before = Window.partitionBy("key").orderBy("turned", "node")
-    pairs = grouped.select("node", "component", F.lag(F.struct("node", "component")).over(before).alias("before"))
-    return ordered_edges(pairs.where("component != before.component"), "before.node")
-
-
-def through_centres(edges: DataFrame, links: DataFrame, members: DataFrame, groups: DataFrame) -> DataFrame:
-    """Edges between groups with either end replaced by the most central node it is linked to."""
-    both = links.union(links.select("b", "a"))
-    central = members.select(F.col("node").alias("b"), "centrality").distinct()
-    centres = both.join(central, "b").groupBy("a").agg(F.min(F.struct(-F.col("centrality"), "b"))["b"].alias("centre"))
-    ends = edges.union(edges.select("b", "a"))
-    moved = ordered_edges(ends.join(centres, "a").select(F.col("b").alias("node"), "centre"), "centre")
-    side = [groups.select(F.col("node").alias(x), F.col("component").alias(f"of_{x}")) for x in "ab"]
-    joined = moved.join(side[0], "a", "left").join(side[1], "b", "left")
-    return joined.where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                own = unpack(batch.column(2)[row].as_py())
+                same = [pa.array(np.full(len(own), batch.column(k)[row].as_py(), np.int64)) for k in (0, 1)]
+                yield pa.RecordBatch.from_arrays(
+                    [*same, pa.array(np.full(len(own), len(own), np.int64)), pa.array(own.view(np.int64))], ["node", "component", "size", "shingle"]
+                )
+
+    single = nodes.join(sets, "node").select("node", "component", "shingles").mapInArrow(run, "node long, component long, size long, shingle long")
+    single = single.checkpoint()
+    of_group = single.groupBy("shingle", "component").agg(F.count("*").alias("n"))
+    shared = of_group.groupBy("shingle").agg(
+        F.sum("n").alias("n"), F.count("*").alias("n_groups"), F.max(F.struct("n", "component"))["component"].alias("largest")
+    ).where("n_groups > 1").drop("n_groups")
+    own = Window.partitionBy("node")
+    rest = F.row_number().over(own.orderBy(F.desc("n"), F.desc("shingle")))
+    placed = single.join(shared, "shingle").withColumn("rest", rest.cast("long")).where(100 * F.col("rest") >= percent * F.col("size")).checkpoint()
+
+    def size_class(size: Column) -> Column:
+        return F.floor(F.log(size.cast("double")) * 50)
+
+    reached = F.floor((100 + percent) * F.col("rest") / percent) - F.col("size") + 1
+    least = F.greatest(F.floor(percent * F.col("size") / 100), F.lit(1))
+    left = placed.where(F.col("component") != F.col("largest")).where(reached >= least).select(
+        "shingle", F.explode(F.sequence(size_class(least), size_class(reached))).alias("class"),
+        F.col("node").alias("a"), F.col("component").alias("of_a"), F.col("size").alias("size_a"), F.col("rest").alias("rest_a"),
+    )
+    right = placed.select(
+        "shingle", size_class(F.col("size")).alias("class"),
+        F.col("node").alias("b"), F.col("component").alias("of_b"), F.col("size").alias("size_b"), F.col("rest").alias("rest_b"),
+    )
+    may_reach = (100 + percent) * F.least("rest_a", "rest_b") >= percent * (F.col("size_a") + F.col("size_b"))
+    met = left.join(right, ["shingle", "class"]).where((F.col("of_a") != F.col("of_b")) & may_reach)
+    return ordered_edges(met.withColumnRenamed("a", "node"), "b")
 
 
 def ordered_edges(pairs: DataFrame, other: str) -> DataFrame:
@@ -207,15 +233,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
     Documents with equal sets are one node, so a text that fills a third of
     the corpus is compared once. In each bucket of a table, every node is
-    compared with the most central one, not with all. Then each bucket is
-    sorted by its sketches and neighbours that are in different groups still
-    are compared, in waves with other orders, until one links nothing more.
-    Each wave also compares a node with the most central neighbour of those it
-    was compared with: variants of one original may be too far from each
-    other, but not from it.
-    The comparisons grow with the rows of the buckets, not with their pairs;
-    a node whose only link is one among very many that nearly reach
-    ``percent`` may stay alone.
+    first compared with the most central one, which joins most variants to
+    their original. What then still shares a bucket with another group is
+    joined exactly, by rare shingles: every pair of different groups that can
+    reach ``percent`` is compared, however large the bucket.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     signed = signatures(texts, words).checkpoint()
@@ -225,19 +246,13 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     keyed = signed.join(nodes.select(F.col("node").alias("doc_id"), "digest"), ["doc_id", "digest"], "left_semi")
     members = bucket_members(keyed)
     ends = members.select("node").distinct()
-    sets = packed_sets(texts, words).where("node is not null").join(ends, "node", "left_semi").distinct().checkpoint()
+    sets = packed_sets(texts.join(ends.withColumnRenamed("node", "doc_id"), "doc_id", "left_semi"), words).distinct().checkpoint()
 
     compared = with_leads(members).checkpoint()
     links = confirmed(compared, sets, percent).checkpoint()
-    groups = connected_components(links)
-    for wave in count():
-        further = with_neighbours(members, groups, wave).union(through_centres(compared, links, members, groups))
-        further = further.distinct().join(compared, ["a", "b"], "left_anti").checkpoint()
-        new = confirmed(further, sets, percent).checkpoint()
-        if new.isEmpty():
-            break
-        links, compared = links.union(new), compared.union(further)
-        groups = connected_components(links)
+    apart = open_nodes(members, connected_components(links)).checkpoint()
+    further = between_groups(apart, sets, percent).join(compared, ["a", "b"], "left_anti").checkpoint()
+    groups = connected_components(links.union(confirmed(further, sets, percent)))
 
     roots = nodes.join(groups, "node", "left").select("digest", F.coalesce("component", "node").alias("root"))
     return signed.join(roots, "digest", "left").select(

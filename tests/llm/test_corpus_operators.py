@@ -154,6 +154,16 @@ def test_variants_are_linked_through_their_original(spark):
     assert {r.doc_id: r.component_id for r in rows} == linked_groups(texts)
 
 
+def test_single_partners_in_a_large_bucket_are_linked(spark):
+    """Made-up variants without their original: nearly all are too far from each other, and a few have one partner."""
+    original = words(300, 150)
+    texts = {i: edited(original, i, 18) for i in range(500)}
+    texts |= {1000 + i: edited(texts[i], 1000 + i, 7) for i in range(0, 500, 10)}
+    expected = linked_groups(texts)
+    rows = near_dedup.near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), words=2).collect()
+    assert {r.doc_id: r.component_id for r in rows} == expected
+
+
 def test_language_is_learned_from_labelled_texts_and_spans_are_found(spark):
     greek, latin = "αβγδεζ ηθικλ μνξ", words(1, 20)
     rows = [(i, greek, "el", "s", "x") for i in range(20)] + [(i, latin, "xx", "s", "x") for i in range(20, 40)]
