@@ -154,7 +154,7 @@ def concentrated(rows: DataFrame, estimate: DataFrame) -> DataFrame:
     return factorised(core.groupBy("group").agg(*moments))
 
 
-def judge(docs: DataFrame, steps: int = 3, false_alarms: float = 1e-6) -> DataFrame:
+def judge(docs: DataFrame, steps: int = 3, false_alarms: float = 1e-3) -> DataFrame:
     """Whether each document is kept, and how far it lies from its group.
 
     Returns one row per input row: doc_id, the counts of ``text_statistics``,

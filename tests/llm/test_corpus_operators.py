@@ -203,6 +203,14 @@ def test_outliers_are_rejected_and_usual_documents_stay(spark):
     assert got[61].base_failed and got[61].n_repeat_words == 54 and got[62].base_failed
 
 
+def test_texts_with_many_separators_are_outliers(spark):
+    """Made-up junk: a sign after two words in three, about an eighth of the letters."""
+    rows = [(i, words(i, 120), "en", "s", "x") for i in range(60)]
+    junk = " ".join(w + "|" * (k % 3 > 0) for k, w in enumerate(words(60, 120).split()))
+    got = {r.doc_id: r for r in quality_outliers.judge(spark.createDataFrame([*rows, (60, junk, "en", "s", "x")], DOCS)).collect()}
+    assert not got[60].kept and not got[60].base_failed and all(got[i].kept for i in range(60))
+
+
 def test_tool_calls_are_linked_ordered_and_validated(spark):
     """The conversation is made up for this test."""
     turns = spark.createDataFrame([("c", 0, "user", "Hi"), (None, 0, "user", None)], "conv_id string, turn long, role string, text string")
