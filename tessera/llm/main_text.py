@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from html import unescape
 
 import pyarrow as pa
@@ -33,6 +34,13 @@ FURNITURE_NAMES = re.compile(
     r"""|share|sharing|social|related|recommended|newsletter|subscribe|signup|login|toolbar|widget)(?![a-z])""",
     re.IGNORECASE,
 )
+#: Words that a furniture name may hold besides; any other, as in has-sidebar or entry-header, makes it a name of something else.
+PLAIN_NAMES = set(
+    "a above area bar below block body bottom box btn button buttons center col column container content desktop fixed float global group holder icon "
+    "icons inner item items left link links list main message mobile outer page panel placeholder posts primary right row secondary section site slot "
+    "sticky sub the this top unit web wrap wrapper".split()
+)
+NAMES = re.compile(r"""\b(?:class|id|role|aria-label)\s*=\s*(?:"([^"]*)|'([^']*)|([^\s"'>]+))""", re.IGNORECASE)
 #: Elements that end a line and begin a new one; the text of all others runs on.
 BLOCKS = set(
     "address article blockquote body caption center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 "
@@ -45,12 +53,44 @@ SPACED = {"br", "td", "th", "img"}
 WINDOW = 3
 
 
+@lru_cache(maxsize=10_000)
+def named_furniture(attributes: str) -> bool:
+    """Whether a class, id, role or label is the name of furniture as a whole."""
+    if not FURNITURE_NAMES.search(attributes):
+        return False
+    for m in NAMES.finditer(attributes):
+        for name in (m[1] or m[2] or m[3] or "").lower().split():
+            words = set(re.findall("[a-z]+", name)) - PLAIN_NAMES
+            if words and all(FURNITURE_NAMES.fullmatch(f"id={word}") for word in words):
+                return True
+    return False
+
+
 def page_lines(html: str) -> list[str]:
-    """The text of each block in page order; furniture gives empty lines."""
+    """The text of each block in page order; furniture outside articles gives empty lines.
+
+    If the page has an article or main element outside furniture, only the text
+    in such elements counts. An element that holds the main element, or a form
+    that holds an article, is no furniture.
+    """
+    focused = re.search(r"<(?:article|main)[\s>]", html, re.IGNORECASE) is not None
+    spared: set[int] = set()
+    while True:
+        lines, found, holders = block_lines(html, focused, spared)
+        if holders:
+            spared |= holders
+        elif focused and not found:
+            focused = False
+        else:
+            return lines
+
+
+def block_lines(html: str, focused: bool, spared: set[int]) -> tuple[list[str], bool, set[int]]:
+    """The lines, whether an article is outside furniture, and where furniture begins that holds the article."""
     lines, line = [""], []
-    closes, depth = "", 0  # the furniture that is open, and how many elements of its name
+    closes, depth, opened = "", 0, 0  # the furniture that is open, how many elements of its name, and where it begins
     inside = 0  # articles that are open
-    focused = re.search(r"<(?:article|main)[\s>]", html, re.IGNORECASE) is not None
+    found, holders = False, set()
     at = 0
 
     def end_line() -> None:
@@ -69,6 +109,8 @@ def page_lines(html: str) -> list[str]:
             continue
         close, rest = bool(m[2] or m[5]), m[4] or m[7] or ""
         if depth:
+            if not close and (name == "main" or (name == "article" and closes == "form")):
+                holders.add(opened)
             if name == closes:
                 depth += -1 if close else 1
             continue
@@ -81,14 +123,16 @@ def page_lines(html: str) -> list[str]:
                 inside = max(0, inside - 1)
             else:
                 inside += 1
+                found = True
             lines.extend([""] * WINDOW * focused * (not inside or (inside == 1 and not close)))
-        elif not close and name not in VOID and ((name in FURNITURE and not (name == "header" and inside)) or FURNITURE_NAMES.search(rest)) and name not in ("html", "body"):
-            closes, depth = name, 1
-            lines.append("")
+        elif not close and name not in VOID and ((name in FURNITURE and not (name == "header" and inside)) or named_furniture(rest)) and name not in ("html", "body") and m.start() not in spared:
+            closes, depth, opened = name, 1, m.start()
+            if not inside:
+                lines.append("")
     if not depth and (inside or not focused):
         line.append(html[at:])
     end_line()
-    return lines
+    return lines, found, holders
 
 
 def between_surge_and_dive(lines: list[str], window: int = WINDOW) -> list[str]:

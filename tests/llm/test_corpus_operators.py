@@ -186,6 +186,18 @@ def test_main_text_keeps_the_article_and_nothing_else(spark):
     assert got == {1: "Head & tail\nOne two three\n4 < 5", 2: "", 3: "", 4: "Bare\npage"}
 
 
+@pytest.mark.parametrize("html, text", [
+    ('<article><p>The first part</p><div class="ad">a</div><div class="related">b</div><div class="newsletter">c</div><p>Rest</p></article>', "The first part\nRest"),
+    ("<!-- <article> --><p>Text</p>", "Text"),
+    ('<p>Text</p><div id="comments"><article>Nice</article></div>', "Text"),
+    ('<div class="content has-sidebar"><p>Text</p></div><div class="site-footer">c</div>', "Text"),
+    ('<article><header class="entry-header"><h1>Head</h1></header><p>Text</p></article>', "Head\nText"),
+    ('<form id="page"><div class="sidebar">a</div><main><p>Text</p></main></form>', "Text"),
+])
+def test_article_text_survives_furniture_around_and_inside(html, text):
+    assert "\n".join(main_text.between_surge_and_dive(main_text.page_lines(html))) == text
+
+
 def test_license_phrases_count_and_contained_detections_are_dropped(spark):
     texts = ["Under the MIT license, under the mit License.", "Licensed under the GNU General Public License, version 3.", None, "cc-by-nc 4.0", "submit license"]
     frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
