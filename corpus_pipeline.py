@@ -13,8 +13,10 @@ from tessera.session import checkpoint_dir
 
 
 def with_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in no language (null, or without a letter) and label those without one."""
+    """Drop documents that are null or have no letter, and label those without a language if any language can be learned."""
     model = language_id.fit(docs, F.lit(True))
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     labelled = language_id.identify(docs, model, carry=True).where("lang_pred != 'und'")
     return labelled.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tessera.llm import (
     exact_dedup, language_id, license_scan, main_text, near_dedup, packing, quality_outliers, repeated_passages, tokens, tool_calls,
 )
@@ -177,6 +178,12 @@ def test_language_is_learned_from_labelled_texts_and_spans_are_found(spark):
     assert language_id.identify(data, language_id.fit(nothing, F.lit(True))).where("lang_pred = 'und'").count() == 43
 
 
+def test_unlabelled_corpus_keeps_its_texts(spark):
+    rows = [(1, "plain text", None, "s", "x"), (2, "λόγος", None, "s", "x"), (3, "12 !", None, "s", "x"), (4, None, None, "s", "x")]
+    kept = corpus_pipeline.with_language(spark, spark.createDataFrame(rows, DOCS), "").collect()
+    assert sorted((r.doc_id, r.lang) for r in kept) == [(1, None), (2, None)]
+
+
 def test_main_text_keeps_the_article_and_nothing_else(spark):
     html = """<html><head><title>T</title></head><body><nav><ul><li>Menu</ul></nav><div class="cookie-notice">We use</div>
     <article><h1>Head &amp; tail</h1><p>One<br>two   three</p><div class="ad">Buy</div><p>4 &lt; 5 <script>x("</p>")</script></p></article>
