@@ -23,9 +23,10 @@ from tessera.llm.tokens import text_blocks
 #: Phrases that name a license by themselves; every place counts and their labels always stay.
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
 
-#: label, keyword, name as a pattern over words. A name with a version comes before the one without.
+#: label, keyword that every match contains, name as a pattern over words. A name with a version comes before the one without.
 LICENSES = [
-    ("mit", "mit", r"(?:mit|expat)"),
+    ("mit", "mit", r"mit"),
+    ("mit", "expat", r"expat"),
     ("mit-0", "mit", r"mit (?:0|no attribution)"),
     ("apache-2", "apache", r"apache(?: software)?(?: license)?(?: version)? 2(?: 0)?"),
     ("apache-1.1", "apache", r"apache(?: software)?(?: license)?(?: version)? 1 1"),
@@ -37,7 +38,8 @@ LICENSES = [
     ("lgpl-3", "lgpl", r"(?:gnu )?lgpl ?(?:v|version )?3(?: 0)?"),
     ("lgpl-2.1", "lesser", r"gnu lesser general public license(?: version| v)? ?2 1"),
     ("lgpl-2.1", "lgpl", r"(?:gnu )?lgpl ?(?:v|version )?2 1"),
-    ("lgpl", "lesser", r"gnu (?:lesser|library) general public"),
+    ("lgpl", "lesser", r"gnu lesser general public"),
+    ("lgpl", "library", r"gnu library general public"),
     ("gpl-3", "general", r"gnu general public license(?: version| v)? ?3(?: 0)?"),
     ("gpl-3", "gpl", r"(?:gnu )?gpl ?(?:v|version )?3(?: 0)?"),
     ("gpl-2", "general", r"gnu general public license(?: version| v)? ?2(?: 0)?"),
@@ -106,7 +108,7 @@ NOTICES = [
     ("bsd", "redistribution", r"redistribution and use in source and binary forms with or without modification are permitted"),
     ("apache-2", "apache", r"you may not use this (?:file|work) except in compliance with the license .{0,80}?apache org licenses license 2 0"),
     ("gpl", "redistribute", r"you can redistribute it and or modify it under the terms of the gnu general public license"),
-    ("lgpl", "redistribute", r"you can redistribute it and or modify it under the terms of the gnu lesser general public license"),
+    ("lgpl", "redistribute", r"you can redistribute it and or modify it under the terms of the gnu (?:lesser|library) general public license"),
     ("agpl", "redistribute", r"you can redistribute it and or modify it under the terms of the gnu affero general public license"),
     ("mpl-2", "mozilla", r"this source code form is subject to the terms of the mozilla public license v 2 0"),
     ("bsl-1", "boost", r"boost software license version 1 0"),

@@ -212,6 +212,33 @@ def test_license_phrases_count_and_contained_detections_are_dropped(spark):
     assert got == {0: (8, [0, 4], {"mit"}), 1: (9, [], {"gpl-3"}), 2: (0, [], set()), 3: (5, [0], set()), 4: (2, [], set())}
 
 
+def examples(parsed) -> list[str]:
+    """Texts that a parsed pattern matches, with every alternative and every optional part on and off."""
+    texts = [""]
+    for kind, value in parsed:
+        name = str(kind)
+        if name == "LITERAL":
+            parts = [chr(value)]
+        elif name == "SUBPATTERN":
+            parts = examples(value[3])
+        elif name == "BRANCH":
+            parts = [text for branch in value[1] for text in examples(branch)]
+        elif name in ("MAX_REPEAT", "MIN_REPEAT"):
+            parts = ([""] if value[0] == 0 else []) + examples(value[2])
+        else:
+            parts = ["1"]  # a digit or any character
+        texts = [text + part for text in texts for part in parts]
+    return texts
+
+
+def test_every_license_rule_needs_its_keyword(spark):
+    for _, keyword, pattern in license_scan.LICENSES + license_scan.NOTICES:
+        assert all(keyword in text for text in examples(re._parser.parse(pattern))), pattern
+    texts = ["Released under the Expat license.", "under the terms of the GNU Library General Public License as published"]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: {f.label for f in r.found} for r in license_scan.scan_licenses(frame).collect()} == {0: {"mit"}, 1: {"lgpl"}}
+
+
 def test_outliers_are_rejected_and_usual_documents_stay(spark):
     rows = [(i, words(i, 120), "en", "s", "x") for i in range(60)]
     junk = (60, words(60, 120).replace(" ", "### "), "en", "s", "x")
