@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 KEY = ["conv_id", "call_id"]
 
@@ -67,37 +68,82 @@ def argument_errors() -> Column:
     )
 
 
+def numbered(calls: DataFrame) -> DataFrame:
+    """``calls`` with an identifier each, ``at`` (the turn, -1 if null) and ``copy``, counted from 1 where a turn repeats an identifier."""
+    # calls without conversation are not grouped, so they are dealt out by their content
+    apart = F.when(F.col("conv_id").isNull(), F.xxhash64("name", "arguments"))
+    copy = F.row_number().over(Window.partitionBy("conv_id", "turn", "call_id", apart).orderBy("name", "arguments", "needs"))
+    unnamed = F.col("call_id").isNull() & F.col("conv_id").isNotNull()
+    return calls.withColumn("copy", copy).withColumn("at", F.coalesce("turn", F.lit(-1)).cast("long")).withColumns({
+        "call_id": F.when(unnamed, F.concat_ws("-", F.lit("turn"), "turn", "copy")).otherwise(F.col("call_id")),
+        "copy": F.when(unnamed, 1).otherwise(F.col("copy")),
+    })
+
+
+def occurrence(call_id: str, at: str) -> Column:
+    return F.concat(F.col(call_id), F.lit("@"), F.col(at))
+
+
+def with_latest_call(rows: DataFrame, calls: DataFrame) -> DataFrame:
+    """conv_id, rest and call: the last call with the row's identifier up to its turn ``at``, or else the first one."""
+    known = calls.where("conv_id is not null").select(*KEY, "at").distinct()
+    kind = rows.schema["rest"].dataType
+    both = known.select(*KEY, "at", F.lit(0).alias("later"), F.lit(None).cast(kind).alias("rest")).union(
+        rows.where("conv_id is not null and call_id is not null").select(*KEY, "at", F.lit(1), "rest")
+    )
+    one = Window.partitionBy(*KEY)
+    turn = F.when(F.col("later") == 0, F.col("at"))
+    found = F.coalesce(F.last(turn, ignorenulls=True).over(one.orderBy("at", "later")), F.min(turn).over(one))
+    return both.withColumn("found", found).where("later = 1 and found is not null").select("conv_id", "rest", occurrence("call_id", "found").alias("call"))
+
+
 def format_messages(turns: DataFrame, calls: DataFrame, results: DataFrame, tools: DataFrame) -> DataFrame:
     """One row per message: texts, tool calls and tool results in the order a model should see them.
 
     turns: conv_id, turn, role, text. calls: conv_id, turn, call_id, name,
     arguments (JSON text), needs (ids of calls whose results it uses).
-    results: conv_id, call_id, content. tools: name, properties (map of name
-    to JSON type), required (array of names).
+    results: conv_id, call_id, content and, if known, turn. tools: name,
+    properties (map of name to JSON type), required (array of names).
 
     Returns conv_id, turn, step (order inside the turn: the text, then each
     level of calls and its results), call_id, errors (null for texts; empty
     for a valid call) and message, a JSON object with sorted keys and no
-    spaces. Calls are joined with results by conversation and identifier; of
-    repeated identifiers the first counts. A call without identifier is named
-    after its turn. A call without a result, with arguments that break the
-    tool's schema or in a circle of needs stays, with its errors. Results of
-    no call are left out, and rows without conversation are linked to
-    nothing. A null text is empty.
+    spaces. Every call is a message. One without identifier is named after its
+    turn and numbered inside it. Results and needs belong to the last call with
+    their identifier up to their turn; without a turn, to the first. If a turn
+    repeats an identifier, its first call has the results and the others an
+    error. A call without a result, with arguments that break the tool's
+    schema or in a circle of needs stays, with its errors. Results of no call
+    are left out, and rows without conversation are linked to nothing. A null
+    text is empty.
     """
-    named = calls.withColumn("call_id", F.coalesce("call_id", F.concat(F.lit("turn-"), F.col("turn"))))
-    fields = ["turn", "name", "arguments", "needs"]
-    one = named.groupBy(*KEY).agg(F.min(F.struct(*fields)).alias("call")).select(*KEY, "call.*")
-    answers = results.groupBy(*KEY).agg(F.min(F.struct(F.col("content"))).alias("answer"))
+    named = numbered(calls).withColumn("call", occurrence("call_id", "at"))
+    turn = F.col("turn") if "turn" in results.columns else F.lit(None)
+    answers = with_latest_call(results.select(*KEY, F.coalesce(turn, F.lit(-1)).cast("long").alias("at"), F.struct("content").alias("rest")), named)
+    answers = answers.groupBy("conv_id", "call").agg(F.sort_array(F.collect_list("rest")).alias("answers")).withColumn("copy", F.lit(1))
+    needs = named.select("conv_id", "call_id", "at", "call", F.explode("needs").alias("need"))
+    # a call that needs its own identifier means an earlier one
+    before = F.col("at") - (F.col("need") == F.col("call_id")).cast("long")
+    needs = with_latest_call(needs.select("conv_id", F.col("need").alias("call_id"), before.alias("at"), F.struct("call").alias("rest")), named)
+    levels = call_levels(
+        named.select("conv_id", F.col("call").alias("call_id"), F.array().cast("array<string>").alias("needs"))
+        .union(needs.select("conv_id", "rest.call", F.array("call")))
+    ).withColumnRenamed("call_id", "call")
+
+    def error(where: Column, text: str) -> Column:
+        return F.when(where, F.array(F.lit(text))).otherwise(F.array().cast("array<string>"))
+
     linked = (
-        one.join(answers.hint("shuffle_hash"), KEY, "left")
-        .join(call_levels(one), KEY, "left")
+        named.join(answers.hint("shuffle_hash"), ["conv_id", "call", "copy"], "left")
+        .join(levels, ["conv_id", "call"], "left")
         .join(tools.select("name", "properties", "required"), "name", "left")
         .withColumn("errors", F.concat(
             argument_errors(),
-            F.when(F.col("answer").isNull(), F.array(F.lit("no result"))).otherwise(F.array().cast("array<string>")),
-            F.when(F.col("level").isNull() & F.col("conv_id").isNotNull(), F.array(F.lit("circular needs"))).otherwise(F.array().cast("array<string>")),
+            error((F.col("copy") > 1) & F.col("conv_id").isNotNull(), "repeated identifier"),
+            error(F.col("answers").isNull() & ((F.col("copy") == 1) | F.col("conv_id").isNull()), "no result"),
+            error(F.col("level").isNull() & F.col("conv_id").isNotNull(), "circular needs"),
         ))
+        .withColumn("level", F.when(F.col("conv_id").isNull(), 0).otherwise(F.col("level")))
     )
     # a parsed object keeps its keys sorted at every depth, and unnamed nulls are left out
     parsed = F.try_parse_json("arguments")
@@ -112,7 +158,7 @@ def format_messages(turns: DataFrame, calls: DataFrame, results: DataFrame, tool
         "conv_id", "turn", last.alias("step"), "call_id", "errors",
         F.to_json(F.struct(F.lit("assistant").alias("role"), F.array(asked).alias("tool_calls"))).alias("message"),
     )
-    replies = linked.where(F.col("answer").isNotNull()).select(
+    replies = linked.withColumn("answer", F.explode("answers")).select(
         "conv_id", "turn", (last + 1).alias("step"), "call_id", "errors",
         F.to_json(F.struct(
             F.coalesce("answer.content", F.lit("")).alias("content"), F.lit("tool").alias("role"), F.col("call_id").alias("tool_call_id")

@@ -274,5 +274,23 @@ def test_tool_calls_are_linked_ordered_and_validated(spark):
         "p": ["arguments are no JSON object", "no result", "circular needs"], "q": ["unknown tool", "no result", "circular needs"]}
 
 
+def test_every_call_is_a_message(spark):
+    """The conversations are made up for this test: calls without identifier or conversation, and an identifier used again."""
+    turns = spark.createDataFrame([], "conv_id string, turn long, role string, text string")
+    calls = spark.createDataFrame(
+        [("c", 0, None, "a", "{}", None), ("c", 0, None, "b", "{}", None), ("c", 1, "x", "a", "{}", []), ("c", 3, "x", "b", "{}", ["x"]),
+         ("c", 3, "x", "c", "{}", []), (None, 0, "x", "a", "{}", []), (None, 0, "x", "a", "{}", [])],
+        "conv_id string, turn long, call_id string, name string, arguments string, needs array<string>")
+    results = spark.createDataFrame([("c", 2, "x", "second turn"), ("c", 4, "x", "a later one")], "conv_id string, turn long, call_id string, content string")
+    tools = spark.createDataFrame([(name, {}, []) for name in "abc"], "name string, properties map<string,string>, required array<string>")
+    rows = tool_calls.format_messages(turns, calls, results, tools).collect()
+    asked = sorted((str(r.conv_id), r.turn, r.call_id, r.errors) for r in rows if "tool_calls" in r.message)
+    assert asked == [
+        ("None", 0, "x", ["no result"]), ("None", 0, "x", ["no result"]), ("c", 0, "turn-0-1", ["no result"]), ("c", 0, "turn-0-2", ["no result"]),
+        ("c", 1, "x", []), ("c", 3, "x", []), ("c", 3, "x", ["repeated identifier"])]
+    assert sorted((r.turn, r.message) for r in rows if '"role":"tool"' in r.message) == [
+        (1, '{"content":"second turn","role":"tool","tool_call_id":"x"}'), (3, '{"content":"a later one","role":"tool","tool_call_id":"x"}')]
+
+
 def test_vocabulary_folder_is_named_by_the_environment():
     assert tokens.tokenizer_file("x").startswith(os.environ["TOKENIZER_DIR"])
