@@ -22,7 +22,9 @@ from pyspark.sql import functions as F
 from tessera.llm.bpe import BEYOND_LATIN, LATIN
 from tessera.llm.tokens import text_blocks
 
-LATIN_WORD = re.compile(f"[{LATIN['l']}]+")
+#: Longer runs of letters, usual in scripts without spaces, count as several words.
+LONGEST = 24
+LATIN_WORD = re.compile(f"[{LATIN['l']}]{{1,{LONGEST}}}")
 ANY_WORD = regex.compile(r"\p{L}+")
 
 #: First code points of scripts; what lies between two named ones counts as one script.
@@ -48,7 +50,6 @@ SCRIPT_STARTS = np.array([
     0xD7B0,  # others
 ])
 SLOTS = 1 << 16
-LONGEST = 24
 
 
 def word_slots(words: list[str]) -> np.ndarray:
@@ -74,9 +75,20 @@ def scripts(words: list[str]) -> np.ndarray:
     return np.searchsorted(SCRIPT_STARTS, np.fromiter((ord(w[0]) for w in words), np.int64, len(words)), "right") - 1
 
 
+def pieces(run: str) -> list[str]:
+    """A long run of letters cut where its script changes and every ``LONGEST`` letters."""
+    if len(run) <= LONGEST:
+        return [run]
+    cuts = [0, *(np.flatnonzero(np.diff(scripts(list(run)))) + 1).tolist(), len(run)]
+    return [run[k : min(k + LONGEST, b)] for a, b in zip(cuts, cuts[1:]) for k in range(a, b, LONGEST)]
+
+
 def letters(text: str) -> list[str]:
+    """The words of a text in lower case."""
     lower = text.lower()
-    return (ANY_WORD if BEYOND_LATIN.search(lower) else LATIN_WORD).findall(lower)
+    if not BEYOND_LATIN.search(lower):
+        return LATIN_WORD.findall(lower)
+    return [piece for run in ANY_WORD.findall(lower) for piece in pieces(run)]
 
 
 @dataclass(frozen=True)

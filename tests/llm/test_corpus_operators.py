@@ -178,6 +178,15 @@ def test_language_is_learned_from_labelled_texts_and_spans_are_found(spark):
     assert language_id.identify(data, language_id.fit(nothing, F.lit(True))).where("lang_pred = 'und'").count() == 43
 
 
+def test_all_letters_of_a_long_run_count(spark):
+    """A made-up text without spaces that begins in one script and goes on in another."""
+    greek, latin = "αβγδεζ ηθικλ μνξ", words(1, 20)
+    data = spark.createDataFrame([(i, (greek, latin)[i % 2], ("el", "xx")[i % 2], "s", "x") for i in range(40)], DOCS)
+    run = spark.createDataFrame([(50, (greek + latin).replace(" ", ""), None, "s", "x")], DOCS)
+    found = language_id.identify(run, language_id.fit(data, F.lit(True))).first()
+    assert found.lang_pred == "xx" and [s.lang for s in found.spans] == ["el", "xx"]
+
+
 def test_unlabelled_corpus_keeps_its_texts(spark):
     rows = [(1, "plain text", None, "s", "x"), (2, "λόγος", None, "s", "x"), (3, "12 !", None, "s", "x"), (4, None, None, "s", "x")]
     kept = corpus_pipeline.with_language(spark, spark.createDataFrame(rows, DOCS), "").collect()
