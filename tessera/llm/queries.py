@@ -12,9 +12,15 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import exact_dedup, language_id, license_scan, main_text, near_dedup, packing, quality_outliers, repeated_passages, tokens
+from tessera.llm import (
+    exact_dedup, language_id, license_scan, main_text, near_dedup, packing, quality_outliers, repeated_passages,
+    source_divergence, tokens, url_filter,
+)
 from tessera.session import checkpoint_dir
 
+#: Domains and folders that are known to be wanted or not; the longest rule that fits a URL decides.
+URL_RULES = [("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/")]
+
 
 def read(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{table}.parquet")
@@ -99,3 +105,13 @@ def repeated_passage_removal(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document without the passages of 100 bytes or more that occurred earlier."""
     cut = repeated_passages.remove_repeats(read(spark, base_dir, "documents").select("doc_id", "text"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether every web page is to be kept, by its URL alone."""
+    return url_filter.judge_urls(read(spark, base_dir, "pages"), URL_RULES)
+
+
+def source_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far the sources of a language differ in their words, and the words that stand out in each."""
+    return source_divergence.compare_sources(read(spark, base_dir, "documents"))
