@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators.joins import attach_row
 from tessera.operators.udf import ensure_importable
+from tessera.session import pinned
 
 #: Segments of a path that templates tell apart, and the one that stands for all after them.
 DEPTH, DEEPER = 4, "..."
@@ -133,16 +134,16 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], blocked: Colu
     ).withColumn("label", F.coalesce(F.col("match.verdict") == "block", "known"))
 
     sizes = urls.groupBy("host").agg(F.count("*").alias("urls"))
-    common = (
+    # What is joined to the URLs is written first. Spark splits a host that holds much of the table only if both sides of the join are
+    # plain reads and nothing after it relies on how they were dealt.
+    common = pinned(
         urls.select("host", F.explode("segments").alias("segment")).groupBy("host", "segment").agg(F.count("*").alias("n"))
         .join(sizes, "host").where((F.col("n") >= COMMON * F.col("urls")) & (F.col("n") > 1))
         .groupBy("host", "urls").agg(F.collect_list("segment").alias("common"))
     )
-    named = urls.join(common, "host", "left").withColumn(
-        "template",
-        F.array_join(
-            F.transform("segments", lambda s: F.when(F.array_contains("common", s), F.regexp_replace(s, "^[0-9]+", "")).otherwise("/*")), ""
-        ),
+    kept = F.transform("segments", lambda s: F.when(F.array_contains("common", s), F.regexp_replace(s, "^[0-9]+", "")).otherwise("/*"))
+    named = pinned(
+        urls.join(common, "host", "left").select("page_id", "host", "path", "match", "label", "urls", F.array_join(kept, "").alias("template"))
     )
     wildcards = F.regexp_replace("template", "/[^/]*", "/*")
     counts = named.groupBy("host", "template", "urls").agg(
@@ -155,8 +156,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], blocked: Colu
     labelled = templates.agg(F.coalesce(F.try_divide(F.sum("blocked"), F.sum(F.col("blocked") + F.col("allowed"))), F.lit(0.0)).alias("share"))
     ensure_importable(pages.sparkSession)
     judged = attach_row(templates, labelled).groupBy("host").applyInPandas(_judge_host, VERDICTS)
-    verdicts = judged.groupBy("host").agg(
-        F.map_from_entries(F.collect_list(F.struct("template", F.struct("pattern", "purity")))).alias("verdicts")
+    verdicts = pinned(
+        judged.groupBy("host").agg(F.map_from_entries(F.collect_list(F.struct("template", F.struct("pattern", "purity")))).alias("verdicts"))
     )
     found = F.coalesce(F.col("verdicts")[F.col("template")], F.col("verdicts")[wildcards])
     by_template = F.when(found["purity"] >= REJECT, "block").otherwise("allow")
