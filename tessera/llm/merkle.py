@@ -40,7 +40,9 @@ def _blocks(nodes: DataFrame) -> DataFrame:
     The members of a block are at most 512, however large the tree.
     """
     members = F.array_sort(F.collect_list(F.struct("position", "digest", "carried")))
-    blocks = nodes.groupBy("tree", "size", _whole_div(F.col("position"), BLOCK).alias("block")).agg(members.alias("members"))
+    # One key of all three: grouped by columns, a tree that was gathered in one task by a join would stay there.
+    key = F.struct("tree", "size", _whole_div(F.col("position"), BLOCK).alias("block"))
+    blocks = nodes.groupBy(key.alias("key")).agg(members.alias("members")).select("key.*", "members")
     blocks = blocks.withColumn("level_0", F.array_join("members.digest", "").cast("binary"))
     for level in range(LEVELS):
         below, run = F.col(f"level_{level}"), FAN_OUT * WIDTH
