@@ -8,7 +8,7 @@ whole numbers, tell how far two sources are apart and which words stand out.
 
 from __future__ import annotations
 
-import string
+import re
 import uuid
 from functools import reduce
 
@@ -19,37 +19,48 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.numeric import int_div
+from tessera.operators.udf import ensure_importable
 from tessera.session import checkpoint_dir, pinned
 
 #: A word: a run of letters A to Z and of characters beyond ASCII.
-WORD = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
-#: Parts between a language and a word; no word holds it.
-MARK = "\x00"
+WORD = re.compile(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+")
+#: Stands between a language and a word; no word holds it.
+MARK = ":"
 #: Shares are counted in parts of a billion.
 WHOLE = 1_000_000_000
 #: A task compares so many (word, source) shares at a time.
 CELLS = 2_000_000
 
 
-def _words(docs: DataFrame) -> DataFrame:
-    """lang, source and the words of every document, each after its language."""
-    text = F.translate(F.coalesce(F.col("text").cast("string"), F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
-    lang, source = (F.coalesce(F.col(c).cast("string"), F.lit("")) for c in ("lang", "source"))
-    words = F.transform(F.regexp_extract_all(text, F.lit(WORD), 0), lambda word: F.concat(lang, F.lit(MARK), word))
-    return docs.select(lang.alias("lang"), source.alias("source"), words.alias("words"))
+def _marked_words(text: pd.Series, lang: pd.Series) -> pd.Series:
+    """The words of each text with one space between them, each after its language in hex."""
+    marks = [f"{code.encode().hex()}{MARK}" for code in lang]
+    # Lower case of bytes changes A to Z alone.
+    found = (WORD.findall(t.encode().lower().decode()) for t in text)
+    return pd.Series([mark + f" {mark}".join(words) if words else None for mark, words in zip(marks, found)], dtype=object)
 
 
-def _split(words: DataFrame, parts: int) -> list[DataFrame]:
-    """The same documents with a share of the vocabulary each, from a table that is written once."""
+def _words(docs: DataFrame, words_per_model: int) -> list[DataFrame]:
+    """lang, source and the words of every document, in as many tables as it takes for each to hold a bounded vocabulary.
+
+    Texts are cut into words once, into a table on shared storage.
+    """
+    spark = docs.sparkSession
+    ensure_importable(spark)
+    text, lang, source = (F.coalesce(F.col(c).cast("string"), F.lit("")) for c in ("text", "lang", "source"))
+    folder = f"{checkpoint_dir(spark)}/words-{uuid.uuid4().hex}"
+    marked = F.coalesce(F.split(F.pandas_udf(_marked_words, "string")(text, lang), " "), F.array().cast("array<string>"))
+    docs.select(lang.alias("lang"), source.alias("source"), marked.alias("words")).write.parquet(f"{folder}/all")
+    words = spark.read.parquet(f"{folder}/all")
+    vocabulary = words.select(F.explode("words").alias("word")).agg(F.approx_count_distinct("word")).first()[0]
+    parts = max(1, -(-vocabulary // words_per_model))
     if parts == 1:
         return [words]
-    one = words.withColumn("doc", F.monotonically_increasing_id()).select("*", F.explode("words").alias("word"))
-    folder = f"{checkpoint_dir(words.sparkSession)}/words-{uuid.uuid4().hex}"
-    one.groupBy("doc", "lang", "source", F.pmod(F.xxhash64("word"), F.lit(parts)).alias("part")).agg(
-        F.collect_list("word").alias("words")
-    ).write.partitionBy("part").parquet(folder)
-    written = words.sparkSession.read.parquet(folder)
-    return [written.where(F.col("part") == part).drop("part", "doc") for part in range(parts)]
+    one = words.withColumn("doc", F.monotonically_increasing_id()).select("doc", "lang", "source", F.explode_outer("words").alias("word"))
+    part = F.coalesce(F.pmod(F.xxhash64("word"), F.lit(parts)), F.lit(0)).alias("part")
+    one.groupBy("doc", "lang", "source", part).agg(F.collect_list("word").alias("words")).write.partitionBy("part").parquet(f"{folder}/dealt")
+    dealt = spark.read.parquet(f"{folder}/dealt")
+    return [dealt.where(F.col("part") == number).drop("part", "doc") for number in range(parts)]
 
 
 def _counts(words: DataFrame, min_docs: int) -> DataFrame:
@@ -67,7 +78,7 @@ def _counts(words: DataFrame, min_docs: int) -> DataFrame:
         model.transform(words)
         .select("lang", "source", F.explode(F.arrays_zip(vector["indices"].alias("at"), vector["values"].alias("n"))).alias("cell"))
         .groupBy("lang", "source", "cell.at").agg(F.sum("cell.n").cast("long").alias("n"))
-        .join(vocabulary, "at").select("lang", "source", F.element_at(F.split("word", MARK), -1).alias("word"), "n")
+        .join(vocabulary, "at").select("lang", "source", F.substring_index("word", MARK, -1).alias("word"), "n")
     )
 
 
@@ -125,17 +136,14 @@ def compare_sources(docs: DataFrame, min_docs: int = 3, shown_words: int = 200,
     A task holds one number for each pair of sources of a language, as many
     as the result has rows.
     """
-    words = _words(docs)
-    spark = docs.sparkSession
-    vocabulary = words.select(F.explode("words").alias("word")).agg(F.approx_count_distinct("word")).first()[0]
-    parts = max(1, -(-vocabulary // words_per_model))
-    counts = pinned(reduce(DataFrame.unionByName, [_counts(part, min_docs) for part in _split(words, parts)]))
+    words = _words(docs, words_per_model)
+    counts = pinned(reduce(DataFrame.unionByName, [_counts(part, min_docs) for part in words]))
 
     by_word = counts.groupBy("lang", "word").agg(F.sum("n").alias("n_lang"))
     langs = by_word.groupBy("lang").agg(F.sum("n_lang").alias("total_lang"), F.count("*").alias("kept"))
     totals = counts.groupBy("lang", "source").agg(F.sum("n").alias("total"))
     sources = (
-        words.select("lang", "source").distinct().join(totals, ["lang", "source"], "left").join(langs, "lang", "left")
+        reduce(DataFrame.unionByName, words).select("lang", "source").distinct().join(totals, ["lang", "source"], "left").join(langs, "lang", "left")
         .withColumn("at", F.row_number().over(Window.partitionBy("lang").orderBy("source")) - 1)
         .withColumn("total", F.coalesce("total", F.lit(0)))
         .withColumn("base", _share(F.lit(0), F.col("total"), F.col("kept")))
