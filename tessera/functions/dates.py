@@ -10,7 +10,7 @@ COMPACT_PATTERN = "yyyyMMdd'T'HHmmss"
 
 def parse_compact_day(col: Column) -> Column:
     """The calendar day of text like '20140512T000000'; NULL when it does not parse or names a time."""
-    ok = col.rlike(r"^[0-9]{8}T000000$")
+    ok = col.rlike(r"^[0-9]{8}T000000\z")
     return F.when(ok, F.to_date(F.try_to_timestamp(col, F.lit(COMPACT_PATTERN))))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain decimal number: optional sign, digits with an optional fraction.
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def whole_word(col: Column, word: str) -> Column:
@@ -35,7 +35,7 @@ def parse_decimal_text(col: Column, blank_value: float | None = 0.0) -> Column:
     """
     t = trim_whitespace(col)
     return (F.when(t == "", F.lit(blank_value).cast("double"))
-            .when(t.rlike(DECIMAL_TEXT), t.cast("double")))
+            .when(t.rlike(DECIMAL_TEXT), t.try_cast("double")))
 
 
 def join_name(first: Column, last: Column, sep: str = " ") -> Column:

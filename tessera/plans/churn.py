@@ -67,6 +67,20 @@ def typed_accounts(subscribers: DataFrame) -> DataFrame:
     return typed_accounts_from(accounts(subscribers))
 
 
+def subscribers_csv_ingest(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Typed accounts and quarantined records of a CSV export.
+
+    ``records`` has the subscriber columns plus ``record`` and ``reason``, as
+    :func:`tessera.sources.csv_export.read_csv_export` gives them.  The export has no missing
+    text: an empty field is empty text, which counts as a total of 0, unlike
+    text that does not parse.
+    """
+    fits = records.where(F.col("reason").isNull()).drop("record", "reason")
+    text = [name for name, dtype in fits.dtypes if dtype == "string"]
+    quarantine = records.where(F.col("reason").isNotNull()).select("record", "reason")
+    return typed_accounts(fits.fillna("", text)), quarantine
+
+
 def total_charges_repair(subscribers: DataFrame) -> DataFrame:
     """Parsed and repaired total charges with a flag for the formula repair."""
     acc = accounts(subscribers)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -78,20 +78,37 @@ def distance_band(distance, edges: Sequence[float] = BAND_EDGES_KM):
 def houses_ingest(houses: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Typed sales and quarantined rows.
 
-    A row is invalid when its date text does not parse as 'yyyyMMddTHHmmss'
+    A row is invalid when its date text does not parse as 'yyyyMMddT000000'
     or its price is NULL or not above 0; quarantined rows carry ``reason``.
     Valid rows have ``sale_date`` in place of the text and exact repeats once.
     """
+    return _typed_and_quarantined(houses, houses.columns, F.lit(None).cast("string"))
+
+
+def houses_csv_ingest(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Typed sales and quarantined records of a CSV export.
+
+    ``records`` has the house columns plus ``record`` and ``reason``, as
+    :func:`tessera.sources.csv_export.read_csv_export` gives them.  A record that fits its header
+    still has to pass the rules of :func:`houses_ingest`; the quarantine keeps
+    the text and the reason.
+    """
+    columns = [c for c in records.columns if c not in ("record", "reason")]
+    typed, quarantine = _typed_and_quarantined(records, columns, F.col("reason"))
+    return typed, quarantine.select("record", "reason")
+
+
+def _typed_and_quarantined(rows: DataFrame, columns: Sequence[str], known_fault: Column
+                           ) -> tuple[DataFrame, DataFrame]:
     day = parse_compact_day(F.col("date"))
-    reason = (F.when(day.isNull(), "unparsable date")
+    reason = (F.when(known_fault.isNotNull(), known_fault)
+              .when(day.isNull(), "unparsable date")
               .when(F.col("price").isNull(), "missing price")
               .when(F.col("price") <= 0, "price not above 0"))
-    tagged = houses.withColumn("sale_date", day).withColumn("reason", reason)
-    valid = tagged.where(F.col("reason").isNull())
-    cols = ["id", "sale_date"] + [c for c in houses.columns if c not in ("id", "date")]
-    typed = valid.select(*cols).distinct()
-    quarantine = tagged.where(F.col("reason").isNotNull()).select(*houses.columns, "reason")
-    return typed, quarantine
+    tagged = rows.withColumn("sale_date", day).withColumn("reason", reason)
+    cols = ["id", "sale_date"] + [c for c in columns if c not in ("id", "date")]
+    typed = tagged.where(F.col("reason").isNull()).select(*cols).distinct()
+    return typed, tagged.where(F.col("reason").isNotNull()).drop("sale_date")
 
 
 def price_by_distance_band(sales_df: DataFrame) -> DataFrame:
