@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.plans import churn as plan
+from tessera.plans import churn_risk
 from tessera.sources.csv_export import read_csv_export
 from tessera.sources.readers import read_table
 from tessera.sources.schemas import SCHEMAS
@@ -91,3 +92,14 @@ def monthly_charge_by_internet_service(spark: SparkSession, base_dir: str) -> Da
 def churn_service_bundles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Churned month-to-month fibre accounts per combination of four support services."""
     return plan.churn_service_bundles(_acc(spark, base_dir))
+
+
+def frequent_service_bundles(spark: SparkSession, base_dir: str, min_share: float = 0.05
+                             ) -> DataFrame:
+    """Combinations of services that at least 5% of accounts take together, with their churn rate."""
+    return plan.frequent_service_bundles(_acc(spark, base_dir), min_share)
+
+
+def churn_risk_scores(spark: SparkSession, base_dir: str, folds: int = 5) -> DataFrame:
+    """Estimated probability of churning per account, from models fitted without the account."""
+    return churn_risk.churn_risk_scores(_acc(spark, base_dir), folds)

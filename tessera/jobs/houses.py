@@ -211,3 +211,16 @@ def price_beyond_distance(spark: SparkSession, base_dir: str) -> DataFrame:
 def houses_blank_and_refill(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sales with implausible room counts blanked and every gap filled with the usual value."""
     return plan.houses_blank_and_refill(_sales(spark, base_dir))
+
+
+def nearby_sale_prices(spark: SparkSession, base_dir: str, radius_km: float = 1.0) -> DataFrame:
+    """The price of each sale against the mean price of all sales within 1 km of it."""
+    return plan.nearby_sale_prices(_sales(spark, base_dir), radius_km)
+
+
+def monthly_price_quantiles(spark: SparkSession, base_dir: str, database: str = DATABASE
+                            ) -> DataFrame:
+    """Store a small price summary per sale month; answer months, years and the whole time from them."""
+    ensure_database(spark, database)
+    save_table(plan.monthly_price_sketches(_sales(spark, base_dir)), f"{database}.monthly_price_sketches")
+    return plan.price_quantiles_by_period(spark.table(f"{database}.monthly_price_sketches"))

@@ -2,13 +2,21 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tessera.plans import daily_rentals, links
 from tessera.plans import rental as plan
+from tessera.plans import rental_history
 from tessera.plans.rental_facts import (RENTAL_COLUMNS, current_rentals, film_categories,
                                         unique_payments)
+from tessera.session import pinned
 from tessera.sources.readers import TableSet
-from tessera.sources.sinks import create_table_if_absent, ensure_database, save_table, write_table
+from tessera.sources.sinks import (create_table_if_absent, ensure_database, save_table, table_location,
+                                   write_table)
+from tessera.streaming.state import has_state
 
 DATABASE = "rental_reports"
 
@@ -300,3 +308,34 @@ def store_monthly_report(spark: SparkSession, base_dir: str, database: str = DAT
     create_table_if_absent(spark, table, report.schema)
     write_table(report, table)
     return spark.table(table)
+
+
+def rental_link_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Missing ids and unknown parents of every id link between the rental-business tables."""
+    t = _t(spark, base_dir)
+    names = {name for table, _, parent in links.LINKS for name in (table, parent)}
+    return links.link_audit({name: getattr(t, name) for name in names})
+
+
+def daily_rentals_backfill(spark: SparkSession, base_dir: str,
+                           last_run: dt.datetime = dt.datetime(2024, 12, 1),
+                           database: str = DATABASE) -> DataFrame:
+    """Bring the stored daily rental counts up to date; return the days that changed since the last run.
+
+    Without stored counts, those of the last run are stored first.
+    """
+    ensure_database(spark, database)
+    path = table_location(spark, f"{database}.daily_rentals")
+    counts = pinned(daily_rentals.counts_then_and_now(_t(spark, base_dir).rental, last_run))
+    for state in ("after",) if has_state(spark, path) else ("before", "after"):
+        known = counts.select("rental_day", F.col(f"rentals_{state}").alias("rentals"), F.col(f"customers_{state}").alias("customers"))
+        daily_rentals.bring_up_to_date(known.where("rentals > 0"), path)
+    return daily_rentals.changed_days(counts)
+
+
+def payment_rental_state(spark: SparkSession, base_dir: str, database: str = DATABASE) -> DataFrame:
+    """Write the history of all rental versions; return the rental's state at the time of each payment."""
+    t = _t(spark, base_dir)
+    ensure_database(spark, database)
+    save_table(rental_history.rental_history(t.rental), f"{database}.rental_history")
+    return rental_history.payment_rental_state(unique_payments(t.payment), spark.table(f"{database}.rental_history"))

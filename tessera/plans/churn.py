@@ -40,6 +40,9 @@ COHORTS = {
     5: ("DSL", "Month-to-month", "No", "Yes", "Yes", "No"),
     6: ("DSL", "One year", "Yes", "Yes", "Yes", "Yes"),
 }
+# Services that an account takes when the column says 'Yes'.
+BUNDLE_COLUMNS = ["PhoneService", "MultipleLines", "OnlineSecurity", "OnlineBackup", "DeviceProtection",
+                  "TechSupport", "StreamingTV", "StreamingMovies"]
 SUPPORT_COLUMNS = ["OnlineSecurity", "OnlineBackup", "DeviceProtection", "TechSupport"]
 
 
@@ -183,6 +186,30 @@ def churn_service_bundles(acc: DataFrame) -> DataFrame:
     return churned.groupBy(*SUPPORT_COLUMNS).agg(F.count(F.lit(1)).alias("number_who_churned"))
 
 
+def frequent_service_bundles(acc: DataFrame, min_share: float = 0.05) -> DataFrame:
+    """Every set of two or more services that at least ``min_share`` of all accounts take together.
+
+    Accounts are counted per exact set of services first.  There are at most
+    2^9 such sets, however many accounts, so listing the subsets of each set
+    costs nothing.
+    """
+    taken = [F.when(F.col(c) == "Yes", F.lit(c)) for c in BUNDLE_COLUMNS]
+    line = F.when(F.col("InternetService").isin("DSL", "Fiber optic"), F.col("InternetService"))
+    sets = acc.groupBy(F.array_sort(F.array_compact(F.array(*taken, line))).alias("services")).agg(
+        F.count(F.lit(1)).alias("accounts"), F.count_if(F.col("Churn") == "Yes").alias("churned"))
+    # The bits of a number tell which services are in a subset.
+    numbers = F.sequence(F.lit(0), F.shiftleft(F.lit(1), len(BUNDLE_COLUMNS) + 1) - 1)
+    within = F.filter(numbers, lambda n: n < F.pow(F.lit(2), F.size("services")))
+    subsets = F.transform(within, lambda n: F.filter(
+        "services", lambda _, i: F.call_function("getbit", n, i) == 1))
+    bundles = (sets.withColumn("bundle", F.explode(subsets)).where(F.size("bundle") >= 2)
+               .groupBy(F.array_join("bundle", ", ").alias("bundle"))
+               .agg(F.sum("accounts").alias("accounts"), F.sum("churned").alias("churned")))
+    total = sets.agg(F.sum("accounts").alias("_all"))
+    return attach_row(bundles, total).where(F.col("accounts") >= min_share * F.col("_all")).select(
+        "bundle", "accounts", "churned", (F.col("churned") * 100.0 / F.col("accounts")).alias("churn_percent"))
+
+
 def charge_per_tenure_month(total: pd.Series, tenure: pd.Series) -> pd.Series:
     """Example user row function: repaired total charge per month of tenure."""
     return total / tenure.where(tenure > 0)

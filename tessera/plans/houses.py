@@ -20,6 +20,7 @@ from tessera.functions.geo import great_circle_km
 from tessera.operators.dedup import first_by_key, one_per_key
 from tessera.operators.joins import attach_row
 from tessera.operators.profile import impute_mode, missing_counts, null_where, profile_table
+from tessera.operators.proximity import sums_within
 from tessera.operators.ranking import argmax_per_group, ordered_position, split_halves
 from tessera.operators.reshape import unpivot
 from tessera.operators.stats import (approx_quantiles, correlation_matrix, correlation_with,
@@ -407,3 +408,44 @@ def houses_blank_and_refill(sales_df: DataFrame, most_bedrooms: int = 4, most_ba
     blanked = null_where(kept, "bedrooms", F.col("bedrooms") > most_bedrooms)
     blanked = null_where(blanked, "bathrooms", F.col("bathrooms") > most_bathrooms)
     return impute_mode(blanked, ["bedrooms", "bathrooms"])
+
+
+def nearby_sale_prices(sales_df: DataFrame, radius_km: float = 1.0) -> DataFrame:
+    """Each sale's price against the mean price of all other sales strictly within the radius.
+
+    Sales are summed per coordinate first, so an address with many sales meets
+    its surroundings once.  Sales without a coordinate have no neighbours.
+    """
+    kept = sales_df.select("id", "date", "price", "lat", "long")
+    located = kept.where(F.col("lat").isNotNull() & F.col("long").isNotNull())
+    places = located.groupBy("lat", "long").agg(F.count(F.lit(1)).alias("_n"), F.sum("price").alias("_sum"))
+    near = sums_within(places, radius_km, ["_n", "_sum"])
+    others = F.coalesce(F.col("_n") - 1, F.lit(0))
+    mean = F.when(others > 0, (F.col("_sum") - F.col("price")) / others)
+    return kept.join(near, ["lat", "long"], "left").select(
+        "id", "date", "price", others.alias("neighbours"), mean.alias("mean_price_near"),
+        (F.col("price") / mean).alias("price_ratio"))
+
+
+PRICE_QUANTILES = [0.1, 0.25, 0.5, 0.75, 0.9]
+
+
+def monthly_price_sketches(sales_df: DataFrame, k: int = 800) -> DataFrame:
+    """One mergeable price summary (a KLL sketch of a few kB) and the sales count per sale month.
+
+    With ``k`` = 800 a quantile is off by less than half a percent of the sales in rank, nearly always.
+    """
+    month = month_label(parse_compact_day(F.col("date")))
+    return sales_df.select(month.alias("month"), "price").where(F.col("month").isNotNull()).groupBy("month").agg(
+        F.count(F.lit(1)).alias("sales"), F.kll_sketch_agg_double("price", F.lit(k)).alias("sketch"))
+
+
+def price_quantiles_by_period(sketches: DataFrame, quantiles: Sequence[float] = PRICE_QUANTILES) -> DataFrame:
+    """Price quantiles of every month, every year and the whole time, from the stored summaries alone."""
+    periods = F.array(F.col("month"), F.substring("month", 1, 4), F.lit("all"))
+    merged = sketches.withColumn("period", F.explode(periods)).groupBy("period").agg(
+        F.sum("sales").alias("sales"), F.kll_merge_agg_double("sketch").alias("sketch"))
+    answers = F.array(*[F.struct(F.lit(float(q)).alias("quantile"),
+                                 F.kll_sketch_get_quantile_double("sketch", F.lit(float(q))).alias("price_estimate"))
+                        for q in quantiles])
+    return merged.select("period", "sales", F.inline(answers)).select("period", "quantile", "sales", "price_estimate")

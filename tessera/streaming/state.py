@@ -74,7 +74,7 @@ def upsert_latest(batch: DataFrame, state_path: str, keys: Sequence[str], order_
                         bucket_of)
     if batch.isEmpty():
         return fresh.select(BUCKET)
-    if any(_versions(spark, state_path).values()):
+    if has_state(spark, state_path):
         # The touched buckets are partition values, so the scan of the old
         # rows is pruned to those folders.
         touched = fresh.select(BUCKET).distinct()
@@ -90,6 +90,11 @@ def upsert_latest(batch: DataFrame, state_path: str, keys: Sequence[str], order_
     return spark.read.parquet(folder).select(F.col(BUCKET).cast("long")).distinct()
 
 
+def has_state(spark: SparkSession, state_path: str) -> bool:
+    """Whether a complete version of the table exists at ``state_path``."""
+    return any(_versions(spark, state_path).values())
+
+
 def read_state(spark: SparkSession, state_path: str, keep_bucket: bool = False) -> DataFrame:
     """The table at ``state_path``; the bucket column is dropped unless asked for."""
     folders = [f"{state_path}/{VERSION}={n}" for n, done in sorted(_versions(spark, state_path).items()) if done]
