@@ -178,8 +178,9 @@ def identify(docs: DataFrame, model: LanguageModel, penalty: float = 15.0, carry
     Returns one row per input row: doc_id, lang_pred (the language with most
     letters; ``und`` for a text that is null or has no letter, or if nothing
     was learned), score (its share of the letters), spans (language, first
-    word, number of words); with ``carry``, the input's columns come first and
-    must not have these names. Only the text is read for a prediction.
+    word, number of words); with ``carry``, the input's row comes first as a
+    struct named row, so its columns may have any name. Only the text is read
+    for a prediction.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     spans = pa.list_(pa.struct([("lang", pa.string()), ("first_word", pa.int64()), ("n_words", pa.int64())]))
@@ -219,4 +220,4 @@ def identify(docs: DataFrame, model: LanguageModel, penalty: float = 15.0, carry
         f"row {docs.select(row.alias('row')).schema['row'].dataType.simpleString()}, lang_pred string, score double, "
         "spans array<struct<lang: string, first_word: long, n_words: long>>",
     )
-    return labels.select("row.*", "lang_pred", "score", "spans")
+    return labels.select("row" if carry else "row.*", "lang_pred", "score", "spans")

@@ -303,3 +303,11 @@ def test_every_call_is_a_message(spark):
 
 def test_vocabulary_folder_is_named_by_the_environment():
     assert tokens.tokenizer_file("x").startswith(os.environ["TOKENIZER_DIR"])
+
+
+def test_the_language_stage_keeps_columns_of_any_name(spark):
+    columns = "doc_id long, text string, lang string, source string, score double, spans string, lang_pred string, row int"
+    rows = [(i, words(i, 30), "en" if i % 2 else None, "s", 0.5, "mine", "x", i) for i in range(8)] + [(9, "12", "en", "s", 0.5, "mine", "x", 9)]
+    kept = corpus_pipeline.with_language(spark, spark.createDataFrame(rows, columns), "")
+    assert kept.columns == [c.split()[0] for c in columns.split(", ")]
+    assert sorted(map(tuple, kept.collect())) == [(*row[:2], "en", *row[3:]) for row in rows[:8]]
