@@ -18,7 +18,7 @@ def with_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     labelled = language_id.identify(docs, model, carry=True).where("lang_pred != 'und'")
-    return labelled.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    return labelled.select(*[F.coalesce("row.lang", "lang_pred").alias(c) if c == "lang" else F.col(f"row.`{c}`") for c in docs.columns])
 
 
 def without_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
