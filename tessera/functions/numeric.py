@@ -42,9 +42,3 @@ def cents(amount: Column) -> Column:
 def percent_change(current: Column, previous: Column, digits: int = 1) -> Column:
     """``(current - previous) / previous * 100`` of money, rounded; 0 when previous is 0 or NULL."""
     return rounded_ratio(cents(current) - cents(previous), cents(previous), digits, 100)
-
-
-def safe_ratio(num: Column, den: Column, default: float | None = 0.0) -> Column:
-    """Plain double ratio with a default for a zero or NULL divisor."""
-    ratio = F.try_divide(num.cast("double"), den.cast("double"))
-    return F.coalesce(ratio, F.lit(default)) if default is not None else ratio

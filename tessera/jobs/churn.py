@@ -6,9 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tessera.plans import churn as plan
 from tessera.plans import churn_risk
-from tessera.sources.csv_export import read_csv_export
 from tessera.sources.readers import read_table
-from tessera.sources.schemas import SCHEMAS
 from tessera.sources.sinks import ensure_database, save_table
 
 DATABASE = "subscriber"
@@ -32,18 +30,6 @@ def subscribers_ingest(spark: SparkSession, base_dir: str, database: str = DATAB
     return spark.table(f"{database}.accounts")
 
 
-def subscribers_csv_ingest(spark: SparkSession, csv_path: str, database: str = DATABASE
-                           ) -> DataFrame:
-    """Load a headed CSV of subscribers, line breaks in text included: write the typed accounts and
-    the quarantined records; return the accounts."""
-    typed, quarantine = plan.subscribers_csv_ingest(
-        read_csv_export(spark, csv_path, SCHEMAS["subscribers"], multi_line=True))
-    ensure_database(spark, database)
-    save_table(typed, f"{database}.accounts_from_csv")
-    save_table(quarantine, f"{database}.csv_quarantine")
-    return spark.table(f"{database}.accounts_from_csv")
-
-
 def total_charges_repair(spark: SparkSession, base_dir: str) -> DataFrame:
     """Text total charges parsed to numbers, blanks and zeros repaired from tenure x monthly."""
     return plan.total_charges_repair(_raw(spark, base_dir))

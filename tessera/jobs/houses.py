@@ -6,9 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tessera.plans import churn as churn_plan
 from tessera.plans import houses as plan
-from tessera.sources.csv_export import read_csv_export
 from tessera.sources.readers import read_table
-from tessera.sources.schemas import SCHEMAS
 from tessera.sources.sinks import ensure_database, save_table
 
 DATABASE = "property"
@@ -31,16 +29,6 @@ def houses_ingest(spark: SparkSession, base_dir: str, database: str = DATABASE)
     return spark.table(f"{database}.house_sales")
 
 
-def houses_csv_ingest(spark: SparkSession, csv_path: str, database: str = DATABASE) -> DataFrame:
-    """Load a headed CSV of house sales: write the typed sales and the quarantined records; return the sales."""
-    typed, quarantine = plan.houses_csv_ingest(
-        read_csv_export(spark, csv_path, SCHEMAS["houses"]))
-    ensure_database(spark, database)
-    save_table(typed, f"{database}.house_sales_from_csv")
-    save_table(quarantine, f"{database}.house_csv_quarantine")
-    return spark.table(f"{database}.house_sales_from_csv")
-
-
 def price_by_distance_band(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean price and sales per distance band from the cheapest sale (cuts at 20, 40, 60 km)."""
     return plan.price_by_distance_band(_sales(spark, base_dir))

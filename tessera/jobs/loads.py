@@ -1,4 +1,4 @@
-"""Loading the raw rental-business exports into catalog tables."""
+"""Loading raw exports, Parquet and CSV, into catalog tables."""
 
 from __future__ import annotations
 
@@ -8,8 +8,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.plans import churn, houses
+from tessera.sources.csv_export import read_csv_export
 from tessera.sources.readers import read_table
-from tessera.sources.schemas import RENTAL_TABLES
+from tessera.sources.schemas import RENTAL_TABLES, SCHEMAS
 from tessera.sources.sinks import ensure_database, save_table
 
 DATABASE = "rental_raw"
@@ -46,3 +48,25 @@ def rental_tables_load(spark: SparkSession, base_dir: str, database: str = DATAB
     with ThreadPoolExecutor(max_workers=min(parallel_writes, len(names))) as pool:
         reports = list(pool.map(lambda name: _load_one(spark, base_dir, database, name), names))
     return reduce(DataFrame.unionByName, reports)
+
+
+def houses_csv_ingest(spark: SparkSession, csv_path: str, database: str = "property") -> DataFrame:
+    """Load a headed CSV of house sales: write the typed sales and the quarantined records; return the sales."""
+    typed, quarantine = houses.houses_csv_ingest(
+        read_csv_export(spark, csv_path, SCHEMAS["houses"]))
+    ensure_database(spark, database)
+    save_table(typed, f"{database}.house_sales_from_csv")
+    save_table(quarantine, f"{database}.house_csv_quarantine")
+    return spark.table(f"{database}.house_sales_from_csv")
+
+
+def subscribers_csv_ingest(spark: SparkSession, csv_path: str, database: str = "subscriber"
+                           ) -> DataFrame:
+    """Load a headed CSV of subscribers, line breaks in text included: write the typed accounts and
+    the quarantined records; return the accounts."""
+    typed, quarantine = churn.subscribers_csv_ingest(
+        read_csv_export(spark, csv_path, SCHEMAS["subscribers"], multi_line=True))
+    ensure_database(spark, database)
+    save_table(typed, f"{database}.accounts_from_csv")
+    save_table(quarantine, f"{database}.csv_quarantine")
+    return spark.table(f"{database}.accounts_from_csv")

@@ -7,19 +7,17 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.jobs.snapshot import DATABASE, current, store_snapshot
 from tessera.plans import daily_rentals, links
 from tessera.plans import rental as plan
 from tessera.plans import rental_history
-from tessera.plans.rental_facts import (RENTAL_COLUMNS, current_rentals, film_categories,
-                                        unique_payments)
+from tessera.plans.rental_facts import film_categories, unique_payments
 from tessera.session import pinned
 from tessera.sources.readers import TableSet
 from tessera.sources.sinks import (create_table_if_absent, ensure_database, save_table, table_location,
                                    write_table)
 from tessera.streaming.state import has_state
 
-DATABASE = "rental_reports"
-
 
 def _t(spark: SparkSession, base_dir: str) -> TableSet:
     return TableSet(spark, base_dir)
@@ -77,7 +75,7 @@ def film_description_char_frequency(spark: SparkSession, base_dir: str) -> DataF
 
 def customer_rental_duration(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean time from rental to return per customer, over returned current rentals."""
-    return plan.customer_rental_duration(current_rentals(_t(spark, base_dir).rental))
+    return plan.customer_rental_duration(current(_t(spark, base_dir)))
 
 
 def customer_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -90,26 +88,28 @@ def customer_top_categories(spark: SparkSession, base_dir: str, n: int = 3,
                             pad: bool = False) -> DataFrame:
     """Each customer's three most-rented film categories, as three columns."""
     t = _t(spark, base_dir)
-    return plan.customer_top_categories(current_rentals(t.rental), t.inventory, t.film,
+    return plan.customer_top_categories(current(t), t.inventory, t.film,
                                         film_categories(t.film_category, t.category), n, pad)
 
 
 def city_rentals_per_customer(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per city: rentals, distinct customers and whole rentals per customer."""
     t = _t(spark, base_dir)
-    return plan.city_rentals_per_customer(current_rentals(t.rental), t.renter, t.address)
+    return plan.city_rentals_per_customer(current(t), t.renter, t.address)
 
 
 def top_customers(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     """The ten customers who rented the most distinct films."""
     t = _t(spark, base_dir)
-    return plan.top_customers(current_rentals(t.rental), t.inventory, k)
+    return plan.top_customers(current(t), t.inventory, k)
 
 
 def top_customer_payments(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     """Mean payment and paid-rental count of the ten customers with the most distinct films."""
     t = _t(spark, base_dir)
-    return plan.top_customer_payments(current_rentals(t.rental), t.inventory,
+    # Used twice, so the feed is merged once for both.
+    rentals = pinned(current(t).select("rental_id", "inventory_id", "customer_id"))
+    return plan.top_customer_payments(rentals, t.inventory,
                                       unique_payments(t.payment), k)
 
 
@@ -117,7 +117,7 @@ def high_spend_customers(spark: SparkSession, base_dir: str, threshold: float =
                          ) -> DataFrame:
     """Customers whose rentals brought in more than a threshold (100) in payments."""
     t = _t(spark, base_dir)
-    return plan.high_spend_customers(t.renter, current_rentals(t.rental),
+    return plan.high_spend_customers(t.renter, current(t),
                                      unique_payments(t.payment), threshold)
 
 
@@ -125,7 +125,7 @@ def frequent_renters(spark: SparkSession, base_dir: str, threshold: int = 10,
                      domain: str | None = None) -> DataFrame:
     """Name and email of customers with more than ten distinct films, optionally one email domain."""
     t = _t(spark, base_dir)
-    return plan.frequent_renters(current_rentals(t.rental), t.inventory, t.renter, threshold,
+    return plan.frequent_renters(current(t), t.inventory, t.renter, threshold,
                                  domain)
 
 
@@ -135,7 +135,7 @@ def customers_by_film_criteria(spark: SparkSession, base_dir: str,
     """Customers who rented a film with replacement cost over 20 in one of the listed categories."""
     t = _t(spark, base_dir)
     return plan.customers_by_film_criteria(
-        current_rentals(t.rental), t.inventory, t.film,
+        current(t), t.inventory, t.film,
         film_categories(t.film_category, t.category), t.renter, categories, min_cost)
 
 
@@ -144,39 +144,41 @@ def customers_without_category(spark: SparkSession, base_dir: str, category: str
     """Customers who never rented a film of the category (Horror), non-renters included."""
     t = _t(spark, base_dir)
     return plan.customers_without_category(
-        t.renter, current_rentals(t.rental), t.inventory, t.film,
+        t.renter, current(t), t.inventory, t.film,
         film_categories(t.film_category, t.category), category)
 
 
 def customers_of_actor(spark: SparkSession, base_dir: str, actor_id: int = 1) -> DataFrame:
     """Customers who rented any film featuring the given actor."""
     t = _t(spark, base_dir)
-    return plan.customers_of_actor(t.actor, t.film_actor, current_rentals(t.rental),
+    return plan.customers_of_actor(t.actor, t.film_actor, current(t),
                                    t.inventory, t.renter, actor_id)
 
 
 def rentals_by_rating(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current rentals per film rating."""
     t = _t(spark, base_dir)
-    return plan.rentals_by_rating(current_rentals(t.rental), t.inventory, t.film)
+    return plan.rentals_by_rating(current(t), t.inventory, t.film)
 
 
 def mean_rentals_per_film(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean rentals per film over the films rented at least once."""
     t = _t(spark, base_dir)
-    return plan.mean_rentals_per_film(current_rentals(t.rental), t.inventory)
+    return plan.mean_rentals_per_film(current(t), t.inventory)
 
 
 def popular_films_out_of_stock(spark: SparkSession, base_dir: str) -> DataFrame:
     """Films rented more often than the average film that have no copy in store now."""
     t = _t(spark, base_dir)
-    return plan.popular_films_out_of_stock(current_rentals(t.rental), t.inventory, t.film)
+    # Used three times, so the feed is merged once for all.
+    rentals = pinned(current(t).select("inventory_id", "return_date"))
+    return plan.popular_films_out_of_stock(rentals, t.inventory, t.film)
 
 
 def category_top_films(spark: SparkSession, base_dir: str, n: int = 5) -> DataFrame:
     """The five most-rented films of each category, with rentals and payment revenue."""
     t = _t(spark, base_dir)
-    return plan.category_top_films(current_rentals(t.rental), t.inventory, t.film,
+    return plan.category_top_films(current(t), t.inventory, t.film,
                                    film_categories(t.film_category, t.category),
                                    unique_payments(t.payment), n)
 
@@ -186,7 +188,7 @@ def trailing_top_films(spark: SparkSession, base_dir: str, as_of=None, days: int
     """The ten most-rented titles of the 90 days before a reference time."""
     import datetime as dt
     t = _t(spark, base_dir)
-    return plan.trailing_top_films(current_rentals(t.rental), t.inventory, t.film,
+    return plan.trailing_top_films(current(t), t.inventory, t.film,
                                    as_of or dt.datetime(2025, 1, 1), days, k)
 
 
@@ -199,20 +201,20 @@ def film_stock(spark: SparkSession, base_dir: str) -> DataFrame:
 def unreturned_rentals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Copies currently rented out and not yet returned."""
     t = _t(spark, base_dir)
-    return plan.unreturned_rentals(current_rentals(t.rental), t.inventory)
+    return plan.unreturned_rentals(current(t), t.inventory)
 
 
 def film_vs_average(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rentals per rented film, flagged 'True' or 'False' for being above the film average."""
     t = _t(spark, base_dir)
-    return plan.film_vs_average(current_rentals(t.rental), t.inventory, t.film)
+    return plan.film_vs_average(current(t), t.inventory, t.film)
 
 
 def busy_ratings_in_year(spark: SparkSession, base_dir: str, year: int = 2022,
                          threshold: int = 50) -> DataFrame:
     """Film ratings with more than 50 rentals starting in the given year."""
     t = _t(spark, base_dir)
-    return plan.busy_ratings_in_year(current_rentals(t.rental), t.inventory, t.film, year,
+    return plan.busy_ratings_in_year(current(t), t.inventory, t.film, year,
                                      threshold)
 
 
@@ -228,20 +230,20 @@ def long_duration_categories(spark: SparkSession, base_dir: str,
 def top_categories(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
     """The five most-rented film categories."""
     t = _t(spark, base_dir)
-    return plan.top_categories(current_rentals(t.rental), t.inventory,
+    return plan.top_categories(current(t), t.inventory,
                                film_categories(t.film_category, t.category), k)
 
 
 def store_lost_inventory_cost(spark: SparkSession, base_dir: str) -> DataFrame:
     """Replacement cost per store of copies not back in store, never-rented copies counted."""
     t = _t(spark, base_dir)
-    return plan.store_lost_inventory_cost(t.film, t.inventory, current_rentals(t.rental))
+    return plan.store_lost_inventory_cost(t.film, t.inventory, current(t))
 
 
 def store_list_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
     """List revenue per store: each rental valued at its film's rate, by the copy's store."""
     t = _t(spark, base_dir)
-    return plan.store_list_revenue(current_rentals(t.rental), t.inventory, t.film)
+    return plan.store_list_revenue(current(t), t.inventory, t.film)
 
 
 def store_payments(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -259,7 +261,7 @@ def store_revenue_gap(spark: SparkSession, base_dir: str) -> DataFrame:
 def store_duration_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean rental duration and payment total per store of the rented copy."""
     t = _t(spark, base_dir)
-    return plan.store_duration_revenue(t.inventory, current_rentals(t.rental),
+    return plan.store_duration_revenue(t.inventory, current(t),
                                        unique_payments(t.payment))
 
 
@@ -267,14 +269,14 @@ def store_seasonal_activity(spark: SparkSession, base_dir: str,
                             months: tuple[int, ...] = (4, 5, 6)) -> DataFrame:
     """Mean rental duration and payment total per store for payments made April to June."""
     t = _t(spark, base_dir)
-    return plan.store_seasonal_activity(t.inventory, current_rentals(t.rental),
+    return plan.store_seasonal_activity(t.inventory, current(t),
                                         unique_payments(t.payment), months)
 
 
 def store_performance(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per store: list revenue from its copies and the mean payment of its customers."""
     t = _t(spark, base_dir)
-    return plan.store_performance(t.inventory, current_rentals(t.rental), t.film, t.renter,
+    return plan.store_performance(t.inventory, current(t), t.film, t.renter,
                                   unique_payments(t.payment))
 
 
@@ -288,20 +290,17 @@ def current_rental_snapshot(spark: SparkSession, base_dir: str, database: str =
                             ) -> DataFrame:
     """Merge the rental feed once into a stored table of current rentals and return that table.
 
-    The functions in :mod:`tessera.plans` that take ``current`` accept the
-    stored table, so many analyses can share one merge of the feed.
+    From then on the rental and report jobs read this table instead of the
+    feed, until the feed's files change.
     """
-    ensure_database(spark, database)
-    current = current_rentals(_t(spark, base_dir).rental).select(*RENTAL_COLUMNS)
-    save_table(current, f"{database}.current_rentals")
-    return spark.table(f"{database}.current_rentals")
+    return store_snapshot(spark, base_dir, database)
 
 
 def store_monthly_report(spark: SparkSession, base_dir: str, database: str = DATABASE
                          ) -> DataFrame:
     """Write the monthly report per store, overwriting an earlier run, and return it."""
     t = _t(spark, base_dir)
-    report = plan.store_monthly_report(t.store, t.inventory, current_rentals(t.rental), t.film,
+    report = plan.store_monthly_report(t.store, t.inventory, current(t), t.film,
                                        unique_payments(t.payment))
     table = f"{database}.store_monthly_report"
     ensure_database(spark, database)

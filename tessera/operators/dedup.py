@@ -25,11 +25,6 @@ def latest_by_key(df: DataFrame, key: str | Sequence[str], order_col: str,
     return df.groupBy(*keys).agg(F.max(order_col).alias(order_col), *latest)
 
 
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Exact repeated rows kept once."""
-    return df.distinct()
-
-
 def one_per_key(df: DataFrame, key: str | Sequence[str]) -> DataFrame:
     """One row per key where rows sharing the key are identical copies."""
     keys = [key] if isinstance(key, str) else list(key)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.operators.joins import attach_row
-from tessera.operators.stats import smallest_mode
+from tessera.operators.reshape import unpivot
 
 
 def profile_table(df: DataFrame) -> DataFrame:
@@ -66,13 +66,14 @@ def missing_counts(df: DataFrame, subset_name: str, subset: Sequence[str]) -> Da
 def impute_mode(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Fill NULLs of each column with its smallest mode, computed before filling.
 
-    The modes form one row, attached to every row by broadcast.
+    All columns are counted in one melted pass (numbers as doubles); the modes
+    form one row, attached to every row by broadcast.
     """
-    mode_row = None
-    for c in cols:
-        m = smallest_mode(df, c, name=f"_mode_{c}")
-        mode_row = m if mode_row is None else mode_row.crossJoin(m)
-    out = attach_row(df, mode_row)
-    for c in cols:
-        out = out.withColumn(c, F.coalesce(F.col(c), F.col(f"_mode_{c}")))
-    return out.drop(*[f"_mode_{c}" for c in cols])
+    types = dict(df.dtypes)
+    common = "string" if "string" in {types[c] for c in cols} else "double"
+    melted = unpivot(df, [], cols, "_column", "_value", value_type=common).where(F.col("_value").isNotNull())
+    counts = melted.groupBy("_column", "_value").agg(F.count(F.lit(1)).alias("_n"))
+    ranked = F.struct((-F.col("_n")).alias("n"), F.col("_value").alias("v"))
+    modes = counts.agg(*[F.min(F.when(F.col("_column") == c, ranked))["v"].cast(types[c]).alias(f"_mode_{c}") for c in cols])
+    filled = attach_row(df, modes)
+    return filled.select(*[F.coalesce(F.col(c), F.col(f"_mode_{c}")).alias(c) if c in cols else F.col(c) for c in df.columns])

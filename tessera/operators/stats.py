@@ -11,7 +11,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.operators.joins import attach_row, join_null_safe
@@ -90,8 +90,9 @@ def modes(df: DataFrame, value_cols: Sequence[str], group_cols: Sequence[str] =
 def smallest_mode(df: DataFrame, value_col: str, group_cols: Sequence[str] = (),
                   name: str | None = None) -> DataFrame:
     """The smallest of the tied modes of ``value_col`` per group."""
-    m = modes(df, [value_col], group_cols, value_type=dict(df.dtypes)[value_col])
-    return m.groupBy(*group_cols).agg(F.min("mode_value").alias(name or value_col))
+    counts = df.where(F.col(value_col).isNotNull()).groupBy(*group_cols, value_col).agg(F.count(F.lit(1)).alias("_n"))
+    best = F.min(F.struct((-F.col("_n")).alias("n"), F.col(value_col).alias("v")))
+    return counts.groupBy(*group_cols).agg(best["v"].alias(name or value_col))
 
 
 def threshold_shares(df: DataFrame, col: str, value, below: str = "below_pct",
@@ -216,9 +217,3 @@ def approx_quantiles(df: DataFrame, col: str, quantiles: Sequence[float], name:
     return est.select(F.posexplode("_est").alias("_i", name)).select(
         F.element_at(F.array(*[F.lit(q) for q in qs]), F.col("_i") + 1).alias("quantile"),
         name)
-
-
-def window_share(df: DataFrame, count_col: str, within: Sequence[str], name: str) -> DataFrame:
-    """Share of ``count_col`` within small groups using a partitioned window."""
-    w = Window.partitionBy(*within)
-    return df.withColumn(name, F.col(count_col) * 100.0 / F.sum(count_col).over(w))

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from tessera.functions.text import parse_decimal_text
 from tessera.operators.joins import attach_row
-from tessera.operators.profile import key_uniqueness
+from tessera.operators.profile import fill_missing, key_uniqueness
 from tessera.operators.reshape import unpivot
 from tessera.operators.stats import exact_median, modes, with_share
 from tessera.operators.udf import apply_groups, apply_rows
@@ -81,7 +81,7 @@ def subscribers_csv_ingest(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     fits = records.where(F.col("reason").isNull()).drop("record", "reason")
     text = [name for name, dtype in fits.dtypes if dtype == "string"]
     quarantine = records.where(F.col("reason").isNotNull()).select("record", "reason")
-    return typed_accounts(fits.fillna("", text)), quarantine
+    return typed_accounts(fill_missing(fits, dict.fromkeys(text, ""))), quarantine
 
 
 def total_charges_repair(subscribers: DataFrame) -> DataFrame:

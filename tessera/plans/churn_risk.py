@@ -10,6 +10,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.operators.profile import fill_missing
 from tessera.plans.churn import typed_accounts_from
 from tessera.session import pinned
 
@@ -29,7 +30,7 @@ def churn_risk_scores(acc: DataFrame, folds: int = 5) -> DataFrame:
     typed = typed_accounts_from(acc).withColumn("log_tenure", F.log1p("tenure"))
     traits = [c for c, dtype in typed.dtypes if dtype == "string" and c not in ("customerID", "Churn")]
     known = typed.withColumn("TotalCharges", F.coalesce("TotalCharges", F.col("tenure") * F.col("MonthlyCharges")))
-    filled = known.fillna(0, NUMBERS).fillna("", traits)
+    filled = fill_missing(known, dict.fromkeys(NUMBERS, 0) | dict.fromkeys(traits, ""))
     features = FeatureHasher(inputCols=[*traits, *NUMBERS], outputCol="features", numFeatures=1024)
     data = pinned(features.transform(filled).select(
         "customerID", (F.col("Churn") == "Yes").alias("churned"),

@@ -27,6 +27,7 @@ from tessera.operators.stats import (approx_quantiles, correlation_matrix, corre
                                      exact_median, modes, smallest_mode, threshold_shares,
                                      value_counts, with_share)
 from tessera.operators.udf import apply_groups, apply_rows
+from tessera.session import pinned
 
 NUMERIC_COLUMNS = ["price", "bedrooms", "bathrooms", "sqft_living", "sqft_lot", "floors",
                    "waterfront", "view", "condition", "grade", "sqft_above", "sqft_basement",
@@ -188,6 +189,8 @@ def cluster_vs_overall(sales_df: DataFrame, radius_km: float = 10.0) -> DataFram
     scoped = d.withColumn("scope", F.explode(
         F.when(F.col("distance_km") < radius_km, F.array(F.lit("cluster"), F.lit("overall")))
         .otherwise(F.array(F.lit("overall")))))
+    # Three statistics share one pass over the table.
+    scoped = pinned(scoped.select("scope", "price", "grade", "yr_built"))
     base = scoped.groupBy("scope").agg(F.avg("price").alias("mean_price"),
                                        F.count(F.lit(1)).alias("sales"))
     grade = smallest_mode(scoped, "grade", ["scope"], name="modal_grade")

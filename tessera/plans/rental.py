@@ -17,9 +17,9 @@ from tessera.operators.profile import key_uniqueness
 from tessera.operators.ranking import top_k, top_n_per_group
 from tessera.operators.reshape import pivot_ranked
 from tessera.operators.text import char_frequency
-from tessera.plans.rental_facts import (distinct_films_per_customer, film_categories,
-                                        payments_per_customer, payments_per_rental,
-                                        rental_facts, rentals_per_copy, rentals_per_film)
+from tessera.plans.rental_facts import (distinct_films_per_customer, payments_per_customer,
+                                        payments_per_rental, rental_facts, rentals_per_copy,
+                                        rentals_per_film)
 
 MONEY = T.DecimalType(18, 2)
 

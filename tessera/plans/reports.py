@@ -6,6 +6,8 @@ per customer and day however skewed the customers are.  Everything after
 the per-day aggregates holds one row per active date (bounded by the
 calendar), which is why the running totals and previous-period values use
 ordered windows without a partition.
+
+``current`` is one row per rental, its latest version.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from pyspark.sql import types as T
 
 from tessera.functions.dates import duration_seconds, month_label
 from tessera.functions.numeric import cents, percent_change, rounded_ratio
-from tessera.plans.rental_facts import current_rentals, unique_payments
+from tessera.plans.rental_facts import unique_payments
 from tessera.sources.sinks import create_table_if_absent, ensure_database, write_table
 
 MONEY = T.DecimalType(18, 2)
@@ -80,11 +82,10 @@ def _finish(base: DataFrame, order: Column, grain: str, id_col: str, period: Col
     )
 
 
-def daily_measures(rental: DataFrame, payment: DataFrame, renter: DataFrame,
+def daily_measures(current: DataFrame, payment: DataFrame, renter: DataFrame,
                    address: DataFrame, focus_country: str = "India") -> DataFrame:
     """Per active date: rentals, customers served, payments, payers, revenue, focus payments."""
-    cur = current_rentals(rental, ["rental_id", "rental_date", "customer_id", "last_update"])
-    per_cust_day = (cur.groupBy(F.to_date("rental_date").alias("day"), "customer_id")
+    per_cust_day = (current.groupBy(F.to_date("rental_date").alias("day"), "customer_id")
                     .agg(F.count(F.lit(1)).alias("k")))
     rentals = per_cust_day.groupBy("day").agg(F.sum("k").alias("rentals"),
                                               F.count(F.lit(1)).alias("customers_served"))
@@ -105,10 +106,10 @@ def daily_measures(rental: DataFrame, payment: DataFrame, renter: DataFrame,
                                                               F.lit(0).cast(MONEY)))
 
 
-def daily_report(rental: DataFrame, payment: DataFrame, renter: DataFrame, address: DataFrame,
+def daily_report(current: DataFrame, payment: DataFrame, renter: DataFrame, address: DataFrame,
                  focus_country: str = "India") -> DataFrame:
     """The daily KPI table, one row per active date (the calendar is not filled)."""
-    base = daily_measures(rental, payment, renter, address, focus_country)
+    base = daily_measures(current, payment, renter, address, focus_country)
     return _finish(base, F.col("day"), "daily", "day_id", F.col("day"), "daily_date",
                    "number_of_payments")
 
@@ -147,10 +148,9 @@ def store_report(spark: SparkSession, df: DataFrame, table: str, schema: T.Struc
     return spark.table(table)
 
 
-def monthly_distinct_customers(rental: DataFrame, payment: DataFrame) -> DataFrame:
+def monthly_distinct_customers(current: DataFrame, payment: DataFrame) -> DataFrame:
     """True distinct renters and payers per 'yyyy-MM' month with any activity."""
-    cur = current_rentals(rental, ["rental_id", "rental_date", "customer_id", "last_update"])
-    renters = (cur.select(month_label(F.col("rental_date")).alias("month"), "customer_id")
+    renters = (current.select(month_label(F.col("rental_date")).alias("month"), "customer_id")
                .distinct().groupBy("month").agg(F.count(F.lit(1)).alias("renters")))
     payers = (unique_payments(payment)
               .select(month_label(F.col("payment_date")).alias("month"), "customer_id")
@@ -160,10 +160,9 @@ def monthly_distinct_customers(rental: DataFrame, payment: DataFrame) -> DataFra
                        F.coalesce("payers", F.lit(0)).cast("long").alias("payers"))
 
 
-def activity_dates(rental: DataFrame, payment: DataFrame) -> DataFrame:
+def activity_dates(current: DataFrame, payment: DataFrame) -> DataFrame:
     """Calendar dates with a rental start or a payment, flagged by source."""
-    cur = current_rentals(rental, ["rental_id", "rental_date", "last_update"])
-    r = cur.select(F.to_date("rental_date").alias("activity_date")).distinct() \
+    r = current.select(F.to_date("rental_date").alias("activity_date")).distinct() \
         .withColumn("has_rental", F.lit(True))
     p = payment.select(F.to_date("payment_date").alias("activity_date")).distinct() \
         .withColumn("has_payment", F.lit(True))
@@ -172,7 +171,7 @@ def activity_dates(rental: DataFrame, payment: DataFrame) -> DataFrame:
                        F.coalesce("has_payment", F.lit(False)).alias("has_payment"))
 
 
-def daily_distinct_customers_approx(rental: DataFrame, lg_config_k: int = 14) -> DataFrame:
+def daily_distinct_customers_approx(current: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """HyperLogLog estimate of distinct renters per rental day.
 
     Uses the mergeable DataSketches HLL aggregate: a day's sketch starts as
@@ -182,21 +181,19 @@ def daily_distinct_customers_approx(rental: DataFrame, lg_config_k: int = 14) ->
     small days stay exact and a partial sketch per task is merged after the
     shuffle instead of moving ids.
     """
-    cur = current_rentals(rental, ["rental_id", "rental_date", "customer_id", "last_update"])
-    return cur.where(F.col("rental_date").isNotNull()).groupBy(
+    return current.where(F.col("rental_date").isNotNull()).groupBy(
         F.to_date("rental_date").alias("rental_day")).agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_config_k))
         .cast("double").alias("customers_estimate"))
 
 
-def daily_customer_sketches(rental: DataFrame, lg_config_k: int = 14) -> DataFrame:
+def daily_customer_sketches(current: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """One mergeable HLL sketch of renter ids per rental day (binary column ``sketch``).
 
     Stored sketches let any coarser period be counted later by merging the
     days' sketches, without reading the rental feed again.
     """
-    cur = current_rentals(rental, ["rental_id", "rental_date", "customer_id", "last_update"])
-    return cur.where(F.col("rental_date").isNotNull()).groupBy(
+    return current.where(F.col("rental_date").isNotNull()).groupBy(
         F.to_date("rental_date").alias("rental_day")).agg(
         F.hll_sketch_agg("customer_id", lg_config_k).alias("sketch"))
 

@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pytest
 
-from tessera.jobs import churn, houses
+from tessera.jobs import houses, loads
 from tessera.sources.csv_export import DIALECT, read_csv_export
 from tessera.sources.readers import read_table
 from tessera.sources.schemas import SCHEMAS
@@ -39,7 +39,7 @@ def test_house_fields_follow_the_header_and_broken_records_are_kept_apart(spark)
     lines = [",".join(row[c] for c in header) for row in good]
     want = {",".join(row[c] for c in header): reason for reason, rows in bad.items() for row in rows}
     want |= {lines[0] + ",9": "wrong number of fields", "1,2": "wrong number of fields"}
-    got = houses.houses_csv_ingest(spark, csv_file(",".join(header), *lines, *want), database="csv_houses")
+    got = loads.houses_csv_ingest(spark, csv_file(",".join(header), *lines, *want), database="csv_houses")
     assert got.columns == ["id", "sale_date", *[c for c in HOUSE_COLUMNS if c not in ("id", "date")]]
     rows = {r.id: r for r in got.collect()}
     assert got.count() == 2 and str(rows[1].sale_date) == "2021-05-02" and rows[1].price == 250000.5
@@ -66,7 +66,7 @@ def test_subscriber_text_comes_back_unchanged(spark):
     frame = spark.createDataFrame([*rows, rows[1], tuple(older[n] for n in names)], SCHEMAS["subscribers"])
     folder = tempfile.mkdtemp(prefix="csv-", dir="/tmp") + "/subscribers"
     frame.write.options(**DIALECT).csv(folder)
-    got = churn.subscribers_csv_ingest(spark, folder, database="csv_subscribers")
+    got = loads.subscribers_csv_ingest(spark, folder, database="csv_subscribers")
     assert got.columns == names
     found = {r.customerID: r for r in got.collect()}
     assert len(found) == got.count() == len(rows)
@@ -81,7 +81,7 @@ def test_subscriber_records_that_do_not_fit_are_quarantined(spark):
     fields = dict.fromkeys(names, "No") | {"customerID": "c1", "SeniorCitizen": "0", "tenure": "3", "MonthlyCharges": "9.5"}
     line = ",".join(fields.values())
     broken = {line.replace("9.5", "cheap"): "MonthlyCharges is not a number", f'{line},"a\nb"': "wrong number of fields"}
-    got = churn.subscribers_csv_ingest(spark, csv_file(",".join(names), line, *broken), database="csv_broken")
+    got = loads.subscribers_csv_ingest(spark, csv_file(",".join(names), line, *broken), database="csv_broken")
     assert [r.customerID for r in got.collect()] == ["c1"]
     assert {r.record: r.reason for r in spark.table("csv_broken.csv_quarantine").collect()} == broken
 
@@ -91,6 +91,6 @@ def test_a_table_comes_back_from_csv(spark, folder, request):
     base = request.getfixturevalue(folder)
     path = tempfile.mkdtemp(prefix="csv-", dir="/tmp") + "/houses"
     read_table(spark, base, "houses").write.options(**DIALECT).csv(path)
-    loaded = houses.houses_csv_ingest(spark, path, database="csv_round_trip")
+    loaded = loads.houses_csv_ingest(spark, path, database="csv_round_trip")
     direct = houses.houses_ingest(spark, base, database="direct_load")
     assert loaded.exceptAll(direct).isEmpty() and direct.exceptAll(loaded).isEmpty()

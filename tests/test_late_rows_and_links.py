@@ -20,8 +20,10 @@ from tessera.plans import daily_rentals, rental_history
 from tessera.plans.churn import accounts
 from tessera.plans.churn_risk import churn_risk_scores
 from tessera.plans.links import link_audit
+from tessera.plans.rental_facts import current_rentals
 from tessera.sources.readers import read_table
 from tessera.sources.schemas import SCHEMAS
+from tessera.sources.sinks import table_location
 
 FEED = "rental_id long, rental_date timestamp_ntz, customer_id long, return_date timestamp_ntz, last_update timestamp_ntz"
 
@@ -71,8 +73,8 @@ def test_backfill_leaves_a_full_rebuild(spark, small_dir, odd_dir):
     database = f"backfill_{uuid.uuid4().hex}"
     for base in (small_dir, small_dir, odd_dir):  # another feed replaces what was stored
         rental.daily_rentals_backfill(spark, base, database=database)
-        path = rental.table_location(spark, f"{database}.daily_rentals")
-        rebuilt = rental.current_rentals(read_table(spark, base, "rental")).groupBy(F.to_date("rental_date").alias("rental_day")).agg(
+        path = table_location(spark, f"{database}.daily_rentals")
+        rebuilt = current_rentals(read_table(spark, base, "rental")).groupBy(F.to_date("rental_date").alias("rental_day")).agg(
             F.count("*").alias("rentals"), F.count_distinct("customer_id").alias("customers"))
         assert sorted(map(tuple, daily_rentals.stored_counts(spark, path).collect())) == sorted(map(tuple, rebuilt.collect()))
 

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import shutil
 import tempfile
 
+from tessera.jobs import rental, reports
 from tessera.sources.readers import inline_table, read_csv, read_table
 from tessera.sources.schemas import SCHEMAS
 from tessera.sources.sinks import (create_table_if_absent, ensure_database, register_view,
@@ -59,3 +61,25 @@ def test_tables_survive_a_catalog_that_forgot_them(spark):
     write_table(rows, "sink_rerun.created")
     assert spark.table("sink_rerun.saved").count() == 1
     assert spark.table("sink_rerun.created").count() == 1
+
+
+def test_jobs_read_the_snapshot_until_the_feed_changes(spark, small_dir, odd_dir):
+    """A copy of the exports, so that the feed can change under the stored snapshot."""
+    base = tempfile.mkdtemp(prefix="exports-", dir="/tmp")
+    for name in ("rental", "payment", "renter", "address", "inventory"):
+        shutil.copyfile(f"{small_dir}/{name}.parquet", f"{base}/{name}.parquet")
+
+    def scans(job) -> bool:
+        return "current_rentals" in job(spark, base)._jdf.queryExecution().optimizedPlan().toString()
+
+    jobs = (rental.top_customers, rental.customer_rental_duration, reports.activity_dates)
+    before = [sorted(map(tuple, job(spark, base).collect())) for job in jobs]
+    assert not any(map(scans, jobs))
+    rental.current_rental_snapshot(spark, base)
+    assert all(map(scans, jobs))
+    assert [sorted(map(tuple, job(spark, base).collect())) for job in jobs] == before
+    months = reports.report_monthly(spark, base).collect()
+    assert reports.report_monthly(spark, base).collect() == months
+    shutil.copyfile(f"{odd_dir}/rental.parquet", f"{base}/rental.parquet")
+    assert not any(map(scans, jobs))
+    assert reports.report_monthly(spark, base).collect() != months
