@@ -10,15 +10,18 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.numeric import int_div
+from tessera.llm.tokens import text_blocks
 from tessera.operators.udf import ensure_importable
 from tessera.session import checkpoint_dir, pinned
 
@@ -32,12 +35,16 @@ WHOLE = 1_000_000_000
 CELLS = 2_000_000
 
 
-def _marked_words(text: pd.Series, lang: pd.Series) -> pd.Series:
+def _marked_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The words of each text with one space between them, each after its language in hex."""
-    marks = [f"{code.encode().hex()}{MARK}" for code in lang]
-    # Lower case of bytes changes A to Z alone.
-    found = (WORD.findall(t.encode().lower().decode()) for t in text)
-    return pd.Series([mark + f" {mark}".join(words) if words else None for mark, words in zip(marks, found)], dtype=object)
+    for keys, texts in text_blocks(batches):
+        marked = []
+        for lang, text in zip(keys.field(0).to_pylist(), texts):
+            mark = f"{lang.encode().hex()}{MARK}"
+            # Lower case of bytes changes A to Z alone.
+            words = WORD.findall(text.encode().lower().decode())
+            marked.append(mark + f" {mark}".join(words) if words else None)
+        yield pa.RecordBatch.from_arrays([keys.field(0), keys.field(1), pa.array(marked, pa.string())], ["lang", "source", "marked"])
 
 
 def _words(docs: DataFrame, words_per_model: int) -> list[DataFrame]:
@@ -49,8 +56,9 @@ def _words(docs: DataFrame, words_per_model: int) -> list[DataFrame]:
     ensure_importable(spark)
     text, lang, source = (F.coalesce(F.col(c).cast("string"), F.lit("")) for c in ("text", "lang", "source"))
     folder = f"{checkpoint_dir(spark)}/words-{uuid.uuid4().hex}"
-    marked = F.coalesce(F.split(F.pandas_udf(_marked_words, "string")(text, lang), " "), F.array().cast("array<string>"))
-    docs.select(lang.alias("lang"), source.alias("source"), marked.alias("words")).write.parquet(f"{folder}/all")
+    marked = docs.select(F.struct(lang, source), text).mapInArrow(_marked_words, "lang string, source string, marked string")
+    words = F.coalesce(F.split("marked", " "), F.array().cast("array<string>"))
+    marked.select("lang", "source", words.alias("words")).write.parquet(f"{folder}/all")
     words = spark.read.parquet(f"{folder}/all")
     vocabulary = words.select(F.explode("words").alias("word")).agg(F.approx_count_distinct("word")).first()[0]
     parts = max(1, -(-vocabulary // words_per_model))
@@ -72,14 +80,14 @@ def _counts(words: DataFrame, min_docs: int) -> DataFrame:
     model = counter.fit(words.unionByName(filler))
     folder = f"{checkpoint_dir(spark)}/vocabulary-{uuid.uuid4().hex}"
     model.save(folder)
-    vocabulary = spark.read.parquet(f"{folder}/data").select(F.posexplode("vocabulary").alias("at", "word"))
-    vector = F.unwrap_udt("vector")
-    return (
-        model.transform(words)
-        .select("lang", "source", F.explode(F.arrays_zip(vector["indices"].alias("at"), vector["values"].alias("n"))).alias("cell"))
-        .groupBy("lang", "source", "cell.at").agg(F.sum("cell.n").cast("long").alias("n"))
-        .join(vocabulary, "at").select("lang", "source", F.substring_index("word", MARK, -1).alias("word"), "n")
+    vocabulary = spark.read.parquet(f"{folder}/data").select(F.posexplode("vocabulary").alias("at", "word")).select(
+        "at", F.unhex(F.substring_index("word", MARK, 1)).cast("string").alias("lang"), F.substring_index("word", MARK, -1).alias("word")
     )
+    vector = F.unwrap_udt("vector")
+    cells = F.explode(F.arrays_zip(vector["indices"].alias("at"), vector["values"].alias("n"))).alias("cell")
+    # An entry of the vocabulary belongs to one language, which is looked up after the sums.
+    sums = model.transform(words).select("source", cells).groupBy("source", "cell.at").agg(F.sum("cell.n").cast("long").alias("n"))
+    return sums.join(vocabulary, "at").select("lang", "source", "word", "n")
 
 
 def _share(n: Column, total: Column, vocabulary: Column) -> Column:
