@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.plans import churn as churn_plan
+from tessera.plans import house_estimates
 from tessera.plans import houses as plan
 from tessera.sources.readers import read_table
 from tessera.sources.sinks import ensure_database, save_table
@@ -212,3 +213,8 @@ def monthly_price_quantiles(spark: SparkSession, base_dir: str, database: str =
     ensure_database(spark, database)
     save_table(plan.monthly_price_sketches(_sales(spark, base_dir)), f"{database}.monthly_price_sketches")
     return plan.price_quantiles_by_period(spark.table(f"{database}.monthly_price_sketches"))
+
+
+def house_price_estimates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each sale should have brought by the house's features, from models fitted without the house."""
+    return house_estimates.house_price_estimates(_sales(spark, base_dir))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.jobs.snapshot import DATABASE, current, store_snapshot
-from tessera.plans import daily_rentals, links
+from tessera.plans import daily_rentals, demand, links, payment_checks
 from tessera.plans import rental as plan
 from tessera.plans import rental_history
 from tessera.plans.rental_facts import film_categories, unique_payments
@@ -338,3 +338,26 @@ def payment_rental_state(spark: SparkSession, base_dir: str, database: str = DAT
     ensure_database(spark, database)
     save_table(rental_history.rental_history(t.rental), f"{database}.rental_history")
     return rental_history.payment_rental_state(unique_payments(t.payment), spark.table(f"{database}.rental_history"))
+
+
+def rental_payment_exceptions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rentals that are unpaid, were paid by someone else or were paid before they began."""
+    t = _t(spark, base_dir)
+    return payment_checks.rental_payment_exceptions(current(t), unique_payments(t.payment))
+
+
+def stock_peak_demand(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The most rentals of each film out at once per store, against the copies the store owns."""
+    t = _t(spark, base_dir)
+    return demand.stock_peak_demand(current(t), t.inventory)
+
+
+def film_companions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For each film, the five others that most of its renters also rented."""
+    t = _t(spark, base_dir)
+    return demand.film_companions(current(t), t.inventory)
+
+
+def customer_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per month of first rental, the share of customers who rent again in each later month."""
+    return demand.customer_retention(current(_t(spark, base_dir)))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tessera.session import checkpoint_dir
 from tessera.sources.readers import read_table
-from tessera.streaming import feeds
+from tessera.streaming import feeds, rankings
 
 
 def _workdir(spark: SparkSession, name: str) -> str:
@@ -48,3 +48,11 @@ def payment_stream_daily_revenue(spark: SparkSession, base_dir: str,
     work = work_dir or _workdir(spark, "payment_stream_daily_revenue")
     feeds.payment_revenue_stream(spark, _export(base_dir, "payment"), f"{work}/state", f"{work}/progress")
     return feeds.daily_revenue_table(spark, f"{work}/state")
+
+
+def live_title_ranking(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Stream the rental feed into a ranking of titles per 90-day window and return that ranking."""
+    work = work_dir or _workdir(spark, "live_title_ranking")
+    rankings.title_ranking_stream(spark, _export(base_dir, "rental"), read_table(spark, base_dir, "inventory"),
+                                  read_table(spark, base_dir, "film"), f"{work}/state", f"{work}/progress")
+    return rankings.title_ranking(spark, f"{work}/state")

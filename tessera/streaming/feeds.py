@@ -24,7 +24,7 @@ def read_stream(spark: SparkSession, path: str, table: str, file_glob: str | Non
     return reader.parquet(path)
 
 
-def _run(query_builder, checkpoint_location: str, available_now: bool):
+def run_stream(query_builder, checkpoint_location: str, available_now: bool):
     writer = query_builder.option("checkpointLocation", checkpoint_location)
     writer = writer.trigger(availableNow=True) if available_now else writer
     q = writer.start()
@@ -53,7 +53,7 @@ def rental_state_stream(spark: SparkSession, source: str, state_path: str,
         upsert_latest(batch, state_path, ["rental_id"], "last_update",
                       bucket_of=lambda: F.floor(F.col("rental_id") / ids_per_bucket))
 
-    return _run(stream.writeStream.foreachBatch(apply), checkpoint_location, available_now)
+    return run_stream(stream.writeStream.foreachBatch(apply), checkpoint_location, available_now)
 
 
 def current_rental_table(spark: SparkSession, state_path: str) -> DataFrame:
@@ -99,7 +99,7 @@ def payment_revenue_stream(spark: SparkSession, source: str, state_path: str,
                                 bucket_of=_payment_month)
         refresh_daily_revenue(spark, payments_path, daily_path, touched)
 
-    return _run(stream.writeStream.foreachBatch(apply), checkpoint_location, available_now)
+    return run_stream(stream.writeStream.foreachBatch(apply), checkpoint_location, available_now)
 
 
 def refresh_daily_revenue(spark: SparkSession, payments_path: str, daily_path: str,
