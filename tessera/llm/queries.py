@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm import (
     exact_dedup, language_id, license_scan, main_text, near_dedup, packing, quality_outliers, repeated_passages,
-    source_divergence, tokens, url_filter,
+    source_divergence, tokens, tool_calls, url_filter,
 )
 from tessera.session import checkpoint_dir
 
@@ -115,3 +115,8 @@ def url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
 def source_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """How far the sources of a language differ in their words, and the words that stand out in each."""
     return source_divergence.compare_sources(read(spark, base_dir, "documents"))
+
+
+def tool_call_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every chat with the service desk as ordered messages of canonical JSON, with what is wrong with its tool calls."""
+    return tool_calls.format_chats(read(spark, base_dir, "tool_chats"))

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tessera.session import pinned
+
 KEY = ["conv_id", "call_id"]
 
 #: Types of a parameter, and how the type of a parsed JSON value begins for each.
@@ -14,6 +18,9 @@ TYPES = {
     "boolean": ["BOOLEAN"], "array": ["ARRAY"], "object": ["OBJECT"], "null": ["VOID"],
 }
 
+#: The level of calls that need each other in a circle: after all others.
+NEVER = 2**29
+
 
 def call_levels(calls: DataFrame) -> DataFrame:
     """conv_id, call_id and level of every call: 0 if it needs no other call, else one above the highest it needs.
@@ -26,45 +33,116 @@ def call_levels(calls: DataFrame) -> DataFrame:
     calls = calls.where("conv_id is not null and call_id is not null")
     keys = calls.select(*KEY).distinct()
     needs = calls.select(*KEY, F.explode("needs").alias("need")).distinct()
-    needs = needs.join(keys.withColumnRenamed("call_id", "need"), ["conv_id", "need"], "left_semi").checkpoint()
-    left = keys.checkpoint()
+    needs = pinned(needs.join(keys.withColumnRenamed("call_id", "need"), ["conv_id", "need"], "left_semi"))
+    left = pinned(keys)
     placed = None
     level = 0
     while True:
-        ready = left.join(needs, KEY, "left_anti").withColumn("level", F.lit(level)).checkpoint()
+        ready = pinned(left.join(needs, KEY, "left_anti").withColumn("level", F.lit(level)))
         if ready.isEmpty():
             rest = left.withColumn("level", F.lit(None).cast("int"))
             return rest if placed is None else placed.union(rest)
         placed = ready if placed is None else placed.union(ready)
-        left = left.join(ready, KEY, "left_anti").checkpoint()
+        left = pinned(left.join(ready, KEY, "left_anti"))
         needs = needs.join(ready.select("conv_id", F.col("call_id").alias("need")), ["conv_id", "need"], "left_anti").checkpoint()
         level += 1
 
 
-def argument_errors() -> Column:
-    """What is wrong with ``arguments`` under the tool's ``properties`` (name to type) and ``required`` names."""
-    given = F.from_json("arguments", "map<string, variant>")
-    names, known = F.map_keys(given), F.map_keys("properties")
+def json_schemas(tools: DataFrame) -> DataFrame:
+    """``tools`` with one row per name (and conversation) and its JSON schema as text in ``parameters``.
+
+    ``properties`` (map of name to type) and ``required`` may stand in for a schema.
+    """
+    if "parameters" not in tools.columns:
+        typed = F.transform_values("properties", lambda name, kind: F.struct(kind.alias("type")))
+        tools = tools.withColumn("parameters", F.to_json(F.struct(F.lit("object").alias("type"), typed.alias("properties"), "required")))
+    keys = [c for c in ("conv_id", "name") if c in tools.columns]
+    return tools.groupBy(*keys).agg(F.coalesce(F.min("parameters"), F.lit("")).alias("parameters"))
+
+
+def schema_rules(tools: DataFrame) -> tuple[DataFrame, int]:
+    """parameters and rules (place in the arguments to what is asked there) of every schema, and their greatest depth.
+
+    Schemas are taken apart level by level, each distinct one once. A place
+    is written like ``pickup.date`` or ``ids[]``. Text that is no JSON has no rules.
+    """
+    node = F.col("node")
+    level = tools.select("parameters").distinct().select("parameters", F.lit("").alias("place"), F.try_parse_json("parameters").alias("node"))
+    level = pinned(level.where("node is not null"))
+    levels = []
+    while not levels or not level.isEmpty():
+        levels.append(level)
+        inner = F.map_entries(F.try_variant_get(node, "$.properties", "map<string,variant>"))
+        inner = F.transform(inner, lambda e: F.struct(below("place", e["key"]).alias("place"), e["value"].alias("node")))
+        items = F.array(F.struct(F.concat("place", F.lit("[]")).alias("place"), F.try_variant_get(node, "$.items", "variant").alias("node")))
+        children = F.explode(F.concat(F.coalesce(inner, F.filter(items, lambda e: F.lit(False))), items)).alias("child")
+        level = pinned(level.select("parameters", children).select("parameters", "child.*").where("node is not null"))
+    kinds = F.coalesce(F.try_variant_get(node, "$.type", "array<string>"), F.array(F.try_variant_get(node, "$.type", "string")))
+    allowed = F.transform(F.try_variant_get(node, "$.enum", "array<variant>"), as_text)
+    rule = F.struct(
+        F.array_compact(kinds).alias("types"), F.try_variant_get(node, "$.required", "array<string>").alias("required"),
+        F.map_keys(F.try_variant_get(node, "$.properties", "map<string,variant>")).alias("names"), allowed.alias("allowed"),
+        F.try_variant_get(node, "$.minimum", "double").alias("minimum"), F.try_variant_get(node, "$.maximum", "double").alias("maximum"))
+    asked = reduce(DataFrame.union, levels).select("parameters", F.struct("place", rule).alias("rule"))
+    return asked.groupBy("parameters").agg(F.map_from_entries(F.collect_list("rule")).alias("rules")), len(levels)
+
+
+def below(place: Column | str, name: Column) -> Column:
+    place = F.col(place) if isinstance(place, str) else place
+    return F.when(place == "", name).otherwise(F.concat(place, F.lit("."), name))
+
 
-    def mistyped(name: Column, value: Column) -> Column:
-        found, wanted = F.schema_of_variant(value), F.element_at("properties", name)
-        fits = F.lit(False)
+def as_text(value: Column) -> Column:
+    """A parsed JSON value as text that is equal for equal values."""
+    return F.to_json(F.struct(value.alias("v")))
+
+
+def parts(value: Column) -> Column:
+    """The members of a parsed object or array with their places."""
+    members = F.map_entries(F.try_variant_get(value["value"], "$", "map<string,variant>"))
+    items = F.try_variant_get(value["value"], "$", "array<variant>")
+    return F.coalesce(
+        F.transform(members, lambda e: F.struct(below(value["place"], e["key"]).alias("place"), e["value"].alias("value"))),
+        F.transform(items, lambda e: F.struct(F.concat(value["place"], F.lit("[]")).alias("place"), e.alias("value"))),
+        F.array().cast("array<struct<place:string,value:variant>>"))
+
+
+def argument_errors(depth: int) -> Column:
+    """What is wrong with ``arguments`` under ``rules``, down to ``depth`` levels, the greatest of any schema."""
+    whole = F.try_parse_json("arguments")
+    level = F.array(F.struct(F.lit("").alias("place"), whole.alias("value")))
+    values = [level]
+    for _ in range(depth - 1):
+        level = F.flatten(F.transform(level, parts))
+        values.append(level)
+
+    def errors(given: Column) -> Column:
+        value, place = given["value"], given["place"]
+        rule, found = F.element_at("rules", place), F.schema_of_variant(value)
+        fits = F.size(rule["types"]) == 0
         for kind, starts in TYPES.items():
             for start in starts:
-                fits = fits | ((wanted == kind) & found.startswith(start))
-        return wanted.isNotNull() & ~fits
+                fits = fits | (F.array_contains(rule["types"], kind) & found.startswith(start))
+        names = F.map_keys(F.try_variant_get(value, "$", "map<string,variant>"))
+        number = F.when(found.rlike("^(BIGINT|DOUBLE|DECIMAL)"), F.try_variant_get(value, "$", "double"))
+        none = F.array().cast("array<string>")
+
+        def named(what: str, of: Column) -> Column:
+            return F.coalesce(F.transform(of, lambda name: F.concat(F.lit(f"{what} "), below(place, name))), none)
 
-    def errors(what: str, of: Column) -> Column:
-        return F.transform(of, lambda name: F.concat(F.lit(f"{what} "), name))
+        def wrong(what: str, where: Column) -> Column:
+            return F.when(where, F.array(F.concat(F.lit(f"{what} "), place))).otherwise(none)
+
+        return F.when(rule.isNull(), none).otherwise(F.concat(
+            named("missing", F.array_except(rule["required"], names)), named("unknown", F.array_except(names, rule["names"])),
+            wrong("mistyped", ~fits), wrong("not allowed", ~F.array_contains(rule["allowed"], as_text(value))),
+            wrong("out of range", (number < rule["minimum"]) | (number > rule["maximum"]))))
 
     return (
-        F.when(F.col("properties").isNull(), F.array(F.lit("unknown tool")))
-        .when(F.try_parse_json("arguments").isNull() | given.isNull(), F.array(F.lit("arguments are no JSON object")))
-        .otherwise(F.array_sort(F.concat(
-            errors("missing", F.array_except("required", names)),
-            errors("unknown", F.array_except(names, known)),
-            errors("mistyped", F.map_keys(F.map_filter(given, mistyped))),
-        )))
+        F.when(F.col("parameters").isNull(), F.array(F.lit("unknown tool")))
+        .when(whole.isNull() | ~F.schema_of_variant(whole).startswith("OBJECT"), F.array(F.lit("arguments are no JSON object")))
+        .when(F.col("rules").isNull(), F.array().cast("array<string>"))
+        .otherwise(F.array_sort(F.array_distinct(F.flatten(F.transform(F.concat(*values), errors)))))
     )
 
 
@@ -85,7 +163,7 @@ def occurrence(call_id: str, at: str) -> Column:
 
 
 def with_latest_call(rows: DataFrame, calls: DataFrame) -> DataFrame:
-    """conv_id, rest and call: the last call with the row's identifier up to its turn ``at``, or else the first one."""
+    """conv_id, rest, found and call: the last call with the row's identifier up to its turn ``at``, or else the first one, and its turn."""
     known = calls.where("conv_id is not null").select(*KEY, "at").distinct()
     kind = rows.schema["rest"].dataType
     both = known.select(*KEY, "at", F.lit(0).alias("later"), F.lit(None).cast(kind).alias("rest")).union(
@@ -94,7 +172,7 @@ def with_latest_call(rows: DataFrame, calls: DataFrame) -> DataFrame:
     one = Window.partitionBy(*KEY)
     turn = F.when(F.col("later") == 0, F.col("at"))
     found = F.coalesce(F.last(turn, ignorenulls=True).over(one.orderBy("at", "later")), F.min(turn).over(one))
-    return both.withColumn("found", found).where("later = 1 and found is not null").select("conv_id", "rest", occurrence("call_id", "found").alias("call"))
+    return both.withColumn("found", found).where("later = 1 and found is not null").select("conv_id", "rest", "found", occurrence("call_id", "found").alias("call"))
 
 
 def format_messages(turns: DataFrame, calls: DataFrame, results: DataFrame, tools: DataFrame) -> DataFrame:
@@ -102,8 +180,8 @@ def format_messages(turns: DataFrame, calls: DataFrame, results: DataFrame, tool
 
     turns: conv_id, turn, role, text. calls: conv_id, turn, call_id, name,
     arguments (JSON text), needs (ids of calls whose results it uses).
-    results: conv_id, call_id, content and, if known, turn. tools: name,
-    properties (map of name to JSON type), required (array of names).
+    results: conv_id, call_id, content and, if known, turn. tools: name, parameters
+    (JSON schema as text) and, if each conversation has its own, conv_id.
 
     Returns conv_id, turn, step (order inside the turn: the text, then each
     level of calls and its results), call_id, errors (null for texts; empty
@@ -113,7 +191,8 @@ def format_messages(turns: DataFrame, calls: DataFrame, results: DataFrame, tool
     their identifier up to their turn; without a turn, to the first. If a turn
     repeats an identifier, its first call has the results and the others an
     error. A call without a result, with arguments that break the tool's
-    schema or in a circle of needs stays, with its errors. Results of no call
+    schema, in a circle of needs or with a need of a later turn stays, with its
+    errors. Results of no call
     are left out, and rows without conversation are linked to nothing. A null
     text is empty.
     """
@@ -124,11 +203,17 @@ def format_messages(turns: DataFrame, calls: DataFrame, results: DataFrame, tool
     needs = named.select("conv_id", "call_id", "at", "call", F.explode("needs").alias("need"))
     # a call that needs its own identifier means an earlier one
     before = F.col("at") - (F.col("need") == F.col("call_id")).cast("long")
-    needs = with_latest_call(needs.select("conv_id", F.col("need").alias("call_id"), before.alias("at"), F.struct("call").alias("rest")), named)
+    needs = with_latest_call(needs.select("conv_id", F.col("need").alias("call_id"), before.alias("at"), F.struct("call", "at").alias("rest")), named)
+    needs = needs.select("conv_id", "rest.*", "found", F.col("call").alias("need"))
+    # turns are in order of time, so only calls of one turn are left to order
+    together = pinned(needs.where("found = at"))
     levels = call_levels(
-        named.select("conv_id", F.col("call").alias("call_id"), F.array().cast("array<string>").alias("needs"))
-        .union(needs.select("conv_id", "rest.call", F.array("call")))
-    ).withColumnRenamed("call_id", "call")
+        together.select("conv_id", F.col("call").alias("call_id"), F.array("need").alias("needs"))
+        .union(together.select("conv_id", "need", F.array().cast("array<string>")))
+    ).select("conv_id", F.col("call_id").alias("call"), F.coalesce("level", F.lit(NEVER)).alias("level"))
+    early = needs.where("found > at").select("conv_id", "call").distinct().withColumn("early", F.lit(True))
+    tools = json_schemas(tools)
+    rules, depth = schema_rules(tools)
 
     def error(where: Column, text: str) -> Column:
         return F.when(where, F.array(F.lit(text))).otherwise(F.array().cast("array<string>"))
@@ -136,14 +221,17 @@ def format_messages(turns: DataFrame, calls: DataFrame, results: DataFrame, tool
     linked = (
         named.join(answers.hint("shuffle_hash"), ["conv_id", "call", "copy"], "left")
         .join(levels, ["conv_id", "call"], "left")
-        .join(tools.select("name", "properties", "required"), "name", "left")
+        .join(early, ["conv_id", "call"], "left")
+        .join(tools, [c for c in tools.columns if c != "parameters"], "left")
+        .join(rules, "parameters", "left")
+        .withColumn("level", F.coalesce("level", F.lit(0)))
         .withColumn("errors", F.concat(
-            argument_errors(),
+            argument_errors(depth),
             error((F.col("copy") > 1) & F.col("conv_id").isNotNull(), "repeated identifier"),
             error(F.col("answers").isNull() & ((F.col("copy") == 1) | F.col("conv_id").isNull()), "no result"),
-            error(F.col("level").isNull() & F.col("conv_id").isNotNull(), "circular needs"),
+            error(F.col("level") == NEVER, "circular needs"),
+            error(F.col("early").isNotNull(), "needs a later turn"),
         ))
-        .withColumn("level", F.when(F.col("conv_id").isNull(), 0).otherwise(F.col("level")))
     )
     # a parsed object keeps its keys sorted at every depth, and unnamed nulls are left out
     parsed = F.try_parse_json("arguments")
@@ -153,7 +241,7 @@ def format_messages(turns: DataFrame, calls: DataFrame, results: DataFrame, tool
         "conv_id", "turn", F.lit(0).alias("step"), none.cast("string").alias("call_id"), none.cast("array<string>").alias("errors"),
         F.to_json(F.struct(F.coalesce("text", F.lit("")).alias("content"), "role")).alias("message"),
     )
-    last = 1 + 2 * F.coalesce("level", F.lit(2**29))
+    last = 1 + 2 * F.col("level")
     requests = linked.select(
         "conv_id", "turn", last.alias("step"), "call_id", "errors",
         F.to_json(F.struct(F.lit("assistant").alias("role"), F.array(asked).alias("tool_calls"))).alias("message"),
@@ -165,3 +253,21 @@ def format_messages(turns: DataFrame, calls: DataFrame, results: DataFrame, tool
         )).alias("message"),
     )
     return texts.union(requests).union(replies)
+
+
+def format_chats(chats: DataFrame) -> DataFrame:
+    """``format_messages`` for chats that hold their tools and messages as arrays.
+
+    chats: chat_id, tools (name, parameters) and messages (role, content,
+    tool_calls, call_id) in order of time. The place of a message is its turn.
+    Each answer is moved behind its call. A message with calls has a text only
+    if it isn't null.
+    """
+    said = chats.select(F.col("chat_id").alias("conv_id"), F.posexplode("messages").alias("turn", "m")).select("conv_id", "turn", "m.*")
+    called = F.coalesce(F.size("tool_calls"), F.lit(0)) > 0
+    turns = said.where("role is null or role <> 'tool'").where(F.col("content").isNotNull() | ~called).select("conv_id", "turn", "role", F.col("content").alias("text"))
+    calls = said.select("conv_id", "turn", F.explode("tool_calls").alias("c")).select(
+        "conv_id", "turn", F.col("c.call_id").cast("string").alias("call_id"), "c.name", "c.arguments", F.array().cast("array<string>").alias("needs"))
+    results = said.where("role = 'tool'").select("conv_id", "turn", F.col("call_id").cast("string").alias("call_id"), "content")
+    tools = chats.select(F.col("chat_id").alias("conv_id"), F.explode("tools").alias("t")).select("conv_id", "t.name", "t.parameters")
+    return format_messages(turns, calls, results, tools).withColumnRenamed("conv_id", "chat_id")
