@@ -3,7 +3,8 @@
 What is usual is a minimum-covariance-determinant estimate per group: mean and
 covariance of the three quarters of the documents that lie closest together, so
 junk cannot widen what counts as normal. It is found by concentration steps
-from the coordinatewise median, each a grouped aggregate over all documents.
+from several starts, each step a grouped aggregate over all documents; per
+group, the estimate with the smallest determinant counts.
 """
 
 from __future__ import annotations
@@ -13,12 +14,17 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.operators.ranking import top_n_per_group
+from tessera.session import pinned
+
 SPACES = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]"
 
 #: Transformed statistics, each with the standard deviation below which a group is not trusted to be that uniform.
 FEATURES = {"x0": 0.1, "x1": 0.025, "x2": 0.08, "x3": 0.08}
 CORE = 0.75
+#: Estimates of groups are sent to all tasks up to this many bytes.
+MOST_BROADCAST = 32 * 2**20
 
 
 def text_statistics(docs: DataFrame, window: int = 5) -> DataFrame:
@@ -116,10 +122,19 @@ def factorised(moments: DataFrame) -> DataFrame:
     return moments.select("group", *[f"m{i}" for i in range(n)], *[f"l{i}{j}" for i in range(n) for j in range(i + 1)])
 
 
-def with_distance(rows: DataFrame, estimate: DataFrame) -> DataFrame:
+def beside_group(rows: DataFrame, groups: DataFrame, small: bool, parts: int = 64) -> DataFrame:
+    """``rows`` joined to the one row of their group, so that a group of any size is dealt to many tasks."""
+    if small:
+        return rows.join(F.broadcast(groups), "group", "left")
+    copies = groups.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    dealt = rows.withColumn("part", F.pmod(F.xxhash64(*FEATURES), F.lit(parts)).cast("int"))
+    return dealt.join(copies, ["group", "part"], "left").drop("part")
+
+
+def with_distance(rows: DataFrame, estimate: DataFrame, small: bool) -> DataFrame:
     """``rows`` with the squared Mahalanobis distance from their group's estimate."""
     names = rows.columns
-    rows = rows.join(estimate, "group", "left")
+    rows = beside_group(rows, estimate, small)
     for i, x in enumerate(FEATURES):
         rest = F.col(x) - F.col(f"m{i}")
         for j in range(i):
@@ -138,23 +153,66 @@ def first_estimate(rows: DataFrame) -> DataFrame:
     return factorised(quartiles.select("group", *moments))
 
 
-def concentrated(rows: DataFrame, estimate: DataFrame) -> DataFrame:
-    """One concentration step: mean and covariance of each group's ``CORE`` closest rows."""
-    far = with_distance(rows, estimate)
-    limit = far.groupBy("group").agg(F.percentile_approx("distance", CORE, 10_000).alias("limit"))
-    core = far.join(limit, "group").where(F.col("distance") <= F.col("limit"))
-    # the core of a normal distribution has less variance than the whole
-    n = len(FEATURES)
-    widen = CORE / chi_square_cdf(chi_square_quantile(CORE, n), n + 2)
+def spread(rows: DataFrame, widen: float = 1.0) -> DataFrame:
+    """Mean and covariance of each group's rows as an estimate."""
     names, moments = list(FEATURES), []
     for i, x in enumerate(names):
         moments.append(F.avg(x).alias(f"m{i}"))
         for j, y in enumerate(names[: i + 1]):
             moments.append((F.covar_pop(x, y) * widen + (FEATURES[x] ** 2 if i == j else 0.0)).alias(f"c{i}{j}"))
-    return factorised(core.groupBy("group").agg(*moments))
+    return factorised(rows.groupBy("group").agg(*moments))
+
+
+def concentrated(rows: DataFrame, estimate: DataFrame, small: bool) -> DataFrame:
+    """One concentration step: mean and covariance of each group's ``CORE`` closest rows."""
+    far = with_distance(rows, estimate, small)
+    limit = far.groupBy("group").agg(F.percentile_approx("distance", CORE, 10_000).alias("limit"))
+    core = beside_group(far, limit, small).where(F.col("distance") <= F.col("limit"))
+    # the core of a normal distribution has less variance than the whole
+    n = len(FEATURES)
+    return spread(core, CORE / chi_square_cdf(chi_square_quantile(CORE, n), n + 2))
+
+
+def log_determinant() -> Column:
+    return sum((2 * F.ln(f"l{i}{i}") for i in range(len(FEATURES))), F.lit(0.0))
+
+
+def few_rows(rows: DataFrame, seed: int) -> DataFrame:
+    """As many rows of each group as an estimate needs at least, chosen by a hash of their values."""
+    return top_n_per_group(rows, ["group"], [F.xxhash64(F.lit(seed), *FEATURES)], len(FEATURES) + 1).drop("rank")
 
 
-def judge(docs: DataFrame, steps: int = 3, false_alarms: float = 1e-3) -> DataFrame:
+def smallest_determinant(rows: DataFrame, random_starts: int = 2, steps: int = 10) -> tuple[DataFrame, bool]:
+    """Per group, the estimate whose core has the smallest determinant, and whether all fit into a broadcast.
+
+    Starts are the median with the quartiles, and a few rows each. Every start
+    takes steps until no determinant falls by more than a hundredth, at most ``steps``.
+    """
+
+    def of_start(frame: DataFrame, start: int) -> DataFrame:
+        return frame.withColumn("group", F.concat(F.lit(f"{start} "), "group"))
+
+    starts = of_start(first_estimate(rows), 0)
+    for seed in range(1, random_starts + 1):
+        starts = starts.union(of_start(spread(few_rows(rows, seed)), seed))
+    estimate = pinned(starts)
+    small = (estimate.agg(F.sum(F.octet_length("group") + 200)).first()[0] or 0) <= MOST_BROADCAST
+    tagged = F.explode(F.array(*[F.concat(F.lit(f"{start} "), "group") for start in range(random_starts + 1)]))
+    all_rows = rows.select(tagged.alias("group"), *FEATURES)
+    before = None
+    for _ in range(steps):
+        estimate = pinned(concentrated(all_rows, estimate, small))
+        after = estimate.select("group", log_determinant().alias("now"))
+        if before is not None and before.join(after, "group").where("now < before - 0.01").isEmpty():
+            break
+        before = after.withColumnRenamed("now", "before")
+    names = [c for c in estimate.columns if c != "group"]
+    best = estimate.withColumn("start", F.substring_index("group", " ", 1)).withColumn("group", F.expr("substring(group, instr(group, ' ') + 1)"))
+    best = best.groupBy("group").agg(F.min_by(F.struct(*names), F.struct(log_determinant(), "start")).alias("e"))
+    return pinned(best.select("group", "e.*")), small
+
+
+def judge(docs: DataFrame, false_alarms: float = 1e-3) -> DataFrame:
     """Whether each document is kept, and how far it lies from its group.
 
     Returns one row per input row: doc_id, the counts of ``text_statistics``,
@@ -166,15 +224,13 @@ def judge(docs: DataFrame, steps: int = 3, false_alarms: float = 1e-3) -> DataFr
     a source may hold any share of them.
     """
     statistics = text_statistics(docs).withColumn("base_failed", base_failed()).withColumns(transformed())
-    rows = statistics.withColumn("group", F.to_json(F.struct("lang", "source"))).drop("lang", "source").checkpoint()
+    rows = pinned(statistics.withColumn("group", F.to_json(F.struct("lang", "source"))).drop("lang", "source"))
     fit_on = rows.where(~F.col("base_failed")).select("group", *FEATURES)
-    estimate = first_estimate(fit_on).checkpoint()
-    for _ in range(steps):
-        estimate = concentrated(fit_on, estimate).checkpoint()
+    estimate, small = smallest_determinant(fit_on)
     distance = F.when(~F.col("base_failed"), F.col("distance"))
     limit = chi_square_quantile(1 - false_alarms, len(FEATURES))
     return (
-        with_distance(rows, estimate)
+        with_distance(rows, estimate, small)
         .withColumn("distance", distance)
         .withColumn("kept", ~F.col("base_failed") & (F.col("distance") <= limit))
         .drop("group", *FEATURES)
