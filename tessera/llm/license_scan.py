@@ -144,13 +144,22 @@ def signature_rules() -> dict[bytes, list[Rule]]:
 WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
 
 
+def word_numbers(words: bytes, offsets: set[int]) -> dict[int, int]:
+    """How many words come before each offset, in one pass over the text."""
+    numbers, before, counted = {}, 0, 0
+    for offset in sorted(offsets):
+        before += words.count(b" ", counted, offset)
+        numbers[offset], counted = before, offset
+    return numbers
+
+
 def phrase_places(words: bytes) -> list[tuple[int, str]]:
-    """(first word, label) of each place where a phrase stands; ``words`` has a space on either side of each word."""
+    """(offset, label) of each place where a phrase stands; ``words`` has a space on either side of each word."""
     found = []
     for phrase, label in PHRASES.items():
         at = words.find(key := f" {phrase} ".encode())
         while at >= 0:
-            found.append((words.count(b" ", 0, at), label))
+            found.append((at, label))
             at = words.find(key, at + 1)
     return found
 
@@ -190,13 +199,12 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
             for text in texts:
                 own = text.encode("utf-8", "replace").translate(WORD_BYTES).split()
                 words = b" " + b" ".join(own) + b" "
+                phrases, kept = phrase_places(words), detections(words)
+                number = word_numbers(words, {at for at, _ in phrases} | {a for a, _, _ in kept})
                 rows.append((
                     len(own),
-                    [{"first_word": at, "label": label} for at, label in phrase_places(words)],
-                    [
-                        {"first_word": words.count(b" ", 0, a), "n_words": words.count(b" ", a, b), "label": r.label, "confidence": r.confidence}
-                        for a, b, r in detections(words)
-                    ],
+                    [{"first_word": number[at], "label": label} for at, label in phrases],
+                    [{"first_word": number[a], "n_words": words.count(b" ", a, b), "label": r.label, "confidence": r.confidence} for a, b, r in kept],
                 ))
             n, places, notices = zip(*rows)
             yield pa.RecordBatch.from_arrays([keys, pa.array(n, pa.int64()), pa.array(places, base), pa.array(notices, found)], ["doc_id", "n_words", "base", "found"])
