@@ -109,17 +109,20 @@ class LanguageModel:
 
 
 def labelled(docs: DataFrame, fit_rows: int, usable: Column) -> DataFrame:
-    """About ``fit_rows`` of the labelled rows, picked by a hash of their text; all of them if there are fewer."""
+    """About ``fit_rows`` of the labelled rows, picked by a hash of their doc_id; all of them if there are fewer."""
     rows = docs.where(usable & F.col("lang").isNotNull())
     share = min(1.0, fit_rows / max(1, rows.count()))
     return rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20)) + 1)
 
 
-def fit(docs: DataFrame, usable: Column, fit_rows: int = 20_000) -> LanguageModel:
+def fit(docs: DataFrame, usable: Column, fit_rows: int = 20_000, least_share: float = 0.002) -> LanguageModel:
     """Learn from the text and lang of ``usable`` rows.
 
     Only this step samples: ``fit_rows`` labelled rows are plenty for letter
-    statistics. What reaches the driver is one count per language and slot.
+    statistics. A language with less than ``least_share`` of them is not
+    learned: it has too few words to tell it by, and is often a slip in the
+    labels. So a model has at most 1 / ``least_share`` languages, and one
+    count for each of them and slot reaches the driver.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,7 +140,8 @@ def fit(docs: DataFrame, usable: Column, fit_rows: int = 20_000) -> LanguageMode
                     yield pa.RecordBatch.from_arrays([pa.array([lang] * len(seen)), pa.array(seen), pa.array(n[seen])], ["lang", "slot", "n"])
 
     sample = labelled(docs, fit_rows, usable).select(F.col("lang").cast("string"), F.col("text").cast("string"))
-    counts = sample.mapInArrow(count, "lang string, slot long, n long").groupBy("lang", "slot").agg(F.sum("n").alias("n")).toArrow()
+    common = sample.groupBy("lang").agg(F.count("*").alias("n")).where(F.col("n") >= least_share * sample.count()).select("lang")
+    counts = sample.join(common, "lang", "left_semi").mapInArrow(count, "lang string, slot long, n long").groupBy("lang", "slot").agg(F.sum("n").alias("n")).toArrow()
     languages = sorted(set(counts["lang"].to_pylist()))
     total = np.zeros((SLOTS + len(SCRIPT_STARTS), len(languages)))
     at = {lang: i for i, lang in enumerate(languages)}

@@ -240,6 +240,28 @@ def examples(parsed) -> list[str]:
     return texts
 
 
+def test_license_phrases_are_placed_as_by_brute_force(spark):
+    draw = random.Random(11)
+    parts = [*license_scan.PHRASES, "CC-BY, NC", "apache license", "version", "2", "under\nthe", "MIT", "license", "é", "x1"]
+    texts = [" ".join(draw.choices(parts, k=draw.randint(0, 40))) for _ in range(200)] + ["", None, "cc by nc " * 100_000]
+    got = {r.doc_id: (r.n_words, sorted(map(tuple, r.base))) for r in license_scan.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    for number, text in enumerate(texts):
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").lower())
+        places = [
+            (at, label) for phrase, label in license_scan.PHRASES.items() for at in range(len(words))
+            if words[at : at + len(phrase.split())] == phrase.split()
+        ]
+        assert got[number] == (len(words), sorted(places))
+
+
+def test_rare_language_labels_are_not_learned(spark):
+    texts = {"en": "the house is on the hill", "fi": "talo on mäen päällä"}
+    rows = [(i, texts[lang], lang) for i, lang in enumerate(["en", "fi"] * 60)] + [(1000 + i, "the house", f"slip {i}") for i in range(5)]
+    data = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert language_id.fit(data, F.lit(True), least_share=0.01).languages == ["en", "fi"]
+    assert len(language_id.fit(data, F.lit(True)).languages) == 7
+
+
 def test_every_license_rule_needs_its_keyword(spark):
     for _, keyword, pattern in license_scan.LICENSES + license_scan.NOTICES:
         assert all(keyword in text for text in examples(re._parser.parse(pattern))), pattern
