@@ -141,7 +141,7 @@ def fit(docs: DataFrame, usable: Column, fit_rows: int = 20_000, least_share: fl
 
     sample = labelled(docs, fit_rows, usable).select(F.col("lang").cast("string"), F.col("text").cast("string"))
     common = sample.groupBy("lang").agg(F.count("*").alias("n")).where(F.col("n") >= least_share * sample.count()).select("lang")
-    counts = sample.join(common, "lang", "left_semi").mapInArrow(count, "lang string, slot long, n long").groupBy("lang", "slot").agg(F.sum("n").alias("n")).toArrow()
+    counts = sample.join(F.broadcast(common), "lang", "left_semi").mapInArrow(count, "lang string, slot long, n long").groupBy("lang", "slot").agg(F.sum("n").alias("n")).toArrow()
     languages = sorted(set(counts["lang"].to_pylist()))
     total = np.zeros((SLOTS + len(SCRIPT_STARTS), len(languages)))
     at = {lang: i for i, lang in enumerate(languages)}
