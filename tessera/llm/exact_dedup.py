@@ -25,6 +25,11 @@ def text_digests(docs: DataFrame) -> DataFrame:
     )
 
 
+def bucket_count(rows: int, bucket_rows: int = 2_000_000) -> int:
+    """Buckets for an index that is to hold ``rows`` digests: each is the work of one task, and Spark allows 100,000."""
+    return min(100_000, max(64, -(-rows // bucket_rows)))
+
+
 def create_index(spark: SparkSession, table: str, path: str, buckets: int = 64) -> None:
     """Register the digest index kept in ``path``, new or from an earlier session, as ``table``."""
     spark.sql(

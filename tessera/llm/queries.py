@@ -16,7 +16,7 @@ from tessera.llm import (
     exact_dedup, language_id, license_scan, main_text, near_dedup, packing, quality_outliers, repeated_passages,
     source_divergence, tokens, tool_calls, url_filter,
 )
-from tessera.session import checkpoint_dir
+from tessera.session import checkpoint_dir, pinned
 
 #: Domains and folders that are known to be wanted or not; the longest rule that fits a URL decides.
 URL_RULES = [("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/")]
@@ -40,17 +40,17 @@ def token_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def new_digest_index(spark: SparkSession) -> str:
-    """An empty digest index in the shared checkpoint folder, for one run."""
+def new_digest_index(spark: SparkSession, rows: int = 0) -> str:
+    """An empty digest index for about ``rows`` documents in the shared checkpoint folder, for one run."""
     name = f"text_digests_{uuid.uuid4().hex}"
-    exact_dedup.create_index(spark, name, f"{checkpoint_dir(spark)}/{name}")
+    exact_dedup.create_index(spark, name, f"{checkpoint_dir(spark)}/{name}", exact_dedup.bucket_count(rows))
     return name
 
 
 def exact_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """For every document, the one that stays of all with the same text apart from white space."""
-    digests = exact_dedup.text_digests(read(spark, base_dir, "documents")).checkpoint()
-    index = new_digest_index(spark)
+    digests = pinned(exact_dedup.text_digests(read(spark, base_dir, "documents")))
+    index = new_digest_index(spark, digests.count())
     exact_dedup.append_new(digests, index)
     return exact_dedup.resolve(digests, index)
 

@@ -240,6 +240,12 @@ def examples(parsed) -> list[str]:
     return texts
 
 
+def test_digest_index_grows_in_buckets(spark):
+    assert [exact_dedup.bucket_count(n) for n in (0, 10**6, 10**9, 10**12)] == [64, 64, 500, 100_000]
+    described = spark.sql(f"DESCRIBE EXTENDED {new_digest_index(spark, 10**9)}").where("col_name = 'Num Buckets'").first()
+    assert described.data_type == "500"
+
+
 def test_license_phrases_are_placed_as_by_brute_force(spark):
     draw = random.Random(11)
     parts = [*license_scan.PHRASES, "CC-BY, NC", "apache license", "version", "2", "under\nthe", "MIT", "license", "é", "x1"]
