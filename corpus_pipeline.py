@@ -23,7 +23,7 @@ def with_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def without_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each text."""
-    index = new_digest_index(spark)
+    index = new_digest_index(spark, docs.count())
     exact_dedup.append_new(exact_dedup.text_digests(docs), index)
     return exact_dedup.keep_new_documents(docs, index)
 
