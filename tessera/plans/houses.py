@@ -418,14 +418,15 @@ def nearby_sale_prices(sales_df: DataFrame, radius_km: float = 1.0) -> DataFrame
 
     Sales are summed per coordinate first, so an address with many sales meets
     its surroundings once.  Sales without a coordinate have no neighbours.
+    There may be as many places as sales, so none of them is broadcast.
     """
     kept = sales_df.select("id", "date", "price", "lat", "long")
-    located = kept.where(F.col("lat").isNotNull() & F.col("long").isNotNull())
+    located = kept.where("lat is not null and long is not null and not isnan(lat) and not isnan(long)")
     places = located.groupBy("lat", "long").agg(F.count(F.lit(1)).alias("_n"), F.sum("price").alias("_sum"))
     near = sums_within(places, radius_km, ["_n", "_sum"])
-    others = F.coalesce(F.col("_n") - 1, F.lit(0))
+    others = F.coalesce(F.col("_n").cast("long") - 1, F.lit(0))
     mean = F.when(others > 0, (F.col("_sum") - F.col("price")) / others)
-    return kept.join(near, ["lat", "long"], "left").select(
+    return kept.join(near.hint("merge"), ["lat", "long"], "left").select(
         "id", "date", "price", others.alias("neighbours"), mean.alias("mean_price_near"),
         (F.col("price") / mean).alias("price_ratio"))
 

@@ -17,6 +17,7 @@ from tessera.functions.geo import EARTH_RADIUS_KM
 from tessera.jobs import churn, houses, rental
 from tessera.operators.proximity import sums_within
 from tessera.plans import daily_rentals, rental_history
+from tessera.plans import houses as house_plans
 from tessera.plans.churn import accounts
 from tessera.plans.churn_risk import churn_risk_scores
 from tessera.plans.links import link_audit
@@ -123,6 +124,22 @@ def test_sums_within_a_radius_match_brute_force_all_over_the_globe(spark, radius
     assert [got[s] for s in spots] == want.tolist()
 
 
+def test_a_crowded_place_is_summed_exactly_without_a_broadcast(spark):
+    draw = random.Random(8)
+    sales = [(n, "20240101T000000", float(draw.randrange(1, 900)), 47.5 + draw.randrange(400) / 1e4, -122.3 + draw.randrange(400) / 1e4) for n in range(3000)]
+    sales += [(3000, "20240101T000000", 5.0, None, -122.3), (3001, "20240101T000000", 5.0, 47.5, float("nan"))]
+    result = house_plans.nearby_sale_prices(spark.createDataFrame(sales, "id long, date string, price double, lat double, long double"))
+    got = {r.id: r for r in result.collect()}
+    assert "Broadcast" not in result._jdf.queryExecution().executedPlan().toString()
+    assert len(got) == 3002 and got[3000].neighbours == got[3001].neighbours == 0
+    price = np.array([s[2] for s in sales[:3000]])
+    lat, long = np.radians(np.array([s[3:] for s in sales[:3000]])).T
+    cosine = np.sin(lat)[:, None] * np.sin(lat) + np.cos(lat)[:, None] * np.cos(lat) * np.cos(long[:, None] - long)
+    near = (EARTH_RADIUS_KM * np.arccos(np.clip(cosine, -1, 1)) < 1) & ~np.eye(3000, dtype=bool)
+    assert [got[n].neighbours for n in range(3000)] == near.sum(1).tolist()
+    assert [got[n].mean_price_near for n in range(3000)] == pytest.approx((near @ price / near.sum(1)).tolist())
+
+
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
 def test_price_quantiles_from_stored_summaries_are_close(spark, folder, request):
     base = request.getfixturevalue(folder)
