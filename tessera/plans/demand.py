@@ -6,6 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.ranking import top_n_per_group
+from tessera.session import pinned
+
+#: A task counts about so many pairs of films, which fit its memory.
+PAIRS = 2_000_000
 
 
 def stock_peak_demand(current: DataFrame, inventory: DataFrame) -> DataFrame:
@@ -51,14 +55,22 @@ def customer_retention(current: DataFrame) -> DataFrame:
 def _shared_by_busy(busy: DataFrame, top: int, least: int) -> DataFrame:
     """film_id, companion_film_id and shared: per film its ``top`` companions among the busiest customers alone.
 
-    Films rented by exactly the same of these customers are compared once, as one set.
+    Films rented by exactly the same of these customers are compared once, as
+    one set. Sets list the customers with the fewest films first. Two sets
+    that share ``least`` customers also share one that is not among the last
+    ``least`` - 1 of either, so they meet there, at their first shared one,
+    and not at the customers who rent nearly everything.
     """
-    sets = busy.groupBy("film_id").agg(F.sort_array(F.collect_set("customer_id")).alias("renters")).where(F.size("renters") >= least)
+    films = busy.groupBy("customer_id").agg(F.count(F.lit(1)).alias("films"))
+    ordered = F.array_sort(F.collect_list(F.struct("films", "customer_id")))["customer_id"]
+    sets = busy.join(films, "customer_id").groupBy("film_id").agg(ordered.alias("renters")).where(F.size("renters") >= least)
     # one more than needed, as a film is no companion of itself
     first = top_n_per_group(sets, ["renters"], [F.col("film_id")], top + 1)
-    members = sets.select("renters").distinct().select("renters", F.explode("renters").alias("customer_id"))
+    members = sets.select("renters").distinct().select("renters", F.explode(F.slice("renters", 1, F.size("renters") - (least - 1))).alias("customer_id"))
     others = members.withColumnRenamed("renters", "other_renters")
-    alike = members.join(others, "customer_id").groupBy("renters", "other_renters").agg(F.count(F.lit(1)).alias("shared")).where(F.col("shared") >= least)
+    both = F.array_intersect("renters", "other_renters")
+    alike = (members.join(others, "customer_id").where((F.size(both) >= least) & (both[0] == F.col("customer_id")))
+             .select("renters", "other_renters", F.size(both).cast("long").alias("shared")))
     best = alike.join(first.select(F.col("renters").alias("other_renters"), F.col("film_id").alias("companion_film_id")), "other_renters")
     best = top_n_per_group(best, ["renters"], [F.desc("shared"), F.col("companion_film_id")], top + 1)
     return sets.join(best, "renters").where("film_id <> companion_film_id").select("film_id", "companion_film_id", "shared")
@@ -70,16 +82,25 @@ def film_companions(current: DataFrame, inventory: DataFrame, top: int = 5, leas
     Pairs of films are formed per customer, which is cheap for all but the few
     who rented ``busy_from`` films or more. Those are left out of the pairs;
     their part is added to each pair by comparing the two films' busy
-    renters. A pair that only busy customers share can only be among a film's
-    best if it is among the best for busy customers alone, so those are added
-    as candidates. The result is the same for every ``busy_from``.
+    renters. It is at most the smaller number of these, which goes along with
+    the pairs, so most pairs drop out as soon as they are counted and never
+    meet the renters. A pair that only busy customers share can only be among
+    a film's best if it is among the best for busy customers alone, so those
+    are added as candidates. The result is the same for every ``busy_from``.
     """
-    rented = current.join(inventory.select("inventory_id", "film_id"), "inventory_id").select("customer_id", "film_id").distinct()
-    busy_ids = rented.groupBy("customer_id").count().where(F.col("count") >= busy_from).select("customer_id")
+    rented = pinned(current.join(inventory.select("inventory_id", "film_id"), "inventory_id").select("customer_id", "film_id").distinct())
+    films = rented.groupBy("customer_id").count()
+    formed = films.where(F.col("count") < busy_from).agg(F.sum(F.col("count") * (F.col("count") - 1) / 2)).first()[0] or 0
+    busy_ids = films.where(F.col("count") >= busy_from).select("customer_id")
     busy, usual = rented.join(busy_ids, "customer_id", "left_semi"), rented.join(busy_ids, "customer_id", "left_anti")
-    pairs = (usual.join(usual.withColumnRenamed("film_id", "companion_film_id"), "customer_id").where("film_id < companion_film_id")
-             .groupBy("film_id", "companion_film_id").agg(F.count(F.lit(1)).alias("shared")))
     renters = busy.groupBy("film_id").agg(F.collect_set("customer_id").alias("renters"))
+    usual = usual.join(renters.select("film_id", F.size("renters").alias("busy")), "film_id", "left").fillna(0, "busy")
+    companions = usual.select("customer_id", F.col("film_id").alias("companion_film_id"), F.col("busy").alias("companion_busy"))
+    # Few pairs come twice from one task, so they are dealt by film before they are counted.
+    pairs = (usual.join(companions, "customer_id").where("film_id < companion_film_id")
+             .select("film_id", "companion_film_id", F.least("busy", "companion_busy").alias("most")).repartition(1 + int(formed // PAIRS), "film_id")
+             .groupBy("film_id", "companion_film_id", "most").agg(F.count(F.lit(1)).alias("shared"))
+             .where(F.col("shared") + F.col("most") >= least).drop("most"))
     others = renters.select(F.col("film_id").alias("companion_film_id"), F.col("renters").alias("other_renters"))
     both = F.coalesce(F.size(F.array_intersect("renters", "other_renters")), F.lit(0))
     pairs = (pairs.join(renters, "film_id", "left").join(others, "companion_film_id", "left")

@@ -60,6 +60,37 @@ def test_companions_are_the_same_however_busy_customers_are_told_apart(spark, bu
     assert {tuple(r) for r in got.collect()} == want
 
 
+def _shuffled_rows(node) -> int:
+    """Rows that the shuffles of an executed plan wrote."""
+    name, metrics = node.getClass().getSimpleName(), node.metrics()
+    own = metrics.apply("shuffleRecordsWritten").value() if metrics.contains("shuffleRecordsWritten") else 0
+    if name.startswith("AdaptiveSparkPlan"):
+        inner = [node.executedPlan()]
+    elif name.endswith("QueryStageExec"):
+        inner = [node.plan()]
+    else:
+        inner = [node.children().apply(i) for i in range(node.children().size())]
+    return own + sum(map(_shuffled_rows, inner))
+
+
+def test_pairs_of_films_are_shuffled_once(spark):
+    pick = random.Random(6)
+    films = {c: pick.sample(range(3000), 30) for c in range(200)} | {200: range(3000)}
+    rows = [(0, f, c, day(1), None) for c, rented in films.items() for f in rented]
+    inventory = spark.createDataFrame([(f, 1, f) for f in range(3000)], INVENTORY)
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")  # as for tables that are too large to broadcast
+    try:
+        result = demand.film_companions(spark.createDataFrame(rows, RENTALS), inventory, busy_from=100)
+        result.collect()
+        shuffled = _shuffled_rows(result._jdf.queryExecution().executedPlan())
+    finally:
+        spark.conf.set(setting, before)
+    pairs = 200 * 30 * 29 // 2
+    assert pairs < shuffled < 2 * pairs
+
+
 def test_retention_counts_customers_once_a_month(spark):
     rentals = [(1, 1, 1, day(1), None), (2, 1, 1, day(9), None), (3, 1, 1, day(1, month=3), None), (4, 1, 2, day(31), None),
                (5, 1, 3, dt.datetime(2023, 12, 31, 23), None), (6, 1, 3, day(1), None)]
