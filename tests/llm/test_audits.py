@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -71,6 +72,23 @@ def test_sources_are_compared_as_by_brute_force(docs, options):
     assert set(got) == compared(made_up_documents(), options.get("min_docs", 3), options.get("shown_words", 200))
 
 
+def test_words_in_many_buckets_and_tasks_give_the_same_comparison(docs):
+    rows = source_divergence.compare_sources(docs.repartition(5), words_per_model=20, bucket_bytes=10_000)
+    assert {tuple(r) for r in rows.collect()} == compared(made_up_documents(), 3, 200)
+
+
+def test_word_counts_leave_a_task_as_a_few_vectors(docs):
+    """Not as a row for every word of every document."""
+    vectors = source_divergence._count_vectors(docs.coalesce(1), buckets=2, words_per_model=10**6).collect()
+    assert len(vectors) == len({(v.lang, v.bucket) for v in vectors}) <= 2 * len({r[2] or "" for r in made_up_documents()})
+    assert sum(n for v in vectors for word, n in zip(v.word, v.n) if word == "word") == 30_000
+
+
+def test_shares_of_very_frequent_words_are_exact():
+    n, total = 10**14 + 7, 3 * 10**14 + 1
+    assert source_divergence._share(np.array([n]), np.array([total])).tolist() == [1 + 10**9 * (n + 1) // total]
+
+
 def test_comparing_no_documents_gives_no_rows(docs):
     assert source_divergence.compare_sources(docs.where("false")).collect() == []
 
