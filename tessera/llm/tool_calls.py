@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -49,15 +50,14 @@ def call_levels(calls: DataFrame) -> DataFrame:
 
 
 def json_schemas(tools: DataFrame) -> DataFrame:
-    """``tools`` with one row per name (and conversation) and its JSON schema as text in ``parameters``.
+    """``tools`` with their JSON schemas as text in ``parameters``.
 
     ``properties`` (map of name to type) and ``required`` may stand in for a schema.
     """
-    if "parameters" not in tools.columns:
-        typed = F.transform_values("properties", lambda name, kind: F.struct(kind.alias("type")))
-        tools = tools.withColumn("parameters", F.to_json(F.struct(F.lit("object").alias("type"), typed.alias("properties"), "required")))
-    keys = [c for c in ("conv_id", "name") if c in tools.columns]
-    return tools.groupBy(*keys).agg(F.coalesce(F.min("parameters"), F.lit("")).alias("parameters"))
+    if "parameters" in tools.columns:
+        return tools
+    typed = F.transform_values("properties", lambda name, kind: F.struct(kind.alias("type")))
+    return tools.withColumn("parameters", F.to_json(F.struct(F.lit("object").alias("type"), typed.alias("properties"), "required")))
 
 
 def schema_rules(tools: DataFrame) -> tuple[DataFrame, int]:
@@ -79,8 +79,10 @@ def schema_rules(tools: DataFrame) -> tuple[DataFrame, int]:
         level = pinned(level.select("parameters", children).select("parameters", "child.*").where("node is not null"))
     kinds = F.coalesce(F.try_variant_get(node, "$.type", "array<string>"), F.array(F.try_variant_get(node, "$.type", "string")))
     allowed = F.transform(F.try_variant_get(node, "$.enum", "array<variant>"), as_text)
+    starts = F.create_map(*[F.lit(part) for pair in TYPES.items() for part in pair])
+    begins = F.flatten(F.array_compact(F.transform(kinds, lambda kind: F.try_element_at(starts, kind))))
     rule = F.struct(
-        F.array_compact(kinds).alias("types"), F.try_variant_get(node, "$.required", "array<string>").alias("required"),
+        F.array_compact(kinds).alias("types"), begins.alias("starts"), F.try_variant_get(node, "$.required", "array<string>").alias("required"),
         F.map_keys(F.try_variant_get(node, "$.properties", "map<string,variant>")).alias("names"), allowed.alias("allowed"),
         F.try_variant_get(node, "$.minimum", "double").alias("minimum"), F.try_variant_get(node, "$.maximum", "double").alias("maximum"))
     asked = reduce(DataFrame.union, levels).select("parameters", F.struct("place", rule).alias("rule"))
@@ -107,25 +109,30 @@ def parts(value: Column) -> Column:
         F.array().cast("array<struct<place:string,value:variant>>"))
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` worked out once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def argument_errors(depth: int) -> Column:
-    """What is wrong with ``arguments`` under ``rules``, down to ``depth`` levels, the greatest of any schema."""
-    whole = F.try_parse_json("arguments")
-    level = F.array(F.struct(F.lit("").alias("place"), whole.alias("value")))
-    values = [level]
-    for _ in range(depth - 1):
-        level = F.flatten(F.transform(level, parts))
-        values.append(level)
+    """What is wrong with ``parsed`` arguments under ``rules``, down to ``depth`` levels, the greatest of any schema."""
+    whole, none = F.col("parsed"), F.array().cast("array<string>")
+
+    def all_parts(level: Column, deeper: int) -> Column:
+        if deeper <= 0:
+            return level
+        return bound(F.flatten(F.transform(level, parts)), lambda inner: F.concat(level, all_parts(inner, deeper - 1)))
 
     def errors(given: Column) -> Column:
-        value, place = given["value"], given["place"]
-        rule, found = F.element_at("rules", place), F.schema_of_variant(value)
-        fits = F.size(rule["types"]) == 0
-        for kind, starts in TYPES.items():
-            for start in starts:
-                fits = fits | (F.array_contains(rule["types"], kind) & found.startswith(start))
-        names = F.map_keys(F.try_variant_get(value, "$", "map<string,variant>"))
+        return bound(F.element_at("rules", given["place"]), lambda rule: F.when(rule.isNull(), none).otherwise(bound(
+            F.struct(
+                F.schema_of_variant(given["value"]).alias("found"),
+                F.map_keys(F.try_variant_get(given["value"], "$", "map<string,variant>")).alias("names")),
+            lambda seen: broken(rule, given["value"], given["place"], seen["found"], seen["names"]))))
+
+    def broken(rule: Column, value: Column, place: Column, found: Column, names: Column) -> Column:
+        fits = (F.size(rule["types"]) == 0) | F.exists(rule["starts"], found.startswith)
         number = F.when(found.rlike("^(BIGINT|DOUBLE|DECIMAL)"), F.try_variant_get(value, "$", "double"))
-        none = F.array().cast("array<string>")
 
         def named(what: str, of: Column) -> Column:
             return F.coalesce(F.transform(of, lambda name: F.concat(F.lit(f"{what} "), below(place, name))), none)
@@ -133,16 +140,17 @@ def argument_errors(depth: int) -> Column:
         def wrong(what: str, where: Column) -> Column:
             return F.when(where, F.array(F.concat(F.lit(f"{what} "), place))).otherwise(none)
 
-        return F.when(rule.isNull(), none).otherwise(F.concat(
+        return F.concat(
             named("missing", F.array_except(rule["required"], names)), named("unknown", F.array_except(names, rule["names"])),
             wrong("mistyped", ~fits), wrong("not allowed", ~F.array_contains(rule["allowed"], as_text(value))),
-            wrong("out of range", (number < rule["minimum"]) | (number > rule["maximum"]))))
+            wrong("out of range", (number < rule["minimum"]) | (number > rule["maximum"])))
 
+    values = all_parts(F.array(F.struct(F.lit("").alias("place"), whole.alias("value"))), depth - 1)
     return (
         F.when(F.col("parameters").isNull(), F.array(F.lit("unknown tool")))
         .when(whole.isNull() | ~F.schema_of_variant(whole).startswith("OBJECT"), F.array(F.lit("arguments are no JSON object")))
-        .when(F.col("rules").isNull(), F.array().cast("array<string>"))
-        .otherwise(F.array_sort(F.array_distinct(F.flatten(F.transform(F.concat(*values), errors)))))
+        .when(F.col("rules").isNull(), none)
+        .otherwise(F.array_sort(F.array_distinct(F.flatten(F.transform(values, errors)))))
     )
 
 
@@ -150,7 +158,8 @@ def numbered(calls: DataFrame) -> DataFrame:
     """``calls`` with an identifier each, ``at`` (the turn, -1 if null) and ``copy``, counted from 1 where a turn repeats an identifier."""
     # calls without conversation are not grouped, so they are dealt out by their content
     apart = F.when(F.col("conv_id").isNull(), F.xxhash64("name", "arguments"))
-    copy = F.row_number().over(Window.partitionBy("conv_id", "turn", "call_id", apart).orderBy("name", "arguments", "needs"))
+    order = [c for c in ("name", "arguments", "needs") if c in calls.columns]
+    copy = F.row_number().over(Window.partitionBy("conv_id", "turn", "call_id", apart).orderBy(*order))
     unnamed = F.col("call_id").isNull() & F.col("conv_id").isNotNull()
     return calls.withColumn("copy", copy).withColumn("at", F.coalesce("turn", F.lit(-1)).cast("long")).withColumns({
         "call_id": F.when(unnamed, F.concat_ws("-", F.lit("turn"), "turn", "copy")).otherwise(F.col("call_id")),
@@ -175,11 +184,29 @@ def with_latest_call(rows: DataFrame, calls: DataFrame) -> DataFrame:
     return both.withColumn("found", found).where("later = 1 and found is not null").select("conv_id", "rest", "found", occurrence("call_id", "found").alias("call"))
 
 
+def with_levels(named: DataFrame) -> DataFrame:
+    """Calls with ``level``, their place among the calls of their turn by what they need, and ``early``, true if they need a later turn."""
+    needs = named.select("conv_id", "call_id", "at", "call", F.explode("needs").alias("need"))
+    # a call that needs its own identifier means an earlier one
+    before = F.col("at") - (F.col("need") == F.col("call_id")).cast("long")
+    needs = with_latest_call(needs.select("conv_id", F.col("need").alias("call_id"), before.alias("at"), F.struct("call", "at").alias("rest")), named)
+    needs = needs.select("conv_id", "rest.*", "found", F.col("call").alias("need"))
+    # turns are in order of time, so only calls of one turn are left to order
+    together = pinned(needs.where("found = at"))
+    levels = call_levels(
+        together.select("conv_id", F.col("call").alias("call_id"), F.array("need").alias("needs"))
+        .union(together.select("conv_id", "need", F.array().cast("array<string>")))
+    ).select("conv_id", F.col("call_id").alias("call"), F.coalesce("level", F.lit(NEVER)).alias("level"))
+    early = needs.where("found > at").select("conv_id", "call").distinct().withColumn("early", F.lit(True))
+    placed = named.join(levels, ["conv_id", "call"], "left").join(early, ["conv_id", "call"], "left")
+    return placed.withColumns({"level": F.coalesce("level", F.lit(0)), "early": F.coalesce("early", F.lit(False))})
+
+
 def format_messages(turns: DataFrame, calls: DataFrame, results: DataFrame, tools: DataFrame) -> DataFrame:
     """One row per message: texts, tool calls and tool results in the order a model should see them.
 
     turns: conv_id, turn, role, text. calls: conv_id, turn, call_id, name,
-    arguments (JSON text), needs (ids of calls whose results it uses).
+    arguments (JSON text) and, if known, needs (ids of calls whose results it uses).
     results: conv_id, call_id, content and, if known, turn. tools: name, parameters
     (JSON schema as text) and, if each conversation has its own, conv_id.
 
@@ -199,60 +226,50 @@ def format_messages(turns: DataFrame, calls: DataFrame, results: DataFrame, tool
     named = numbered(calls).withColumn("call", occurrence("call_id", "at"))
     turn = F.col("turn") if "turn" in results.columns else F.lit(None)
     answers = with_latest_call(results.select(*KEY, F.coalesce(turn, F.lit(-1)).cast("long").alias("at"), F.struct("content").alias("rest")), named)
-    answers = answers.groupBy("conv_id", "call").agg(F.sort_array(F.collect_list("rest")).alias("answers")).withColumn("copy", F.lit(1))
-    needs = named.select("conv_id", "call_id", "at", "call", F.explode("needs").alias("need"))
-    # a call that needs its own identifier means an earlier one
-    before = F.col("at") - (F.col("need") == F.col("call_id")).cast("long")
-    needs = with_latest_call(needs.select("conv_id", F.col("need").alias("call_id"), before.alias("at"), F.struct("call", "at").alias("rest")), named)
-    needs = needs.select("conv_id", "rest.*", "found", F.col("call").alias("need"))
-    # turns are in order of time, so only calls of one turn are left to order
-    together = pinned(needs.where("found = at"))
-    levels = call_levels(
-        together.select("conv_id", F.col("call").alias("call_id"), F.array("need").alias("needs"))
-        .union(together.select("conv_id", "need", F.array().cast("array<string>")))
-    ).select("conv_id", F.col("call_id").alias("call"), F.coalesce("level", F.lit(NEVER)).alias("level"))
-    early = needs.where("found > at").select("conv_id", "call").distinct().withColumn("early", F.lit(True))
+    answers = answers.groupBy("conv_id", "call").agg(F.sort_array(F.collect_list("rest")).alias("answers"))
+    if "needs" in named.columns:
+        named = with_levels(named)
+    else:
+        named = named.withColumns({"level": F.lit(0), "early": F.lit(False)})
     tools = json_schemas(tools)
     rules, depth = schema_rules(tools)
+    by = [c for c in ("conv_id", "name") if c in tools.columns]
+    tools = tools.groupBy(*by).agg(F.coalesce(F.min("parameters"), F.lit("")).alias("parameters"))
 
     def error(where: Column, text: str) -> Column:
         return F.when(where, F.array(F.lit(text))).otherwise(F.array().cast("array<string>"))
 
     linked = (
-        named.join(answers.hint("shuffle_hash"), ["conv_id", "call", "copy"], "left")
-        .join(levels, ["conv_id", "call"], "left")
-        .join(early, ["conv_id", "call"], "left")
-        .join(tools, [c for c in tools.columns if c != "parameters"], "left")
+        named.join(answers.hint("shuffle_hash"), ["conv_id", "call"], "left")
+        .join(tools, by, "left")
         .join(rules, "parameters", "left")
-        .withColumn("level", F.coalesce("level", F.lit(0)))
+        .withColumns({"answers": F.when(F.col("copy") == 1, F.col("answers")), "parsed": F.try_parse_json("arguments")})
         .withColumn("errors", F.concat(
             argument_errors(depth),
             error((F.col("copy") > 1) & F.col("conv_id").isNotNull(), "repeated identifier"),
             error(F.col("answers").isNull() & ((F.col("copy") == 1) | F.col("conv_id").isNull()), "no result"),
             error(F.col("level") == NEVER, "circular needs"),
-            error(F.col("early").isNotNull(), "needs a later turn"),
+            error(F.col("early"), "needs a later turn"),
         ))
     )
     # a parsed object keeps its keys sorted at every depth, and unnamed nulls are left out
-    parsed = F.try_parse_json("arguments")
-    asked = F.struct(parsed.alias("arguments"), F.col("call_id").alias("id"), "name", F.when(parsed.isNull(), F.col("arguments")).alias("raw"))
+    asked = F.struct(F.col("parsed").alias("arguments"), F.col("call_id").alias("id"), "name", F.when(F.col("parsed").isNull(), F.col("arguments")).alias("raw"))
     none = F.lit(None)
     texts = turns.select(
         "conv_id", "turn", F.lit(0).alias("step"), none.cast("string").alias("call_id"), none.cast("array<string>").alias("errors"),
         F.to_json(F.struct(F.coalesce("text", F.lit("")).alias("content"), "role")).alias("message"),
     )
     last = 1 + 2 * F.col("level")
-    requests = linked.select(
-        "conv_id", "turn", last.alias("step"), "call_id", "errors",
-        F.to_json(F.struct(F.lit("assistant").alias("role"), F.array(asked).alias("tool_calls"))).alias("message"),
-    )
-    replies = linked.withColumn("answer", F.explode("answers")).select(
-        "conv_id", "turn", (last + 1).alias("step"), "call_id", "errors",
-        F.to_json(F.struct(
-            F.coalesce("answer.content", F.lit("")).alias("content"), F.lit("tool").alias("role"), F.col("call_id").alias("tool_call_id")
-        )).alias("message"),
-    )
-    return texts.union(requests).union(replies)
+    request = F.to_json(F.struct(F.lit("assistant").alias("role"), F.array(asked).alias("tool_calls")))
+
+    def reply(answer: Column) -> Column:
+        message = F.struct(F.coalesce(answer["content"], F.lit("")).alias("content"), F.lit("tool").alias("role"), F.col("call_id").alias("tool_call_id"))
+        return F.struct((last + 1).alias("step"), F.to_json(message).alias("message"))
+
+    # a call and its results leave together, so that its arguments are checked once
+    said = F.concat(F.array(F.struct(last.alias("step"), request.alias("message"))), F.transform(F.coalesce("answers", F.array()), reply))
+    exchanges = linked.select("conv_id", "turn", "call_id", "errors", F.inline(said))
+    return texts.union(exchanges.select(texts.columns))
 
 
 def format_chats(chats: DataFrame) -> DataFrame:
@@ -267,7 +284,7 @@ def format_chats(chats: DataFrame) -> DataFrame:
     called = F.coalesce(F.size("tool_calls"), F.lit(0)) > 0
     turns = said.where("role is null or role <> 'tool'").where(F.col("content").isNotNull() | ~called).select("conv_id", "turn", "role", F.col("content").alias("text"))
     calls = said.select("conv_id", "turn", F.explode("tool_calls").alias("c")).select(
-        "conv_id", "turn", F.col("c.call_id").cast("string").alias("call_id"), "c.name", "c.arguments", F.array().cast("array<string>").alias("needs"))
+        "conv_id", "turn", F.col("c.call_id").cast("string").alias("call_id"), "c.name", "c.arguments")
     results = said.where("role = 'tool'").select("conv_id", "turn", F.col("call_id").cast("string").alias("call_id"), "content")
     tools = chats.select(F.col("chat_id").alias("conv_id"), F.explode("tools").alias("t")).select("conv_id", "t.name", "t.parameters")
     return format_messages(turns, calls, results, tools).withColumnRenamed("conv_id", "chat_id")

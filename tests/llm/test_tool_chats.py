@@ -78,3 +78,18 @@ def test_a_long_chain_over_many_turns_is_ordered_at_once(spark, monkeypatch):
     got = tool_calls.format_messages(turns, calls, results, tools).where("step = 1").collect()
     assert len(written) < 12
     assert {r.call_id: r.errors for r in got} == {f"k{n}": [] for n in range(300)} | {"eager": ["needs a later turn"]}
+
+
+def test_calls_without_needs_are_judged_without_being_put_in_order(spark, monkeypatch):
+    """The calls are made up for this test: one is fine, one is mistyped inside a list, one repeats an identifier."""
+    rows = [("c", 0, "a", "f", '{"ids": [1, 2]}'), ("c", 0, "b", "f", '{"ids": [1, "2"]}'), ("c", 0, "b", "g", "{}")]
+    calls = spark.createDataFrame(rows, "conv_id string, turn long, call_id string, name string, arguments string")
+    results = spark.createDataFrame([("c", "a", "1"), ("c", "b", "2"), ("c", "b", "3")], "conv_id string, call_id string, content string")
+    turns = spark.createDataFrame([], "conv_id string, turn long, role string, text string")
+    schema = '{"type": "object", "properties": {"ids": {"type": "array", "items": {"type": ["integer", "null"]}}}}'
+    tools = spark.createDataFrame([("f", schema), ("g", None)], "name string, parameters string")
+    monkeypatch.setattr(tool_calls, "call_levels", None)
+    got = tool_calls.format_messages(turns, calls, results, tools).collect()
+    assert sorted((r.step, r.call_id, tuple(r.errors)) for r in got) == [
+        (1, "a", ()), (1, "b", ("mistyped ids[]",)), (1, "b", ("repeated identifier",)), (2, "a", ()), (2, "b", ("mistyped ids[]",)), (2, "b", ("mistyped ids[]",))]
+    assert sorted(json.loads(r.message)["content"] for r in got if r.step == 2) == ["1", "2", "3"]
